@@ -1,0 +1,276 @@
+"""Least-squares band search over a bounded list of histogram bins.
+
+The bins are contiguous groups of sorted distinct values, each summarised by
+its weight (rows), mean, sum of squared deviations (M2), smallest and largest
+value and number of distinct values. Spark builds the bins; this module only
+ever sees a bounded number of them.
+
+A band boundary is named by its limit, the largest value of the band below
+it. It lies either on the edge after a bin (limit = that bin's largest value)
+or inside a bin with at least two distinct values ("split").
+
+* With edge positions only, a band's cost is the exact squared error of the
+  whole bins it covers, so the best edge-only split is a feasible answer and
+  its cost an upper bound U on the optimum.
+* Allowing splits and counting only the whole bins of each band gives a lower
+  bound for every split whose boundaries pass through given positions, since
+  dropping points from a band never raises its squared error. A position whose
+  bound exceeds U cannot carry the optimum's boundary and is pruned.
+
+When no split position survives, the edge-only search is exact. Ties between
+optimal splits go to the smallest limits, compared from the lowest band up.
+Band costs are merged with the pairwise update of Chan, Golub and LeVeque,
+which stays accurate when values are large and tightly grouped.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+import numpy as np
+
+SPLIT = 0
+EDGE = 1
+
+# Relative slack when comparing a bound with U, to absorb rounding.
+PRUNE_SLACK = 1e-9
+# Splits whose costs differ by less than this fraction are treated as tied.
+TIE_SLACK = 1e-12
+
+
+@dataclass
+class Bins:
+    """Sorted bin statistics of one metric."""
+
+    w: np.ndarray      # rows per bin (float64)
+    mean: np.ndarray   # mean value per bin
+    m2: np.ndarray     # squared deviations from the bin mean
+    vmin: np.ndarray   # smallest value (int64)
+    vmax: np.ndarray   # largest value (int64)
+    d: np.ndarray      # distinct values (int64)
+
+    @property
+    def size(self) -> int:
+        return int(self.w.shape[0])
+
+    @staticmethod
+    def from_rows(rows) -> "Bins":
+        """Rows of (w, mean, m2, vmin, vmax, d), already in value order."""
+        if not rows:
+            z = np.zeros(0)
+            zi = np.zeros(0, dtype=np.int64)
+            return Bins(z, z.copy(), z.copy(), zi, zi.copy(), zi.copy())
+        w, mean, m2, vmin, vmax, d = zip(*rows)
+        return Bins(np.asarray(w, dtype=np.float64), np.asarray(mean, dtype=np.float64),
+                    np.maximum(np.asarray(m2, dtype=np.float64), 0.0),
+                    np.asarray(vmin, dtype=np.int64), np.asarray(vmax, dtype=np.int64),
+                    np.asarray(d, dtype=np.int64))
+
+
+def merge_stats(n_a, mean_a, m2_a, n_b, mean_b, m2_b):
+    """Pairwise merge of (count, mean, M2) summaries; works on arrays."""
+    n = n_a + n_b
+    safe = np.where(n > 0, n, 1.0)
+    delta = mean_b - mean_a
+    mean = mean_a + delta * (n_b / safe)
+    m2 = m2_a + m2_b + delta * delta * (n_a * n_b / safe)
+    return n, mean, m2
+
+
+def interval_costs(bins: Bins, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """C[a, b] = squared error of bins starts[a]..ends[b]; 0 when empty."""
+    starts = np.asarray(starts, dtype=np.int64)
+    ends = np.asarray(ends, dtype=np.int64)
+    out = np.zeros((starts.size, ends.size))
+    if starts.size == 0 or ends.size == 0:
+        return out
+    order = np.argsort(starts, kind="stable")
+    s_sorted = starts[order]
+    n = np.zeros(starts.size)
+    mu = np.zeros(starts.size)
+    m2 = np.zeros(starts.size)
+    lo = int(s_sorted[0])
+    hi = int(ends.max())
+    cols_at: dict[int, list[int]] = {}
+    for col, e in enumerate(ends.tolist()):
+        if e >= lo:
+            cols_at.setdefault(e, []).append(col)
+    sorted_out = np.zeros_like(out)
+    for t in range(lo, hi + 1):
+        active = int(np.searchsorted(s_sorted, t, side="right"))
+        if active:
+            n[:active], mu[:active], m2[:active] = merge_stats(
+                n[:active], mu[:active], m2[:active],
+                bins.w[t], bins.mean[t], bins.m2[t])
+        cols = cols_at.get(t)
+        if cols:
+            sorted_out[:, cols] = m2[:, None]
+    out[order] = sorted_out
+    return out
+
+
+@dataclass
+class Positions:
+    """Candidate places of one boundary, in value order."""
+
+    kind: np.ndarray   # SPLIT or EDGE
+    bin: np.ndarray    # bin index
+
+    @property
+    def size(self) -> int:
+        return int(self.kind.shape[0])
+
+    def key(self) -> np.ndarray:
+        return 2 * self.bin + self.kind
+
+    def start_bin(self) -> np.ndarray:
+        return self.bin + 1
+
+    def end_bin(self) -> np.ndarray:
+        return np.where(self.kind == EDGE, self.bin, self.bin - 1)
+
+    def subset(self, mask: np.ndarray) -> "Positions":
+        return Positions(self.kind[mask], self.bin[mask])
+
+
+def _virtual_start() -> Positions:
+    return Positions(np.array([EDGE]), np.array([-1]))
+
+
+def _virtual_end(m: int) -> Positions:
+    return Positions(np.array([EDGE]), np.array([m - 1]))
+
+
+def _transition(bins: Bins, p: Positions, q: Positions) -> np.ndarray:
+    """Cost of a band from each position in p to each position in q.
+
+    Invalid pairs (q not after p) are +inf. The cost counts whole bins only,
+    which is exact for edge-to-edge bands and a lower bound otherwise.
+    """
+    starts = p.start_bin()
+    ends = q.end_bin()
+    cost = interval_costs(bins, np.maximum(starts, 0), np.maximum(ends, 0))
+    empty = ends[None, :] < starts[:, None]
+    cost = np.where(empty, 0.0, cost)
+    kp = p.key()[:, None]
+    kq = q.key()[None, :]
+    valid = kq > kp
+    same_split = ((p.kind[:, None] == SPLIT) & (q.kind[None, :] == SPLIT)
+                  & (p.bin[:, None] == q.bin[None, :]))
+    if same_split.any():
+        room = bins.d[np.clip(p.bin, 0, None)][:, None] >= 3
+        valid = valid | (same_split & room)
+    # An edge-to-edge band must hold at least one bin.
+    return np.where(valid, cost, np.inf)
+
+
+def layered_search(bins: Bins, layers: list[Positions]):
+    """Forward and backward minima over boundary layers.
+
+    Returns (total, forward, backward): forward[j][p] is the least cost of the
+    bands below boundary j ending at p, backward[j][p] that of the bands above.
+    """
+    m = bins.size
+    full = [_virtual_start()] + layers + [_virtual_end(m)]
+    mats = [_transition(bins, full[j], full[j + 1]) for j in range(len(full) - 1)]
+    fwd = [np.zeros(1)]
+    for mat in mats:
+        fwd.append(np.min(fwd[-1][:, None] + mat, axis=0) if mat.size else np.zeros(0))
+    bwd = [None] * len(full)
+    bwd[-1] = np.zeros(1)
+    for j in range(len(mats) - 1, -1, -1):
+        mat = mats[j]
+        bwd[j] = np.min(mat + bwd[j + 1][None, :], axis=1) if mat.size else np.zeros(0)
+    total = float(fwd[-1][0]) if fwd[-1].size else float("inf")
+    return total, fwd[1:-1], bwd[1:-1], mats
+
+
+def choose_smallest(bins: Bins, layers: list[Positions]):
+    """The least-cost edge-only split; ties go to the smallest limits.
+
+    Returns (cost, chosen bin per boundary) or (inf, None) when infeasible.
+    """
+    total, _fwd, bwd, mats = layered_search(bins, layers)
+    if not np.isfinite(total):
+        return float("inf"), None
+    budget = total + TIE_SLACK * max(abs(total), 1.0)
+    chosen: list[int] = []
+    prev = 0  # index in the previous layer (the virtual start)
+    spent = 0.0
+    for j, layer in enumerate(layers):
+        row = mats[j][prev]
+        reach = spent + row + bwd[j]
+        ok = np.flatnonzero(reach <= budget)
+        if ok.size == 0:
+            ok = np.array([int(np.argmin(reach))])
+        pick = int(ok[np.argmin(layer.key()[ok])])
+        spent += float(row[pick])
+        chosen.append(int(layer.bin[pick]))
+        prev = pick
+    return total, chosen
+
+
+def edge_positions(bins: Bins, lo: int, hi: int) -> Positions:
+    """Edges whose limit lies in [lo, hi], excluding the edge after the last bin."""
+    idx = np.flatnonzero((bins.vmax >= lo) & (bins.vmax <= hi))
+    idx = idx[idx < bins.size - 1]
+    return Positions(np.full(idx.size, EDGE), idx)
+
+
+def all_positions(bins: Bins, lo: int, hi: int) -> Positions:
+    """Edges and splits whose limit may lie in [lo, hi]."""
+    edges = edge_positions(bins, lo, hi)
+    split_idx = np.flatnonzero((bins.d >= 2) & (bins.vmin <= hi) & (bins.vmax - 1 >= lo))
+    kind = np.concatenate([edges.kind, np.full(split_idx.size, SPLIT)])
+    bidx = np.concatenate([edges.bin, split_idx])
+    pos = Positions(kind.astype(np.int64), bidx.astype(np.int64))
+    order = np.argsort(pos.key(), kind="stable")
+    return Positions(pos.kind[order], pos.bin[order])
+
+
+@dataclass
+class PruneResult:
+    upper: float                 # best feasible cost at this level
+    lower: float                 # global lower bound at this level
+    edge_choice: list[int] | None
+    hulls: list[tuple[int, int]]  # surviving limit range per boundary
+    split_bins: np.ndarray       # bins that still may hold a boundary inside
+
+
+def prune(bins: Bins, hulls: list[tuple[int, int]], upper_known: float) -> PruneResult:
+    """One bound-and-prune step over the current bins."""
+    layers = [all_positions(bins, lo, hi) for lo, hi in hulls]
+    edge_layers = [layer.subset(layer.kind == EDGE) for layer in layers]
+    upper, choice = choose_smallest(bins, edge_layers)
+    if all(layer.size == edge.size for layer, edge in zip(layers, edge_layers)):
+        # No split position: the edge-only search is already exact.
+        return PruneResult(upper=upper, lower=upper, edge_choice=choice, hulls=list(hulls),
+                           split_bins=np.zeros(0, dtype=np.int64))
+    best = min(upper, upper_known)
+    lower, fwd, bwd, _ = layered_search(bins, layers)
+    new_hulls = []
+    split_bins: set[int] = set()
+    cut = best + PRUNE_SLACK * max(abs(best), 1.0) if np.isfinite(best) else np.inf
+    for j, layer in enumerate(layers):
+        bound = fwd[j] + bwd[j]
+        keep = bound <= cut
+        if not keep.any():
+            keep = bound <= np.min(bound) + PRUNE_SLACK * max(abs(np.min(bound)), 1.0)
+        kept = layer.subset(keep)
+        lo_vals = np.where(kept.kind == EDGE, bins.vmax[kept.bin], bins.vmin[kept.bin])
+        hi_vals = bins.vmax[kept.bin]
+        new_hulls.append((int(lo_vals.min()), int(hi_vals.max())))
+        split_bins.update(kept.bin[kept.kind == SPLIT].tolist())
+    return PruneResult(upper=upper, lower=lower, edge_choice=choice, hulls=new_hulls,
+                       split_bins=np.array(sorted(split_bins), dtype=np.int64))
+
+
+def exact_split(bins: Bins, n_bands: int) -> tuple[float, list[int]]:
+    """Exact optimum over singleton bins (every distinct value its own bin)."""
+    if n_bands <= 1:
+        return float(np.sum(bins.m2) + 0.0), []
+    lo = int(bins.vmin[0])
+    hi = int(bins.vmax[-1])
+    layers = [edge_positions(bins, lo, hi) for _ in range(n_bands - 1)]
+    cost, chosen = choose_smallest(bins, layers)
+    return cost, chosen
