@@ -25,12 +25,15 @@ from decimal import Decimal
 
 import numpy as np
 from pyspark import StorageLevel
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rfmkit.operators.dp import Bins, merge_stats, prune
 
 EXACT_VALUES = 2048
+# Most values fetched one by one in one refinement step, over all ranges.
+EXACT_BUDGET = 4 * EXACT_VALUES
 BINS = 1024
 MAX_LEVELS = 64
 
@@ -56,31 +59,50 @@ def distinct_weights(points: DataFrame) -> DataFrame:
     return points.groupBy("dimension", "value").agg(F.count(F.lit(1)).alias("weight"))
 
 
-def _quote(text: str) -> str:
-    return "'" + text.replace("'", "''") + "'"
+def _array_sql(values) -> str:
+    return "array(" + ", ".join(repr(v) for v in values) + ")"
 
 
-def _in_run(run: dict) -> str:
-    return f"(dimension = {_quote(run['dim'])} AND value BETWEEN {run['lo']} AND {run['hi']})"
+def _assign_runs(distinct: DataFrame, runs) -> DataFrame:
+    """The rows of ``distinct`` inside a run, with the run number as ``run``.
 
-
-def _case(runs, then) -> str:
-    """One SQL CASE over the runs, so the whole expression is a single call."""
-    arms = " ".join(f"WHEN {_in_run(run)} THEN {then(i, run)}" for i, run in enumerate(runs))
-    return f"CASE {arms} END"
+    Runs of one dimension are disjoint value ranges; a row finds its run with
+    a binary search over the range bounds (MLlib ``Bucketizer``) and array
+    lookups, so the cost per row grows with log(runs), not with runs.
+    """
+    parts = []
+    for dim in sorted({r["dim"] for r in runs}):
+        mine = sorted((r["lo"], r["hi"], i) for i, r in enumerate(runs) if r["dim"] == dim)
+        splits = [-float("inf")]
+        owner = []
+        for lo, hi, i in mine:
+            if float(lo) > splits[-1]:
+                splits.append(float(lo))
+                owner.append(-1)
+            splits.append(float(hi) + 1.0)
+            owner.append(i)
+        splits.append(float("inf"))
+        owner.append(-1)
+        rows = distinct.where(F.col("dimension") == F.lit(dim))
+        bucketed = Bucketizer(splits=splits, inputCol="_x", outputCol="_bucket").transform(
+            rows.withColumn("_x", F.col("value").cast("double")))
+        run = F.expr(f"element_at({_array_sql(owner)}, CAST(_bucket AS INT) + 1)")
+        parts.append(bucketed.select(run.alias("run"), "value", "weight")
+                     .where(F.col("run") >= 0))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
 
 
 def _fetch_values(distinct: DataFrame, runs) -> dict[int, list[tuple[int, int]]]:
     """Every (value, weight) of the given small runs, keyed by run number.
 
-    Each run's distinct count was checked before, so the rows are bounded.
+    The runs' distinct counts were checked before, so the rows are bounded.
     """
     if not runs:
         return {}
-    where = " OR ".join(_in_run(run) for run in runs)
-    rows = (distinct.where(F.expr(where))
-            .select(F.expr(_case(runs, lambda i, _r: str(i))).alias("run"), "value", "weight")
-            .collect())
+    rows = _assign_runs(distinct, runs).collect()
     out: dict[int, list[tuple[int, int]]] = {i: [] for i in range(len(runs))}
     for r in rows:
         out[r["run"]].append((int(r["value"]), int(r["weight"])))
@@ -98,13 +120,13 @@ def _bin_runs(distinct: DataFrame, runs) -> dict[int, list[tuple]]:
     """
     if not runs:
         return {}
-    where = " OR ".join(_in_run(run) for run in runs)
-    run_no = _case(runs, lambda i, _r: str(i))
-    sub = _case(runs, lambda _i, r: f"(value - {r['lo']}) div {r['width']}")
-    offset = _case(runs, lambda _i, r: f"(value - {r['lo']}) % {r['width']}")
-    keyed = (distinct.where(F.expr(where))
-             .select(F.expr(run_no).alias("run"), F.expr(sub).alias("sub"),
-                     F.expr(offset).alias("offset"), "value", "weight"))
+    los = _array_sql([r["lo"] for r in runs])
+    widths = _array_sql([r["width"] for r in runs])
+    keyed = (_assign_runs(distinct, runs)
+             .withColumn("_lo", F.expr(f"element_at({los}, run + 1)"))
+             .withColumn("_width", F.expr(f"element_at({widths}, run + 1)"))
+             .select("run", F.expr("(value - _lo) div _width").alias("sub"),
+                     F.expr("(value - _lo) % _width").alias("offset"), "value", "weight"))
     rows = (keyed.groupBy("run", "sub").agg(
         F.expr("sum(weight)").alias("w"),
         F.expr("sum(cast(offset AS decimal(20,0)) * cast(weight AS decimal(20,0)))").alias("s"),
@@ -141,8 +163,8 @@ def _bin_runs(distinct: DataFrame, runs) -> dict[int, list[tuple]]:
         for r in fixed:
             stats[(r["run"], int(r["sub"]))][2] = max(float(r["m2"]), 0.0)
     out: dict[int, list[tuple]] = {i: [] for i in range(len(runs))}
-    for (run_no_, _sub), st in sorted(stats.items()):
-        out[run_no_].append(tuple(st))
+    for (run_no, _sub), st in sorted(stats.items()):
+        out[run_no].append(tuple(st))
     return out
 
 
@@ -255,21 +277,27 @@ def _fit(distinct: DataFrame, k: int, tolerance: float | None,
 
 
 def _next_runs(dim: str, bins: Bins, split_bins: np.ndarray) -> list[dict]:
-    """Group adjacent bins that may hold a limit into ranges to refine."""
-    groups: list[list[int]] = []
-    for b in split_bins.tolist():
-        if groups and b == groups[-1][-1] + 1:
-            groups[-1].append(b)
-        else:
-            groups.append([b])
-    n_sub = max(2, BINS // max(1, len(groups)))
+    """One range per bin that may still hold a limit, to refine next.
+
+    Each bin is re-binned over its own value range into at least two parts,
+    so every refined range at least halves per level. Ranges are fetched
+    value by value while the fetched total stays within ``EXACT_BUDGET``.
+    """
+    cand = split_bins.tolist()
+    n_sub = max(2, BINS // max(1, len(cand)))
+    budget = EXACT_BUDGET
     runs = []
-    for g in groups:
-        lo = int(bins.vmin[g[0]])
-        hi = int(bins.vmax[g[-1]])
-        d = int(bins.d[g].sum())
-        runs.append(_run_request(dim, lo, hi, d, n_sub))
-    return runs
+    for b in sorted(cand, key=lambda i: (int(bins.d[i]), i)):
+        lo, hi, d = int(bins.vmin[b]), int(bins.vmax[b]), int(bins.d[b])
+        run = _run_request(dim, lo, hi, d, n_sub)
+        if run["mode"] == "exact":
+            if d <= budget:
+                budget -= d
+            else:
+                run = {"dim": dim, "lo": lo, "hi": hi, "mode": "bins",
+                       "width": -(-(hi - lo + 1) // n_sub)}
+        runs.append(run)
+    return sorted(runs, key=lambda r: r["lo"])
 
 
 def _finish(dim: str, bins: Bins, choice, cost: float, lower: float, exact: bool,
