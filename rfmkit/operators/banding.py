@@ -95,26 +95,11 @@ def _assign_runs(distinct: DataFrame, runs) -> DataFrame:
     return out
 
 
-def _fetch_values(distinct: DataFrame, runs) -> dict[int, list[tuple[int, int]]]:
-    """Every (value, weight) of the given small runs, keyed by run number.
-
-    The runs' distinct counts were checked before, so the rows are bounded.
-    """
-    if not runs:
-        return {}
-    rows = _assign_runs(distinct, runs).collect()
-    out: dict[int, list[tuple[int, int]]] = {i: [] for i in range(len(runs))}
-    for r in rows:
-        out[r["run"]].append((int(r["value"]), int(r["weight"])))
-    for v in out.values():
-        v.sort()
-    return out
-
-
 def _bin_runs(distinct: DataFrame, runs) -> dict[int, list[tuple]]:
-    """Equal-width bins of the given large runs, keyed by run number.
+    """Equal-width bins of the given runs, keyed by run number; one Spark job.
 
-    Each bin row is (w, mean, m2, vmin, vmax, d). Offsets within a bin are
+    A run of width 1 yields one bin per distinct value (its size was checked
+    before). Each bin row is (w, mean, m2, vmin, vmax, d). Offsets within a bin are
     summed exactly as decimals; squared offsets in doubles, with a second
     pass around the bin mean where the first would lose precision.
     """
@@ -186,8 +171,9 @@ def _merge_free(rows: list[tuple], hulls: list[tuple[int, int]]) -> list[tuple]:
 
 
 def _run_request(dim: str, lo: int, hi: int, d: int, n_sub: int) -> dict:
+    """A range to bin; "exact" ranges use width 1, one bin per distinct value."""
     if d <= EXACT_VALUES or hi - lo + 1 <= n_sub:
-        return {"dim": dim, "lo": lo, "hi": hi, "mode": "exact"}
+        return {"dim": dim, "lo": lo, "hi": hi, "mode": "exact", "width": 1}
     width = -(-(hi - lo + 1) // n_sub)
     return {"dim": dim, "lo": lo, "hi": hi, "mode": "bins", "width": width}
 
@@ -235,15 +221,9 @@ def _fit(distinct: DataFrame, k: int, tolerance: float | None,
         if not pending:
             break
         requests = [run for dim in pending for run in state[dim]["runs"]]
-        exact_runs = [r for r in requests if r["mode"] == "exact"]
-        bin_runs = [r for r in requests if r["mode"] == "bins"]
-        fetched = _fetch_values(distinct, exact_runs)
-        binned = _bin_runs(distinct, bin_runs)
+        binned = _bin_runs(distinct, requests)
         new_rows: dict[str, list[tuple]] = {dim: [] for dim in pending}
-        for i, run in enumerate(exact_runs):
-            new_rows[run["dim"]].extend(
-                (float(w), float(v), 0.0, v, v, 1) for v, w in fetched[i])
-        for i, run in enumerate(bin_runs):
+        for i, run in enumerate(requests):
             new_rows[run["dim"]].extend(binned[i])
         for dim in pending:
             st = state[dim]
@@ -295,7 +275,7 @@ def _next_runs(dim: str, bins: Bins, split_bins: np.ndarray) -> list[dict]:
                 budget -= d
             else:
                 run = {"dim": dim, "lo": lo, "hi": hi, "mode": "bins",
-                       "width": -(-(hi - lo + 1) // n_sub)}
+                       "width": max(1, -(-(hi - lo + 1) // n_sub))}
         runs.append(run)
     return sorted(runs, key=lambda r: r["lo"])
 

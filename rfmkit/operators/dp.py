@@ -167,12 +167,38 @@ def _transition(bins: Bins, p: Positions, q: Positions) -> np.ndarray:
 def layered_search(bins: Bins, layers: list[Positions]):
     """Forward and backward minima over boundary layers.
 
-    Returns (total, forward, backward): forward[j][p] is the least cost of the
-    bands below boundary j ending at p, backward[j][p] that of the bands above.
+    Returns (total, forward, backward, matrices): forward[j][p] is the least
+    cost of the bands below boundary j ending at p, backward[j][p] that of the
+    bands above.
     """
+    full = [_virtual_start()] + layers + [_virtual_end(bins.size)]
+    mats = [_transition(bins, full[j], full[j + 1]) for j in range(len(full) - 1)]
+    total, fwd, bwd = _search_from(bins, layers, mats)
+    return total, fwd, bwd, mats
+
+
+def _select(layers: list[Positions], mats, bwd, total: float):
+    """Walk the layers taking the smallest position that keeps the optimum."""
+    budget = total + TIE_SLACK * max(abs(total), 1.0)
+    chosen: list[int] = []
+    prev = 0  # index in the previous layer (the virtual start)
+    spent = 0.0
+    for j, layer in enumerate(layers):
+        row = mats[j][prev]
+        reach = spent + row + bwd[j]
+        ok = np.flatnonzero(reach <= budget)
+        if ok.size == 0:
+            ok = np.array([int(np.argmin(reach))])
+        pick = int(ok[np.argmin(layer.key()[ok])])
+        spent += float(row[pick])
+        chosen.append(int(layer.bin[pick]))
+        prev = pick
+    return chosen
+
+
+def _search_from(bins: Bins, layers: list[Positions], mats):
     m = bins.size
     full = [_virtual_start()] + layers + [_virtual_end(m)]
-    mats = [_transition(bins, full[j], full[j + 1]) for j in range(len(full) - 1)]
     fwd = [np.zeros(1)]
     for mat in mats:
         fwd.append(np.min(fwd[-1][:, None] + mat, axis=0) if mat.size else np.zeros(0))
@@ -182,32 +208,21 @@ def layered_search(bins: Bins, layers: list[Positions]):
         mat = mats[j]
         bwd[j] = np.min(mat + bwd[j + 1][None, :], axis=1) if mat.size else np.zeros(0)
     total = float(fwd[-1][0]) if fwd[-1].size else float("inf")
-    return total, fwd[1:-1], bwd[1:-1], mats
+    return total, fwd[1:-1], bwd[1:-1]
 
 
-def choose_smallest(bins: Bins, layers: list[Positions]):
+def choose_smallest(bins: Bins, layers: list[Positions], mats=None):
     """The least-cost edge-only split; ties go to the smallest limits.
 
     Returns (cost, chosen bin per boundary) or (inf, None) when infeasible.
     """
-    total, _fwd, bwd, mats = layered_search(bins, layers)
+    if mats is None:
+        full = [_virtual_start()] + layers + [_virtual_end(bins.size)]
+        mats = [_transition(bins, full[j], full[j + 1]) for j in range(len(full) - 1)]
+    total, _fwd, bwd = _search_from(bins, layers, mats)
     if not np.isfinite(total):
         return float("inf"), None
-    budget = total + TIE_SLACK * max(abs(total), 1.0)
-    chosen: list[int] = []
-    prev = 0  # index in the previous layer (the virtual start)
-    spent = 0.0
-    for j, layer in enumerate(layers):
-        row = mats[j][prev]
-        reach = spent + row + bwd[j]
-        ok = np.flatnonzero(reach <= budget)
-        if ok.size == 0:
-            ok = np.array([int(np.argmin(reach))])
-        pick = int(ok[np.argmin(layer.key()[ok])])
-        spent += float(row[pick])
-        chosen.append(int(layer.bin[pick]))
-        prev = pick
-    return total, chosen
+    return total, _select(layers, mats, bwd, total)
 
 
 def edge_positions(bins: Bins, lo: int, hi: int) -> Positions:
@@ -240,14 +255,18 @@ class PruneResult:
 def prune(bins: Bins, hulls: list[tuple[int, int]], upper_known: float) -> PruneResult:
     """One bound-and-prune step over the current bins."""
     layers = [all_positions(bins, lo, hi) for lo, hi in hulls]
+    full = [_virtual_start()] + layers + [_virtual_end(bins.size)]
+    mats = [_transition(bins, full[j], full[j + 1]) for j in range(len(full) - 1)]
+    masks = [np.array([True])] + [layer.kind == EDGE for layer in layers] + [np.array([True])]
     edge_layers = [layer.subset(layer.kind == EDGE) for layer in layers]
-    upper, choice = choose_smallest(bins, edge_layers)
+    edge_mats = [mats[j][np.ix_(masks[j], masks[j + 1])] for j in range(len(mats))]
+    upper, choice = choose_smallest(bins, edge_layers, edge_mats)
     if all(layer.size == edge.size for layer, edge in zip(layers, edge_layers)):
         # No split position: the edge-only search is already exact.
         return PruneResult(upper=upper, lower=upper, edge_choice=choice, hulls=list(hulls),
                            split_bins=np.zeros(0, dtype=np.int64))
     best = min(upper, upper_known)
-    lower, fwd, bwd, _ = layered_search(bins, layers)
+    lower, fwd, bwd = _search_from(bins, layers, mats)
     new_hulls = []
     split_bins: set[int] = set()
     cut = best + PRUNE_SLACK * max(abs(best), 1.0) if np.isfinite(best) else np.inf

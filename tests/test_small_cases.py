@@ -165,3 +165,33 @@ def test_scores_never_fall_and_ignore_order(spark):
     scored = a.transform(df).collect()
     pairs = sorted((r["num_tickets"], r["f_score"]) for r in scored)
     assert all(pairs[i][1] <= pairs[i + 1][1] for i in range(len(pairs) - 1))
+
+
+def test_jdbc_update_is_one_set_based_statement():
+    from rfmkit.sources.jdbc import update_statement
+    sql = update_statement("account_totals", "staged_scores", "account_id",
+                           ["r_score", "f_score", "m_score"])
+    assert sql.startswith('UPDATE "account_totals" SET "r_score" = (SELECT s."r_score"')
+    assert sql.count("SELECT") == 4 and "INSERT" not in sql
+    with pytest.raises(ValueError):
+        update_statement("t; DROP TABLE x", "s", "account_id", ["r_score"])
+
+
+def test_random_start_scores_are_ordered_bands(spark, sf_small):
+    from rfmkit.plans.account_jobs import rfm_scores_random_start
+    rows = rfm_scores_random_start(spark, sf_small).collect()
+    for value, score in (("date_key", "r_score"), ("num_tickets", "f_score"),
+                         ("amount", "m_score")):
+        pairs = sorted((r[value], r[score]) for r in rows if r[value] is not None)
+        assert {p[1] for p in pairs} <= {1, 2, 3, 4, 5}
+        assert all(pairs[i][1] <= pairs[i + 1][1] for i in range(len(pairs) - 1))
+
+
+def test_random_start_segments_cover_all_complete_rows(spark, sf_small):
+    from rfmkit.plans.segment_jobs import rfm_segments_random_start
+    rows = rfm_segments_random_start(spark, sf_small).collect()
+    assert rows and {r["segment"] for r in rows} <= {0, 1, 2}
+    by_cell = {}
+    for r in rows:
+        by_cell.setdefault((r["r_score"], r["f_score"], r["m_score"]), set()).add(r["segment"])
+    assert all(len(s) == 1 for s in by_cell.values())
