@@ -32,8 +32,10 @@ from pyspark.sql import functions as F
 from rfmkit.operators.dp import Bins, merge_stats, prune
 
 EXACT_VALUES = 2048
-# Most values fetched one by one in one refinement step, over all ranges.
-EXACT_BUDGET = 4 * EXACT_VALUES
+# Most values fetched one by one in one refinement step of a metric, over all
+# its ranges; with BINS this bounds the driver's search to a few thousand
+# positions per band limit (matrices of a few tens of MB).
+EXACT_BUDGET = EXACT_VALUES
 BINS = 1024
 MAX_LEVELS = 64
 
@@ -83,7 +85,11 @@ def _assign_runs(distinct: DataFrame, runs) -> DataFrame:
             owner.append(i)
         splits.append(float("inf"))
         owner.append(-1)
-        rows = distinct.where(F.col("dimension") == F.lit(dim))
+        # A plain range predicate first: batches of the cached table that hold
+        # another metric or lie outside every run are skipped by their statistics.
+        rows = distinct.where((F.col("dimension") == F.lit(dim))
+                              & F.col("value").between(F.lit(mine[0][0]),
+                                                       F.lit(max(r[1] for r in mine))))
         bucketed = Bucketizer(splits=splits, inputCol="_x", outputCol="_bucket").transform(
             rows.withColumn("_x", F.col("value").cast("double")))
         run = F.expr(f"element_at({_array_sql(owner)}, CAST(_bucket AS INT) + 1)")
@@ -189,7 +195,9 @@ def fit_bands(points: DataFrame, k: int = 5, tolerance: float | None = None,
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    distinct = distinct_weights(points).persist(StorageLevel.MEMORY_AND_DISK)
+    # Sorted within partitions so that cached batches have narrow value ranges.
+    distinct = (distinct_weights(points).sortWithinPartitions("dimension", "value")
+                .persist(StorageLevel.MEMORY_AND_DISK))
     try:
         return _fit(distinct, k, tolerance, dimensions)
     finally:

@@ -74,21 +74,21 @@ def lowest_per_dimension(scored: DataFrame, n: int = 5) -> DataFrame:
     """The n rows with the lowest value per dimension, ties by account_id.
 
     Each dimension is a top-k (``orderBy().limit()`` becomes a
-    TakeOrderedAndProject, so only n rows per partition move).
+    TakeOrderedAndProject, so only n rows per partition move); the ranks are
+    numbered over the at most 3n rows that remain.
     """
     parts = []
     for dim, value, _score in DIMENSION_COLUMNS:
-        top = (scored.where(F.col(value).isNotNull())
-               .select("account_id", F.col(value).cast("decimal(28,2)").alias("value"))
-               .orderBy("value", "account_id").limit(n))
-        w = Window.orderBy("value", "account_id")
-        parts.append(top.select(F.lit(dim).alias("dimension"),
-                                F.row_number().over(w).cast("int").alias("rank"),
-                                "account_id", "value"))
-    out = parts[0]
+        parts.append(scored.where(F.col(value).isNotNull())
+                     .select(F.lit(dim).alias("dimension"), "account_id",
+                             F.col(value).cast("decimal(28,2)").alias("value"))
+                     .orderBy("value", "account_id").limit(n))
+    top = parts[0]
     for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        top = top.unionByName(p)
+    w = Window.partitionBy("dimension").orderBy("value", "account_id")
+    return top.select("dimension", F.row_number().over(w).cast("int").alias("rank"),
+                      "account_id", "value")
 
 
 def minmax_normalize(df: DataFrame, columns: Sequence[str], key: str = "account_id") -> DataFrame:

@@ -47,7 +47,9 @@ def _readable(source: T.DataType, target: T.DataType) -> bool:
     if isinstance(target, T.IntegerType):
         return isinstance(source, (T.ByteType, T.ShortType, T.IntegerType))
     if isinstance(target, T.DateType):
-        return isinstance(source, (T.DateType, T.TimestampType, T.TimestampNTZType))
+        # Text dates are read as YYYY-MM-DD.
+        return isinstance(source, (T.DateType, T.TimestampType, T.TimestampNTZType,
+                                   T.StringType))
     if isinstance(target, T.DecimalType):
         if isinstance(source, T.DecimalType):
             return (source.scale <= target.scale

@@ -195,3 +195,27 @@ def test_random_start_segments_cover_all_complete_rows(spark, sf_small):
     for r in rows:
         by_cell.setdefault((r["r_score"], r["f_score"], r["m_score"]), set()).add(r["segment"])
     assert all(len(s) == 1 for s in by_cell.values())
+
+
+def test_missing_or_mistyped_role_fails_clearly(spark):
+    from rfmkit.sources.tables import bind_columns
+    df = spark.createDataFrame([(1, "2020-01-01", 3, "x")],
+                               "account_id long, last_date string, num_tickets long, amount string")
+    text_date = bind_columns(df.drop("amount").withColumn("amount", F.lit(1)),
+                             {"account_id": "account_id", "last_date": "last_date",
+                              "num_tickets": "num_tickets", "amount": "amount"})
+    assert str(text_date.first()["last_date"]) == "2020-01-01"
+    roles = {"account_id": "account_id", "last_date": "last_date", "num_tickets": "num_tickets",
+             "amount": "amount"}
+    with pytest.raises(TypeError, match="amount"):
+        bind_columns(df, roles)
+    with pytest.raises(ValueError, match="missing"):
+        bind_columns(df.drop("num_tickets"), roles)
+
+
+def test_segment_profiles_cover_segments(spark, sf_small):
+    from rfmkit.plans.segment_jobs import segment_profiles, segment_sizes
+    prof = {r["segment"]: r for r in segment_profiles(spark, sf_small).collect()}
+    sizes = {r["segment"]: r["accounts"] for r in segment_sizes(spark, sf_small).collect()}
+    assert {k: v["accounts"] for k, v in prof.items()} == sizes
+    assert all(v["lowest_amount"] <= v["highest_amount"] for v in prof.values())
