@@ -12,17 +12,25 @@ or inside a bin with at least two distinct values ("split").
 * With edge positions only, a band's cost is the exact squared error of the
   whole bins it covers, so the best edge-only split is a feasible answer and
   its cost an upper bound U on the optimum.
-* Allowing splits and counting only the whole bins of each band gives a lower
-  bound for every split whose boundaries pass through given positions, since
-  dropping points from a band never raises its squared error. A position whose
-  bound exceeds U cannot carry the optimum's boundary and is pruned.
+* A lower bound covers every split whose boundaries pass through given
+  positions. A band costs at least the squared error of its whole bins A.
+  The rows P of a split bin b join the band on one side or the other; joining
+  a band raises its error by at least W_A W_P / (W_A + W_b) * d^2, where d
+  is the distance from the mean of A to b's value range. That is linear in
+  W_P, so charging all of b to the cheaper side is a bound. (With partial
+  bins at both ends of a band the two charges still add up to a bound, since
+  those rows lie on opposite sides of A.) Rows of a bin holding two or more
+  boundaries may sit in the bands between them and are charged nothing.
+  When there are too many positions for this, split positions charge
+  nothing at all, which is a looser bound. A position whose bound exceeds U
+  cannot carry the optimum's boundary and is pruned.
 
 When no split position survives, the edge-only search is exact. Ties between
 optimal splits go to the smallest limits, compared from the lowest band up.
 Band costs are merged with the pairwise update of Chan, Golub and LeVeque,
-which stays accurate when values are large and tightly grouped.
+which stays accurate when values are large and tightly grouped; cost columns
+are built in blocks, so memory stays bounded.
 """
-
 from __future__ import annotations
 
 from dataclasses import dataclass
@@ -31,11 +39,19 @@ import numpy as np
 
 SPLIT = 0
 EDGE = 1
+# How the rows of a split bin are charged: not at all (edges, or the loose
+# bound), to the band on the left, to the band on the right, or not at all
+# because the next (FIRST) or previous (SECOND) boundary is in the same bin.
+NONE, LEFT, RIGHT, FIRST, SECOND = 0, 1, 2, 3, 4
 
 # Relative slack when comparing a bound with U, to absorb rounding.
 PRUNE_SLACK = 1e-9
 # Splits whose costs differ by less than this fraction are treated as tied.
 TIE_SLACK = 1e-12
+# End positions whose cost columns are built together.
+BLOCK = 256
+# Above this many positions in one boundary layer, splits use the loose bound.
+TIGHT_POSITIONS = 3000
 
 
 @dataclass
@@ -77,44 +93,13 @@ def merge_stats(n_a, mean_a, m2_a, n_b, mean_b, m2_b):
     return n, mean, m2
 
 
-def interval_costs(bins: Bins, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """C[a, b] = squared error of bins starts[a]..ends[b]; 0 when empty."""
-    starts = np.asarray(starts, dtype=np.int64)
-    ends = np.asarray(ends, dtype=np.int64)
-    out = np.zeros((starts.size, ends.size))
-    if starts.size == 0 or ends.size == 0:
-        return out
-    order = np.argsort(starts, kind="stable")
-    s_sorted = starts[order]
-    n = np.zeros(starts.size)
-    mu = np.zeros(starts.size)
-    m2 = np.zeros(starts.size)
-    lo = int(s_sorted[0])
-    hi = int(ends.max())
-    cols_at: dict[int, list[int]] = {}
-    for col, e in enumerate(ends.tolist()):
-        if e >= lo:
-            cols_at.setdefault(e, []).append(col)
-    sorted_out = np.zeros_like(out)
-    for t in range(lo, hi + 1):
-        active = int(np.searchsorted(s_sorted, t, side="right"))
-        if active:
-            n[:active], mu[:active], m2[:active] = merge_stats(
-                n[:active], mu[:active], m2[:active],
-                bins.w[t], bins.mean[t], bins.m2[t])
-        cols = cols_at.get(t)
-        if cols:
-            sorted_out[:, cols] = m2[:, None]
-    out[order] = sorted_out
-    return out
-
-
 @dataclass
 class Positions:
     """Candidate places of one boundary, in value order."""
 
     kind: np.ndarray   # SPLIT or EDGE
     bin: np.ndarray    # bin index
+    side: np.ndarray   # NONE, LEFT, RIGHT, FIRST or SECOND
 
     @property
     def size(self) -> int:
@@ -130,61 +115,184 @@ class Positions:
         return np.where(self.kind == EDGE, self.bin, self.bin - 1)
 
     def subset(self, mask: np.ndarray) -> "Positions":
-        return Positions(self.kind[mask], self.bin[mask])
+        return Positions(self.kind[mask], self.bin[mask], self.side[mask])
 
 
-def _virtual_start() -> Positions:
-    return Positions(np.array([EDGE]), np.array([-1]))
+def _one(kind: int, b: int) -> Positions:
+    return Positions(np.array([kind]), np.array([b]), np.array([NONE]))
 
 
-def _virtual_end(m: int) -> Positions:
-    return Positions(np.array([EDGE]), np.array([m - 1]))
+def _charge(n, mu, bins: Bins, b) -> np.ndarray:
+    """Least extra error of moving all rows of bin b into a band (n rows, mean mu)."""
+    bb = np.clip(b, 0, None)
+    wb = bins.w[bb]
+    lo = bins.vmin[bb].astype(np.float64)
+    hi = bins.vmax[bb].astype(np.float64)
+    dist = np.maximum(np.maximum(lo - mu, mu - hi), 0.0)
+    total = n + wb
+    return n * wb * dist * dist / np.where(total > 0, total, 1.0)
 
 
-def _transition(bins: Bins, p: Positions, q: Positions) -> np.ndarray:
-    """Cost of a band from each position in p to each position in q.
+def stream_transition(bins: Bins, p: Positions, q: Positions, consume) -> None:
+    """Band costs from each position of p to each of q, handed over in blocks.
 
-    Invalid pairs (q not after p) are +inf. The cost counts whole bins only,
-    which is exact for edge-to-edge bands and a lower bound otherwise.
+    ``consume(cols, block)`` receives indices of q and the |p| x len(cols)
+    block of costs, +inf where q cannot follow p. Costs count the whole bins
+    of a band plus the charges of its split ends (a lower bound), and are
+    exact for bands between two edges.
     """
     starts = p.start_bin()
+    order = np.argsort(starts, kind="stable")
+    inv = np.empty_like(order)
+    inv[order] = np.arange(order.size)
+    s_sorted = starts[order]
+    p_kind, p_bin, p_side = p.kind[order], p.bin[order], p.side[order]
+    p_key = 2 * p_bin + p_kind
+    right = (p_kind == SPLIT) & (p_side == RIGHT)
+    loose_p = (p_kind == SPLIT) & (p_side == NONE)
+    chain_p = (p_side == FIRST) | (p_side == SECOND)
+    first_p = p_side == FIRST
+    room = bins.d[np.clip(p_bin, 0, None)] >= 3
     ends = q.end_bin()
-    cost = interval_costs(bins, np.maximum(starts, 0), np.maximum(ends, 0))
-    empty = ends[None, :] < starts[:, None]
-    cost = np.where(empty, 0.0, cost)
-    kp = p.key()[:, None]
-    kq = q.key()[None, :]
-    valid = kq > kp
-    same_split = ((p.kind[:, None] == SPLIT) & (q.kind[None, :] == SPLIT)
-                  & (p.bin[:, None] == q.bin[None, :]))
-    if same_split.any():
-        room = bins.d[np.clip(p.bin, 0, None)][:, None] >= 3
-        valid = valid | (same_split & room)
-    # An edge-to-edge band must hold at least one bin.
-    return np.where(valid, cost, np.inf)
+    q_order = np.argsort(ends, kind="stable")
+    n = np.zeros(p.size)
+    mu = np.zeros(p.size)
+    m2 = np.zeros(p.size)
+    t = max(int(s_sorted.min()), 0) if p.size else 0
+    for start in range(0, q_order.size, BLOCK):
+        cols = q_order[start:start + BLOCK]
+        w_blk = np.zeros((p.size, cols.size))
+        mu_blk = np.zeros((p.size, cols.size))
+        m2_blk = np.zeros((p.size, cols.size))
+        for c, e in enumerate(ends[cols].tolist()):
+            while t <= e:
+                active = int(np.searchsorted(s_sorted, t, side="right"))
+                if active:
+                    n[:active], mu[:active], m2[:active] = merge_stats(
+                        n[:active], mu[:active], m2[:active],
+                        bins.w[t], bins.mean[t], bins.m2[t])
+                t += 1
+            # rows whose band starts after e have merged nothing: still zero
+            w_blk[:, c] = n
+            mu_blk[:, c] = mu
+            m2_blk[:, c] = m2
+        qc = q.subset(cols)
+        cost = m2_blk
+        left = (qc.kind == SPLIT) & (qc.side == LEFT)
+        if left.any():
+            cost[:, left] += _charge(w_blk[:, left], mu_blk[:, left], bins, qc.bin[left][None, :])
+        if right.any():
+            cost[right, :] += _charge(w_blk[right, :], mu_blk[right, :], bins,
+                                      p_bin[right][:, None])
+        same_bin = p_bin[:, None] == qc.bin[None, :]
+        valid = qc.key()[None, :] > p_key[:, None]
+        loose_q = (qc.kind == SPLIT) & (qc.side == NONE)
+        valid |= loose_p[:, None] & loose_q[None, :] & same_bin & room[:, None]
+        second_q = qc.side == SECOND
+        chained = chain_p[:, None] & second_q[None, :] & same_bin
+        valid = np.where(second_q[None, :] | first_p[:, None], chained, valid)
+        consume(cols, np.where(valid, cost, np.inf)[inv])
+
+
+# Largest transition matrix kept in memory (entries); larger ones are streamed.
+DENSE_ENTRIES = 4_000_000
+
+
+class Transition:
+    """Band costs between two boundary layers, kept dense when small."""
+
+    def __init__(self, bins: Bins, p: Positions, q: Positions):
+        self.bins, self.p, self.q = bins, p, q
+        self.dense = None
+        if p.size and q.size and p.size * q.size <= DENSE_ENTRIES:
+            mat = np.empty((p.size, q.size))
+
+            def keep(cols, block):
+                mat[:, cols] = block
+
+            stream_transition(bins, p, q, keep)
+            self.dense = mat
+
+    def forward(self, f_prev: np.ndarray) -> np.ndarray:
+        out = np.full(self.q.size, np.inf)
+        if not (self.p.size and self.q.size):
+            return out
+        if self.dense is not None:
+            return np.min(f_prev[:, None] + self.dense, axis=0)
+
+        def take(cols, block):
+            out[cols] = np.min(f_prev[:, None] + block, axis=0)
+
+        stream_transition(self.bins, self.p, self.q, take)
+        return out
+
+    def backward(self, b_next: np.ndarray) -> np.ndarray:
+        out = np.full(self.p.size, np.inf)
+        if not (self.p.size and self.q.size):
+            return out
+        if self.dense is not None:
+            return np.min(self.dense + b_next[None, :], axis=1)
+
+        def take(cols, block):
+            np.minimum(out, np.min(block + b_next[cols][None, :], axis=1), out=out)
+
+        stream_transition(self.bins, self.p, self.q, take)
+        return out
+
+    def row(self, i: int) -> np.ndarray:
+        if self.dense is not None:
+            return self.dense[i]
+        out = np.full(self.q.size, np.inf)
+
+        def take(cols, block):
+            out[cols] = block[0]
+
+        stream_transition(self.bins, self.p.subset(np.arange(self.p.size) == i), self.q, take)
+        return out
+
+
+def _with_ends(bins: Bins, layers: list[Positions]) -> list[Positions]:
+    return [_one(EDGE, -1)] + layers + [_one(EDGE, bins.size - 1)]
+
+
+def _search(bins: Bins, layers: list[Positions]):
+    full = _with_ends(bins, layers)
+    steps = [Transition(bins, full[j], full[j + 1]) for j in range(len(full) - 1)]
+    fwd = [np.zeros(1)]
+    for step in steps:
+        fwd.append(step.forward(fwd[-1]))
+    bwd: list = [None] * len(full)
+    bwd[-1] = np.zeros(1)
+    for j in range(len(steps) - 1, -1, -1):
+        bwd[j] = steps[j].backward(bwd[j + 1])
+    total = float(fwd[-1][0]) if fwd[-1].size else float("inf")
+    return total, fwd[1:-1], bwd[1:-1], steps
 
 
 def layered_search(bins: Bins, layers: list[Positions]):
     """Forward and backward minima over boundary layers.
 
-    Returns (total, forward, backward, matrices): forward[j][p] is the least
-    cost of the bands below boundary j ending at p, backward[j][p] that of the
-    bands above.
+    Returns (total, forward, backward): forward[j][p] is the least cost of the
+    bands below boundary j ending at p, backward[j][p] that of the bands above.
     """
-    full = [_virtual_start()] + layers + [_virtual_end(bins.size)]
-    mats = [_transition(bins, full[j], full[j + 1]) for j in range(len(full) - 1)]
-    total, fwd, bwd = _search_from(bins, layers, mats)
-    return total, fwd, bwd, mats
+    total, fwd, bwd, _steps = _search(bins, layers)
+    return total, fwd, bwd
+
 
+def choose_smallest(bins: Bins, layers: list[Positions]):
+    """The least-cost edge-only split; ties go to the smallest limits.
 
-def _select(layers: list[Positions], mats, bwd, total: float):
-    """Walk the layers taking the smallest position that keeps the optimum."""
+    Returns (cost, chosen bin per boundary) or (inf, None) when infeasible.
+    """
+    total, _fwd, bwd, steps = _search(bins, layers)
+    if not np.isfinite(total):
+        return float("inf"), None
     budget = total + TIE_SLACK * max(abs(total), 1.0)
     chosen: list[int] = []
     prev = 0  # index in the previous layer (the virtual start)
     spent = 0.0
     for j, layer in enumerate(layers):
-        row = mats[j][prev]
+        row = steps[j].row(prev)
         reach = spent + row + bwd[j]
         ok = np.flatnonzero(reach <= budget)
         if ok.size == 0:
@@ -193,54 +301,63 @@ def _select(layers: list[Positions], mats, bwd, total: float):
         spent += float(row[pick])
         chosen.append(int(layer.bin[pick]))
         prev = pick
-    return chosen
-
-
-def _search_from(bins: Bins, layers: list[Positions], mats):
-    m = bins.size
-    full = [_virtual_start()] + layers + [_virtual_end(m)]
-    fwd = [np.zeros(1)]
-    for mat in mats:
-        fwd.append(np.min(fwd[-1][:, None] + mat, axis=0) if mat.size else np.zeros(0))
-    bwd = [None] * len(full)
-    bwd[-1] = np.zeros(1)
-    for j in range(len(mats) - 1, -1, -1):
-        mat = mats[j]
-        bwd[j] = np.min(mat + bwd[j + 1][None, :], axis=1) if mat.size else np.zeros(0)
-    total = float(fwd[-1][0]) if fwd[-1].size else float("inf")
-    return total, fwd[1:-1], bwd[1:-1]
-
-
-def choose_smallest(bins: Bins, layers: list[Positions], mats=None):
-    """The least-cost edge-only split; ties go to the smallest limits.
-
-    Returns (cost, chosen bin per boundary) or (inf, None) when infeasible.
-    """
-    if mats is None:
-        full = [_virtual_start()] + layers + [_virtual_end(bins.size)]
-        mats = [_transition(bins, full[j], full[j + 1]) for j in range(len(full) - 1)]
-    total, _fwd, bwd = _search_from(bins, layers, mats)
-    if not np.isfinite(total):
-        return float("inf"), None
-    return total, _select(layers, mats, bwd, total)
+    return total, chosen
 
 
 def edge_positions(bins: Bins, lo: int, hi: int) -> Positions:
     """Edges whose limit lies in [lo, hi], excluding the edge after the last bin."""
     idx = np.flatnonzero((bins.vmax >= lo) & (bins.vmax <= hi))
     idx = idx[idx < bins.size - 1]
-    return Positions(np.full(idx.size, EDGE), idx)
-
-
-def all_positions(bins: Bins, lo: int, hi: int) -> Positions:
-    """Edges and splits whose limit may lie in [lo, hi]."""
-    edges = edge_positions(bins, lo, hi)
-    split_idx = np.flatnonzero((bins.d >= 2) & (bins.vmin <= hi) & (bins.vmax - 1 >= lo))
-    kind = np.concatenate([edges.kind, np.full(split_idx.size, SPLIT)])
-    bidx = np.concatenate([edges.bin, split_idx])
-    pos = Positions(kind.astype(np.int64), bidx.astype(np.int64))
-    order = np.argsort(pos.key(), kind="stable")
-    return Positions(pos.kind[order], pos.bin[order])
+    return Positions(np.full(idx.size, EDGE), idx, np.full(idx.size, NONE))
+
+
+def _split_bins(bins: Bins, lo: int, hi: int) -> np.ndarray:
+    return np.flatnonzero((bins.d >= 2) & (bins.vmin <= hi) & (bins.vmax - 1 >= lo))
+
+
+def _sorted(parts) -> Positions:
+    kind = np.concatenate([p[0] for p in parts]).astype(np.int64)
+    idx = np.concatenate([p[1] for p in parts]).astype(np.int64)
+    side = np.concatenate([p[2] for p in parts]).astype(np.int64)
+    pos = Positions(kind, idx, side)
+    return pos.subset(np.lexsort((pos.side, pos.key())))
+
+
+def boundary_layers(bins: Bins, hulls: list[tuple[int, int]]) -> list[Positions]:
+    """Edge and split positions per boundary, with the tight charges when affordable."""
+    splits = [_split_bins(bins, lo, hi) for lo, hi in hulls]
+    edges = [edge_positions(bins, lo, hi) for lo, hi in hulls]
+    # bins that may hold two neighbouring boundaries at once
+    shared = [np.intersect1d(splits[j], splits[j + 1]) for j in range(len(hulls) - 1)]
+    shared = [s[bins.d[s] >= 3] for s in shared]
+    layers = []
+    for j in range(len(hulls)):
+        e, sb = edges[j], splits[j]
+        firsts = shared[j] if j < len(shared) else np.zeros(0, dtype=np.int64)
+        seconds = shared[j - 1] if j > 0 else np.zeros(0, dtype=np.int64)
+        tight = e.size + 2 * sb.size + firsts.size + seconds.size <= TIGHT_POSITIONS
+        parts = [(e.kind, e.bin, e.side)]
+        if tight:
+            for side in (LEFT, RIGHT):
+                parts.append((np.full(sb.size, SPLIT), sb, np.full(sb.size, side)))
+            parts.append((np.full(firsts.size, SPLIT), firsts, np.full(firsts.size, FIRST)))
+            parts.append((np.full(seconds.size, SPLIT), seconds, np.full(seconds.size, SECOND)))
+        else:
+            parts.append((np.full(sb.size, SPLIT), sb, np.full(sb.size, NONE)))
+        layers.append(_sorted(parts))
+    # a loose split must be able to pair with a loose split of the next layer
+    for j in range(len(layers) - 1):
+        a, b = layers[j], layers[j + 1]
+        a_loose = ((a.kind == SPLIT) & (a.side == NONE)).any()
+        b_loose = ((b.kind == SPLIT) & (b.side == NONE)).any()
+        if a_loose != b_loose and shared[j].size:
+            fix = j if not a_loose else j + 1
+            lay = layers[fix]
+            extra = shared[j]
+            layers[fix] = _sorted([(lay.kind, lay.bin, lay.side),
+                                   (np.full(extra.size, SPLIT), extra,
+                                    np.full(extra.size, NONE))])
+    return layers
 
 
 @dataclass
@@ -254,19 +371,15 @@ class PruneResult:
 
 def prune(bins: Bins, hulls: list[tuple[int, int]], upper_known: float) -> PruneResult:
     """One bound-and-prune step over the current bins."""
-    layers = [all_positions(bins, lo, hi) for lo, hi in hulls]
-    full = [_virtual_start()] + layers + [_virtual_end(bins.size)]
-    mats = [_transition(bins, full[j], full[j + 1]) for j in range(len(full) - 1)]
-    masks = [np.array([True])] + [layer.kind == EDGE for layer in layers] + [np.array([True])]
-    edge_layers = [layer.subset(layer.kind == EDGE) for layer in layers]
-    edge_mats = [mats[j][np.ix_(masks[j], masks[j + 1])] for j in range(len(mats))]
-    upper, choice = choose_smallest(bins, edge_layers, edge_mats)
+    edge_layers = [edge_positions(bins, lo, hi) for lo, hi in hulls]
+    upper, choice = choose_smallest(bins, edge_layers)
+    layers = boundary_layers(bins, hulls)
     if all(layer.size == edge.size for layer, edge in zip(layers, edge_layers)):
         # No split position: the edge-only search is already exact.
         return PruneResult(upper=upper, lower=upper, edge_choice=choice, hulls=list(hulls),
                            split_bins=np.zeros(0, dtype=np.int64))
     best = min(upper, upper_known)
-    lower, fwd, bwd = _search_from(bins, layers, mats)
+    lower, fwd, bwd = layered_search(bins, layers)
     new_hulls = []
     split_bins: set[int] = set()
     cut = best + PRUNE_SLACK * max(abs(best), 1.0) if np.isfinite(best) else np.inf
@@ -291,5 +404,4 @@ def exact_split(bins: Bins, n_bands: int) -> tuple[float, list[int]]:
     lo = int(bins.vmin[0])
     hi = int(bins.vmax[-1])
     layers = [edge_positions(bins, lo, hi) for _ in range(n_bands - 1)]
-    cost, chosen = choose_smallest(bins, layers)
-    return cost, chosen
+    return choose_smallest(bins, layers)

@@ -49,19 +49,31 @@ def test_outlier_alone_in_top_band(spark):
     assert len(fit.limits) == 5
 
 
-@pytest.mark.parametrize("seed", range(12))
-def test_refinement_path_is_exact(spark, monkeypatch, seed):
+def _shaped(seed):
+    rng = random.Random(seed)
+    shape = seed % 5
+    if shape == 0:
+        return [rng.randint(0, 60) for _ in range(70)]
+    if shape == 1:
+        return [int(rng.expovariate(0.05)) for _ in range(60)] + [rng.randint(10 ** 6, 10 ** 7)]
+    if shape == 2:
+        return [rng.choice([3, 3, 3, 17, 40]) + rng.randint(0, 4) for _ in range(50)]
+    if shape == 3:
+        # several tight groups far apart: whole bands inside one coarse bin
+        return [c + rng.randint(0, 2) for c in (0, 5, 9, 1000, 1003, 5000) for _ in range(8)]
+    return [rng.randint(0, 3) * 100 + rng.randint(0, 9) for _ in range(80)] + [7] * 40
+
+
+@pytest.mark.parametrize("loose", [False, True])
+@pytest.mark.parametrize("seed", range(20))
+def test_refinement_path_is_exact(spark, monkeypatch, seed, loose):
     """Force histogram bins and pruning on small data; answer must stay exact."""
     monkeypatch.setattr(banding, "EXACT_VALUES", 6)
     monkeypatch.setattr(banding, "BINS", 4)
-    rng = random.Random(seed)
-    shape = seed % 3
-    if shape == 0:
-        values = [rng.randint(0, 60) for _ in range(70)]
-    elif shape == 1:
-        values = [int(rng.expovariate(0.05)) for _ in range(60)] + [rng.randint(10 ** 6, 10 ** 7)]
-    else:
-        values = [rng.choice([3, 3, 3, 17, 40]) + rng.randint(0, 4) for _ in range(50)]
+    if loose:
+        from rfmkit.operators import dp
+        monkeypatch.setattr(dp, "TIGHT_POSITIONS", 0)
+    values = _shaped(seed)
     fit = _fit(spark, values)
     cost, limits = brute_bands(values, 5)
     assert fit.exact
