@@ -161,23 +161,30 @@ def stream_transition(bins: Bins, p: Positions, q: Positions, consume) -> None:
     t = max(int(s_sorted.min()), 0) if p.size else 0
     for start in range(0, q_order.size, BLOCK):
         cols = q_order[start:start + BLOCK]
-        w_blk = np.zeros((p.size, cols.size))
-        mu_blk = np.zeros((p.size, cols.size))
-        m2_blk = np.zeros((p.size, cols.size))
+        # filled one contiguous row per column, then transposed
+        w_blk = np.empty((cols.size, p.size))
+        mu_blk = np.empty((cols.size, p.size))
+        m2_blk = np.empty((cols.size, p.size))
         for c, e in enumerate(ends[cols].tolist()):
             while t <= e:
                 active = int(np.searchsorted(s_sorted, t, side="right"))
                 if active:
-                    n[:active], mu[:active], m2[:active] = merge_stats(
-                        n[:active], mu[:active], m2[:active],
-                        bins.w[t], bins.mean[t], bins.m2[t])
+                    # in-place pairwise merge of bin t into every open band
+                    na, ma, qa = n[:active], mu[:active], m2[:active]
+                    wb = bins.w[t]
+                    ratio = wb / (na + wb)
+                    delta = bins.mean[t] - ma
+                    qa += bins.m2[t] + delta * delta * na * ratio
+                    ma += delta * ratio
+                    na += wb
                 t += 1
             # rows whose band starts after e have merged nothing: still zero
-            w_blk[:, c] = n
-            mu_blk[:, c] = mu
-            m2_blk[:, c] = m2
+            w_blk[c] = n
+            mu_blk[c] = mu
+            m2_blk[c] = m2
+        w_blk, mu_blk, m2_blk = w_blk.T, mu_blk.T, m2_blk.T
         qc = q.subset(cols)
-        cost = m2_blk
+        cost = m2_blk.copy()
         left = (qc.kind == SPLIT) & (qc.side == LEFT)
         if left.any():
             cost[:, left] += _charge(w_blk[:, left], mu_blk[:, left], bins, qc.bin[left][None, :])
