@@ -38,10 +38,10 @@ def _fit_one(distinct: DataFrame, dim: str, k: int, seed: int) -> list[int]:
 
 
 def fit_rfm_random_start(df: DataFrame, k: int = 5, seed: int = 42,
-                         dimensions=DIMENSIONS) -> RfmModel:
+                         dimensions=DIMENSIONS, date_encoding: str = "yyyymmdd") -> RfmModel:
     """Band limits per metric from seeded random-start MLlib k-means."""
     dims = list(dimensions)
-    distinct = distinct_weights(metric_points(df, dims)).cache()
+    distinct = distinct_weights(metric_points(df, dims, date_encoding)).cache()
     try:
         limits = {}
         for dim in dims:
@@ -50,7 +50,7 @@ def fit_rfm_random_start(df: DataFrame, k: int = 5, seed: int = 42,
                            else units)
     finally:
         distinct.unpersist()
-    return RfmModel(limits=limits)
+    return RfmModel(limits=limits, date_encoding=date_encoding)
 
 
 def segment_random_start(scored: DataFrame, k: int = 3, seed: int = 42,

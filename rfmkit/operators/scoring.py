@@ -175,18 +175,29 @@ def _limits_from_fit(dim: str, fit: BandFit) -> list:
 
 def fit_rfm(df: DataFrame, k: int = 5, dimensions: Iterable[str] = DIMENSIONS,
             date_encoding: str = "yyyymmdd", nulls: str = "skip",
-            tolerance: float | None = None) -> RfmModel:
+            tolerance: float | None = None, method: str = "exact",
+            seed: int = 42) -> RfmModel:
     """Fit k least-squares bands on each metric of an account summary.
 
     ``df`` has the roles last_date, num_tickets and amount. Each metric is
     fitted alone on its non-NULL rows, every row counting once. With
     nulls='error' a NULL metric raises before anything is fitted.
+    method='exact' finds the least-squares optimum (or, with ``tolerance``,
+    a split provably within that fraction of it); method='mllib' uses a
+    seeded random-start MLlib k-means instead.
     """
     dims = list(dimensions)
     if nulls == "error":
         check_no_nulls(df, dims)
     elif nulls != "skip":
         raise ValueError("nulls must be 'skip' or 'error'")
+    if method == "mllib":
+        from rfmkit.operators.random_start import fit_rfm_random_start
+        model = fit_rfm_random_start(df, k=k, seed=seed, dimensions=dims,
+                                     date_encoding=date_encoding)
+        return model
+    if method != "exact":
+        raise ValueError("method must be 'exact' or 'mllib'")
     fits = fit_bands(metric_points(df, dims, date_encoding), k=k, tolerance=tolerance,
                      dimensions=dims)
     return RfmModel(

@@ -219,3 +219,22 @@ def test_segment_profiles_cover_segments(spark, sf_small):
     sizes = {r["segment"]: r["accounts"] for r in segment_sizes(spark, sf_small).collect()}
     assert {k: v["accounts"] for k, v in prof.items()} == sizes
     assert all(v["lowest_amount"] <= v["highest_amount"] for v in prof.values())
+
+
+def test_table_profile_matches_stored_schema(spark, sf_small):
+    import os
+    from rfmkit.plans.account_jobs import table_profile
+    path = os.path.join(sf_small, "account_totals.parquet")
+    stored = spark.read.parquet(path)
+    rows = sorted(table_profile(spark, sf_small).collect(), key=lambda r: r["position"])
+    assert [r["column_name"] for r in rows] == stored.columns
+    assert [r["data_type"] for r in rows] == [f.dataType.simpleString() for f in stored.schema]
+    assert {r["row_count"] for r in rows} == {stored.count()}
+    assert {r["column_count"] for r in rows} == {len(stored.columns)}
+
+
+def test_mllib_method_gives_ordered_limits(spark):
+    rows = [(i, f"2020-{1 + i % 12:02d}-01", 1 + i % 17, f"{(i * 37) % 1001}.00") for i in range(120)]
+    model = fit_rfm(accounts(spark, rows), method="mllib", seed=3)
+    for lims in model.limits.values():
+        assert lims == sorted(lims) and 1 <= len(lims) <= 5
