@@ -38,6 +38,8 @@ EXACT_VALUES = 2048
 EXACT_BUDGET = EXACT_VALUES
 BINS = 1024
 MAX_LEVELS = 64
+# Rank accuracy of the first level's quantile edges (1 / accuracy of the values).
+QUANTILE_ACCURACY = 10000
 
 
 @dataclass
@@ -111,13 +113,37 @@ def _bin_runs(distinct: DataFrame, runs) -> dict[int, list[tuple]]:
     """
     if not runs:
         return {}
-    los = _array_sql([r["lo"] for r in runs])
-    widths = _array_sql([r["width"] for r in runs])
-    keyed = (_assign_runs(distinct, runs)
-             .withColumn("_lo", F.expr(f"element_at({los}, run + 1)"))
-             .withColumn("_width", F.expr(f"element_at({widths}, run + 1)"))
-             .select("run", F.expr("(value - _lo) div _width").alias("sub"),
-                     F.expr("(value - _lo) % _width").alias("offset"), "value", "weight"))
+    frames = []
+    by_width = [i for i, r in enumerate(runs) if r["mode"] != "edges"]
+    if by_width:
+        sub_runs = [runs[i] for i in by_width]
+        numbers = _array_sql(by_width)
+        los = _array_sql([r["lo"] for r in sub_runs])
+        widths = _array_sql([r["width"] for r in sub_runs])
+        frames.append(
+            _assign_runs(distinct, sub_runs)
+            .withColumn("_lo", F.expr(f"element_at({los}, run + 1)"))
+            .withColumn("_width", F.expr(f"element_at({widths}, run + 1)"))
+            .select(F.expr(f"element_at({numbers}, run + 1)").alias("run"),
+                    F.expr("(value - _lo) div _width").alias("sub"),
+                    F.expr("(value - _lo) % _width").alias("offset"), "value", "weight"))
+    for i, run in enumerate(runs):
+        if run["mode"] != "edges":
+            continue
+        # bins between given cut values (approximate quantiles of the values)
+        splits = [-float("inf")] + [float(e) for e in run["edges"]] + [float("inf")]
+        bases = _array_sql([run["lo"]] + list(run["edges"]))
+        rows = distinct.where((F.col("dimension") == F.lit(run["dim"]))
+                              & F.col("value").between(F.lit(run["lo"]), F.lit(run["hi"])))
+        bucketed = Bucketizer(splits=splits, inputCol="_x", outputCol="_bucket").transform(
+            rows.withColumn("_x", F.col("value").cast("double")))
+        frames.append(bucketed.select(
+            F.lit(i).alias("run"), F.col("_bucket").cast("long").alias("sub"),
+            F.expr(f"value - element_at({bases}, CAST(_bucket AS INT) + 1)").alias("offset"),
+            "value", "weight"))
+    keyed = frames[0]
+    for f in frames[1:]:
+        keyed = keyed.unionByName(f)
     rows = (keyed.groupBy("run", "sub").agg(
         F.expr("sum(weight)").alias("w"),
         F.expr("sum(cast(offset AS decimal(20,0)) * cast(weight AS decimal(20,0)))").alias("s"),
@@ -127,8 +153,7 @@ def _bin_runs(distinct: DataFrame, runs) -> dict[int, list[tuple]]:
     stats = {}
     redo = []
     for r in rows:
-        run = runs[r["run"]]
-        base = run["lo"] + int(r["sub"]) * run["width"]
+        base = _bin_base(runs[r["run"]], int(r["sub"]))
         w = int(r["w"])
         s = int(r["s"])
         q, rem = divmod(s, w)
@@ -159,6 +184,13 @@ def _bin_runs(distinct: DataFrame, runs) -> dict[int, list[tuple]]:
     return out
 
 
+def _bin_base(run: dict, sub: int) -> int:
+    """Lower bound of sub-bin ``sub`` of a run: offsets are taken from it."""
+    if run["mode"] == "edges":
+        return ([run["lo"]] + list(run["edges"]))[sub]
+    return run["lo"] + sub * run["width"]
+
+
 def _merge_free(rows: list[tuple], hulls: list[tuple[int, int]]) -> list[tuple]:
     """Merge neighbouring bins that lie wholly outside every limit range."""
     def free(row):
@@ -206,9 +238,14 @@ def fit_bands(points: DataFrame, k: int = 5, tolerance: float | None = None,
 
 def _fit(distinct: DataFrame, k: int, tolerance: float | None,
          dimensions: list[str] | None) -> dict[str, BandFit]:
+    # One job: size and range of each metric, and approximate quantiles of its
+    # distinct values, which become the first level's bin edges.
+    fractions = ", ".join(repr(i / BINS) for i in range(1, BINS))
     summary = {r["dimension"]: r for r in distinct.groupBy("dimension").agg(
         F.expr("count(1)").alias("d"), F.expr("min(value)").alias("vmin"),
-        F.expr("max(value)").alias("vmax")).collect()}
+        F.expr("max(value)").alias("vmax"),
+        F.expr(f"percentile_approx(value, array({fractions}), {QUANTILE_ACCURACY})")
+        .alias("cuts")).collect()}
     dims = dimensions if dimensions is not None else sorted(summary)
     for dim in dims:
         if dim not in summary:
@@ -218,9 +255,17 @@ def _fit(distinct: DataFrame, k: int, tolerance: float | None,
         s = summary[dim]
         lo, hi, d = int(s["vmin"]), int(s["vmax"]), int(s["d"])
         n_bands = min(k, d)
+        first = _run_request(dim, lo, hi, d, BINS)
+        if first["mode"] == "bins":
+            # Quantile edges resolve the bulk of the values; equal-width edges
+            # keep far outliers apart from it. The first level uses both.
+            even = {lo + i * first["width"] for i in range(1, BINS)}
+            cuts = {int(c) for c in s["cuts"]}
+            edges = sorted(e for e in cuts | even if lo < e <= hi)
+            first = {"dim": dim, "lo": lo, "hi": hi, "mode": "edges", "edges": edges}
         state[dim] = {
             "bands": n_bands, "rows": [], "hulls": [(lo, hi)] * (n_bands - 1),
-            "upper": float("inf"), "runs": [_run_request(dim, lo, hi, d, BINS)],
+            "upper": float("inf"), "runs": [first],
             "levels": 0, "history": [], "vmin": lo, "vmax": hi,
         }
     results: dict[str, BandFit] = {}
