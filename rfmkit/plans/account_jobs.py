@@ -5,7 +5,7 @@ tables and returns a DataFrame. Jobs that write (scores, quarantine, saved
 models) write new snapshots under the session's shared work folder
 (``spark.checkpoint.dir``), never over the tables they read.
 
-The ``*_SQL`` constants are reference queries in DuckDB's dialect over the
+The ``*_SQL`` constants are expected-result queries in DuckDB's dialect over the
 same tables, used by the tests to check the Spark jobs.
 """
 

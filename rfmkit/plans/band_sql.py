@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the least-squares bands.
+"""Expected-result SQL (DuckDB dialect) for the least-squares bands.
 
 ``bands_sql(points)`` gives a WITH-list whose relation ``band_limits``
 (dimension, score, upper_limit_units) holds the exact optimum computed by a
@@ -91,7 +91,7 @@ band_limits AS (
 def bands_sql(points: str, k: int = 5) -> str:
     """WITH-list items ending in ``band_limits`` for the given points query."""
     if not 1 <= k <= 5:
-        raise ValueError("the reference SQL covers k from 1 to 5")
+        raise ValueError("the expected-result SQL covers k from 1 to 5")
     return BANDS_SQL_TEMPLATE.format(points=points, k=k)
 
 

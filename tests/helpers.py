@@ -1,4 +1,4 @@
-"""Brute-force references and frame builders for the tests."""
+"""Brute-force answers and frame builders for the tests."""
 
 from __future__ import annotations
 

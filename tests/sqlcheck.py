@@ -1,4 +1,4 @@
-"""Run a reference SQL query in DuckDB over a folder of tables and compare."""
+"""Run an expected-result SQL query in DuckDB over a folder of tables and compare."""
 
 from __future__ import annotations
 
