@@ -29,6 +29,9 @@ from rfmkit.session import new_work_path, table_path
 from rfmkit.sources.tables import (read_account_totals, read_account_totals_with_scores,
                                    read_accounts_table)
 
+# Most repeated account ids sent to every task by broadcast (8 bytes each).
+BROADCAST_KEYS = 5_000_000
+
 SCORED_COLUMNS = ["account_id", "last_date", "date_key", "num_tickets", "amount",
                   "r_score", "f_score", "m_score"]
 
@@ -100,6 +103,9 @@ def validate_account_totals(spark: SparkSession, base_dir: str,
     t = _totals(spark, base_dir)
     counts = t.groupBy("account_id").agg(F.count(F.lit(1)).alias("_rows"))
     repeated = counts.where(F.col("_rows") > 1).select("account_id")
+    # the repeated keys go to every task only when counting proves them few
+    if repeated.count() <= BROADCAST_KEYS:
+        repeated = F.broadcast(repeated)
     reasons = F.array(
         F.when(F.col("last_date").isNull(), F.lit("null_last_date")),
         F.when(F.col("num_tickets").isNull(), F.lit("null_num_tickets")),

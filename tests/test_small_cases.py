@@ -238,3 +238,19 @@ def test_mllib_method_gives_ordered_limits(spark):
     model = fit_rfm(accounts(spark, rows), method="mllib", seed=3)
     for lims in model.limits.values():
         assert lims == sorted(lims) and 1 <= len(lims) <= 5
+
+
+@pytest.mark.parametrize("limit", [0, 1000])
+def test_quarantine_same_with_or_without_broadcast(spark, limit):
+    import datetime as dt
+    from rfmkit.operators.summary import quarantine_tickets
+    from rfmkit.streaming.summary_stream import TICKET_SCHEMA
+    ts = dt.datetime(2024, 1, 1)
+    # Made-up tickets for the test: copies, a null account and a null amount.
+    rows = [(1, 10, ts, ts, Decimal("1.00"), "web", None)] * 3 + [
+        (2, None, ts, ts, Decimal("2.00"), None, "x"), (3, 11, ts, ts, None, "app", None),
+        (3, 11, ts, ts, None, "app", None)]
+    out = quarantine_tickets(spark.createDataFrame(rows, TICKET_SCHEMA), broadcast_ids=limit)
+    got = sorted((r["ticket_id"], r["reason"]) for r in out.collect())
+    assert got == [(1, "repeated"), (1, "repeated"), (2, "null_account"), (3, "null_amount"),
+                   (3, "null_amount"), (3, "repeated")]
