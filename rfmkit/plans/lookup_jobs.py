@@ -184,3 +184,64 @@ def best_saved_scores(spark: SparkSession, base_dir: str,
     """Per account, the highest saved-model score per dimension (top clamped)."""
     scored = score_with_saved_model(spark, base_dir, model_id)
     return best_scores_per_key(scored.select("account_id", *SCORES)).drop("_scored")
+
+
+# Most saved models compared side by side in one job.
+MAX_MODELS = 1000
+
+
+def score_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every account_totals row scored under each saved model, side by side.
+
+    One row per input row and model, with that model's scores (values above a
+    model's top limit get its top score). Each model is one projection of
+    literal comparisons; the projections are unioned, so there is no join.
+    """
+    cut_points = read_cut_points(spark, table_path(base_dir, "cut_points"))
+    ids = [r["model_id"] for r in cut_points.select("model_id").distinct()
+           .orderBy("model_id").limit(MAX_MODELS + 1).collect()]
+    if len(ids) > MAX_MODELS:
+        raise ValueError(f"more than {MAX_MODELS} saved models to compare")
+    totals = read_account_totals(spark, base_dir)
+    parts = []
+    for model_id in ids:
+        model = RfmModel.from_cut_points(cut_points, model_id)
+        cols = [F.col("account_id"), F.lit(model_id).cast("long").alias("model_id")]
+        for dim, name in (("recency", "r_score"), ("frequency", "f_score"),
+                          ("monetary", "m_score")):
+            cols.append((model.score_column(dim, clamp=True) if dim in model.limits
+                         else F.lit(None).cast("int")).alias(name))
+        parts.append(totals.select(*cols))
+    if not parts:
+        raise ValueError("no saved model to score with")
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
+SCORE_HISTORY_SQL = """
+WITH lim AS (SELECT DISTINCT model_id, dimension, score, upper_limit FROM cut_points),
+top AS (SELECT model_id, dimension, max(score) AS s FROM lim GROUP BY model_id, dimension),
+b AS (SELECT account_id,
+        CAST(year(last_date) * 10000 + month(last_date) * 100 + day(last_date) AS INTEGER) AS date_key,
+        num_tickets, amount FROM account_totals),
+m AS (SELECT DISTINCT model_id FROM cut_points)
+SELECT b.account_id, CAST(m.model_id AS BIGINT) AS model_id,
+  CASE WHEN b.date_key IS NULL THEN NULL ELSE coalesce(
+    (SELECT CAST(min(score) AS INTEGER) FROM lim l WHERE l.model_id = m.model_id
+       AND l.dimension = 'recency' AND l.upper_limit >= b.date_key),
+    (SELECT CAST(s AS INTEGER) FROM top t WHERE t.model_id = m.model_id
+       AND t.dimension = 'recency')) END AS r_score,
+  CASE WHEN b.num_tickets IS NULL THEN NULL ELSE coalesce(
+    (SELECT CAST(min(score) AS INTEGER) FROM lim l WHERE l.model_id = m.model_id
+       AND l.dimension = 'frequency' AND l.upper_limit >= b.num_tickets),
+    (SELECT CAST(s AS INTEGER) FROM top t WHERE t.model_id = m.model_id
+       AND t.dimension = 'frequency')) END AS f_score,
+  CASE WHEN b.amount IS NULL THEN NULL ELSE coalesce(
+    (SELECT CAST(min(score) AS INTEGER) FROM lim l WHERE l.model_id = m.model_id
+       AND l.dimension = 'monetary' AND l.upper_limit >= b.amount),
+    (SELECT CAST(s AS INTEGER) FROM top t WHERE t.model_id = m.model_id
+       AND t.dimension = 'monetary')) END AS m_score
+FROM b CROSS JOIN m
+"""
