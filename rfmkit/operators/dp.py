@@ -205,13 +205,42 @@ def stream_transition(bins: Bins, p: Positions, q: Positions, consume) -> None:
 DENSE_ENTRIES = 4_000_000
 
 
+# Most bins for which the squared error of every run of bins is tabulated once.
+TABLE_BINS = 2048
+
+
+def interval_table(bins: Bins) -> np.ndarray:
+    """C[s, e] = squared error of bins s..e (0 below the diagonal), in one pass."""
+    m = bins.size
+    table = np.zeros((m, m))
+    n = np.zeros(m)
+    mu = np.zeros(m)
+    m2 = np.zeros(m)
+    for t in range(m):
+        na, ma, qa = n[:t + 1], mu[:t + 1], m2[:t + 1]
+        wb = bins.w[t]
+        ratio = wb / (na + wb)
+        delta = bins.mean[t] - ma
+        qa += bins.m2[t] + delta * delta * na * ratio
+        ma += delta * ratio
+        na += wb
+        table[:t + 1, t] = qa
+    return table
+
+
 class Transition:
     """Band costs between two boundary layers, kept dense when small."""
 
-    def __init__(self, bins: Bins, p: Positions, q: Positions):
+    def __init__(self, bins: Bins, p: Positions, q: Positions, table: np.ndarray | None = None):
         self.bins, self.p, self.q = bins, p, q
         self.dense = None
-        if p.size and q.size and p.size * q.size <= DENSE_ENTRIES:
+        if (table is not None and p.size and q.size and (p.kind == EDGE).all()
+                and (q.kind == EDGE).all()):
+            starts = np.clip(p.start_bin(), 0, bins.size - 1)
+            ends = np.clip(q.end_bin(), 0, bins.size - 1)
+            valid = q.key()[None, :] > p.key()[:, None]
+            self.dense = np.where(valid, table[np.ix_(starts, ends)], np.inf)
+        elif p.size and q.size and p.size * q.size <= DENSE_ENTRIES:
             mat = np.empty((p.size, q.size))
 
             def keep(cols, block):
@@ -264,7 +293,9 @@ def _with_ends(bins: Bins, layers: list[Positions]) -> list[Positions]:
 
 def _search(bins: Bins, layers: list[Positions]):
     full = _with_ends(bins, layers)
-    steps = [Transition(bins, full[j], full[j + 1]) for j in range(len(full) - 1)]
+    edges_only = all((layer.kind == EDGE).all() for layer in layers)
+    table = interval_table(bins) if edges_only and 0 < bins.size <= TABLE_BINS else None
+    steps = [Transition(bins, full[j], full[j + 1], table) for j in range(len(full) - 1)]
     fwd = [np.zeros(1)]
     for step in steps:
         fwd.append(step.forward(fwd[-1]))
