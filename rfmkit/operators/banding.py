@@ -63,37 +63,50 @@ def distinct_weights(points: DataFrame) -> DataFrame:
     return points.groupBy("dimension", "value").agg(F.count(F.lit(1)).alias("weight"))
 
 
+def _increasing(splits: list[float]) -> list[float]:
+    """Bucketizer needs strictly increasing splits; values beyond 2^53 may tie as
+    doubles, and such ties are nudged apart by one unit in the last place."""
+    out = [splits[0]]
+    for x in splits[1:]:
+        out.append(x if x > out[-1] else float(np.nextafter(out[-1], np.inf)))
+    return out
+
+
 def _array_sql(values) -> str:
     return "array(" + ", ".join(repr(v) for v in values) + ")"
 
 
-def _assign_runs(distinct: DataFrame, runs) -> DataFrame:
+def _assign_runs(distinct: DataFrame, runs, origins: dict[str, int]) -> DataFrame:
     """The rows of ``distinct`` inside a run, with the run number as ``run``.
 
     Runs of one dimension are disjoint value ranges; a row finds its run with
     a binary search over the range bounds (MLlib ``Bucketizer``) and array
-    lookups, so the cost per row grows with log(runs), not with runs.
+    lookups, so the cost per row grows with log(runs), not with runs. The
+    search runs on offsets from the metric's smallest value, which doubles
+    hold exactly.
     """
     parts = []
     for dim in sorted({r["dim"] for r in runs}):
+        origin = origins[dim]
         mine = sorted((r["lo"], r["hi"], i) for i, r in enumerate(runs) if r["dim"] == dim)
         splits = [-float("inf")]
         owner = []
         for lo, hi, i in mine:
-            if float(lo) > splits[-1]:
-                splits.append(float(lo))
+            if float(lo - origin) > splits[-1]:
+                splits.append(float(lo - origin))
                 owner.append(-1)
-            splits.append(float(hi) + 1.0)
+            splits.append(float(hi - origin + 1))
             owner.append(i)
         splits.append(float("inf"))
         owner.append(-1)
+        splits = _increasing(splits)
         # A plain range predicate first: batches of the cached table that hold
         # another metric or lie outside every run are skipped by their statistics.
         rows = distinct.where((F.col("dimension") == F.lit(dim))
                               & F.col("value").between(F.lit(mine[0][0]),
                                                        F.lit(max(r[1] for r in mine))))
         bucketed = Bucketizer(splits=splits, inputCol="_x", outputCol="_bucket").transform(
-            rows.withColumn("_x", F.col("value").cast("double")))
+            rows.withColumn("_x", (F.col("value") - F.lit(origin)).cast("double")))
         run = F.expr(f"element_at({_array_sql(owner)}, CAST(_bucket AS INT) + 1)")
         parts.append(bucketed.select(run.alias("run"), "value", "weight")
                      .where(F.col("run") >= 0))
@@ -103,7 +116,7 @@ def _assign_runs(distinct: DataFrame, runs) -> DataFrame:
     return out
 
 
-def _bin_runs(distinct: DataFrame, runs) -> dict[int, list[tuple]]:
+def _bin_runs(distinct: DataFrame, runs, origins: dict[str, int]) -> dict[int, list[tuple]]:
     """Equal-width bins of the given runs, keyed by run number; one Spark job.
 
     A run of width 1 yields one bin per distinct value (its size was checked
@@ -121,7 +134,7 @@ def _bin_runs(distinct: DataFrame, runs) -> dict[int, list[tuple]]:
         los = _array_sql([r["lo"] for r in sub_runs])
         widths = _array_sql([r["width"] for r in sub_runs])
         frames.append(
-            _assign_runs(distinct, sub_runs)
+            _assign_runs(distinct, sub_runs, origins)
             .withColumn("_lo", F.expr(f"element_at({los}, run + 1)"))
             .withColumn("_width", F.expr(f"element_at({widths}, run + 1)"))
             .select(F.expr(f"element_at({numbers}, run + 1)").alias("run"),
@@ -131,12 +144,14 @@ def _bin_runs(distinct: DataFrame, runs) -> dict[int, list[tuple]]:
         if run["mode"] != "edges":
             continue
         # bins between given cut values (approximate quantiles of the values)
-        splits = [-float("inf")] + [float(e) for e in run["edges"]] + [float("inf")]
+        origin = origins[run["dim"]]
+        splits = _increasing([-float("inf")] + [float(e - origin) for e in run["edges"]]
+                             + [float("inf")])
         bases = _array_sql([run["lo"]] + list(run["edges"]))
         rows = distinct.where((F.col("dimension") == F.lit(run["dim"]))
                               & F.col("value").between(F.lit(run["lo"]), F.lit(run["hi"])))
         bucketed = Bucketizer(splits=splits, inputCol="_x", outputCol="_bucket").transform(
-            rows.withColumn("_x", F.col("value").cast("double")))
+            rows.withColumn("_x", (F.col("value") - F.lit(origin)).cast("double")))
         frames.append(bucketed.select(
             F.lit(i).alias("run"), F.col("_bucket").cast("long").alias("sub"),
             F.expr(f"value - element_at({bases}, CAST(_bucket AS INT) + 1)").alias("offset"),
@@ -153,7 +168,9 @@ def _bin_runs(distinct: DataFrame, runs) -> dict[int, list[tuple]]:
     stats = {}
     redo = []
     for r in rows:
-        base = _bin_base(runs[r["run"]], int(r["sub"]))
+        run = runs[r["run"]]
+        origin = origins[run["dim"]]
+        base = _bin_base(run, int(r["sub"])) - origin
         w = int(r["w"])
         s = int(r["s"])
         q, rem = divmod(s, w)
@@ -166,15 +183,19 @@ def _bin_runs(distinct: DataFrame, runs) -> dict[int, list[tuple]]:
             m2 = max(ss - (s / w) * s, 0.0)
             if ss > 1e4 * m2:
                 redo.append((r["run"], int(r["sub"])))
-        stats[(r["run"], int(r["sub"]))] = [w, mean, m2, int(r["vmin"]), int(r["vmax"]), d]
+        # values on the driver are offsets from the metric's smallest value
+        stats[(r["run"], int(r["sub"]))] = [w, mean, m2, int(r["vmin"]) - origin,
+                                            int(r["vmax"]) - origin, d]
     if redo:
         arms = " ".join(f"WHEN run = {a} AND sub = {b} THEN {stats[(a, b)][1]!r}"
                         for a, b in redo)
+        offsets = _array_sql([origins[run["dim"]] for run in runs])
         fixed = (keyed.select("run", "sub", "value", "weight", F.expr(f"CASE {arms} END")
                               .alias("centre"))
                  .where(F.col("centre").isNotNull())
                  .groupBy("run", "sub").agg(F.expr(
-                     "sum(cast(weight AS double) * pow(cast(value AS double) - centre, 2))")
+                     f"sum(cast(weight AS double) * pow(cast(value - element_at({offsets}, run + 1)"
+                     " AS double) - centre, 2))")
                      .alias("m2")).collect())
         for r in fixed:
             stats[(r["run"], int(r["sub"]))][2] = max(float(r["m2"]), 0.0)
@@ -251,9 +272,14 @@ def _fit(distinct: DataFrame, k: int, tolerance: float | None,
         if dim not in summary:
             raise ValueError(f"cannot fit bands for '{dim}': the metric has no value")
     state = {}
+    origins: dict[str, int] = {}
     for dim in dims:
         s = summary[dim]
         lo, hi, d = int(s["vmin"]), int(s["vmax"]), int(s["d"])
+        if hi - lo >= 2 ** 53:
+            raise ValueError(f"'{dim}' spans {hi - lo} units, more than a double holds exactly; "
+                             "rescale the metric before fitting")
+        origins[dim] = lo
         n_bands = min(k, d)
         first = _run_request(dim, lo, hi, d, BINS)
         if first["mode"] == "bins":
@@ -264,7 +290,7 @@ def _fit(distinct: DataFrame, k: int, tolerance: float | None,
             edges = sorted(e for e in cuts | even if lo < e <= hi)
             first = {"dim": dim, "lo": lo, "hi": hi, "mode": "edges", "edges": edges}
         state[dim] = {
-            "bands": n_bands, "rows": [], "hulls": [(lo, hi)] * (n_bands - 1),
+            "bands": n_bands, "rows": [], "hulls": [(0, hi - lo)] * (n_bands - 1),
             "upper": float("inf"), "runs": [first],
             "levels": 0, "history": [], "vmin": lo, "vmax": hi,
         }
@@ -274,7 +300,7 @@ def _fit(distinct: DataFrame, k: int, tolerance: float | None,
         if not pending:
             break
         requests = [run for dim in pending for run in state[dim]["runs"]]
-        binned = _bin_runs(distinct, requests)
+        binned = _bin_runs(distinct, requests, origins)
         new_rows: dict[str, list[tuple]] = {dim: [] for dim in pending}
         for i, run in enumerate(requests):
             new_rows[run["dim"]].extend(binned[i])
@@ -282,8 +308,10 @@ def _fit(distinct: DataFrame, k: int, tolerance: float | None,
             st = state[dim]
             st["levels"] += 1
             refined = st["runs"]
+            origin = origins[dim]
             kept = [row for row in st["rows"]
-                    if not any(run["lo"] <= row[3] and row[4] <= run["hi"] for run in refined)]
+                    if not any(run["lo"] <= row[3] + origin and row[4] + origin <= run["hi"]
+                               for run in refined)]
             rows = sorted(kept + new_rows[dim], key=lambda r: r[3])
             rows = _merge_free(rows, st["hulls"]) if st["hulls"] else rows
             st["rows"] = rows
@@ -303,13 +331,13 @@ def _fit(distinct: DataFrame, k: int, tolerance: float | None,
                 results[dim] = _finish(dim, bins, res.edge_choice, res.upper, res.lower,
                                        False, st)
                 continue
-            st["runs"] = _next_runs(dim, bins, res.split_bins)
+            st["runs"] = _next_runs(dim, bins, res.split_bins, origin)
     else:
         raise RuntimeError("band refinement did not converge")
     return results
 
 
-def _next_runs(dim: str, bins: Bins, split_bins: np.ndarray) -> list[dict]:
+def _next_runs(dim: str, bins: Bins, split_bins: np.ndarray, origin: int) -> list[dict]:
     """One range per bin that may still hold a limit, to refine next.
 
     Each bin is re-binned over its own value range into at least two parts,
@@ -321,7 +349,7 @@ def _next_runs(dim: str, bins: Bins, split_bins: np.ndarray) -> list[dict]:
     budget = EXACT_BUDGET
     runs = []
     for b in sorted(cand, key=lambda i: (int(bins.d[i]), i)):
-        lo, hi, d = int(bins.vmin[b]), int(bins.vmax[b]), int(bins.d[b])
+        lo, hi, d = int(bins.vmin[b]) + origin, int(bins.vmax[b]) + origin, int(bins.d[b])
         run = _run_request(dim, lo, hi, d, n_sub)
         if run["mode"] == "exact":
             if d <= budget:
@@ -336,7 +364,7 @@ def _next_runs(dim: str, bins: Bins, split_bins: np.ndarray) -> list[dict]:
 def _finish(dim: str, bins: Bins, choice, cost: float, lower: float, exact: bool,
             st: dict) -> BandFit:
     ends = list(choice or []) + [bins.size - 1]
-    limits = [int(bins.vmax[e]) for e in ends]
+    limits = [int(bins.vmax[e]) + st["vmin"] for e in ends]
     weights = []
     start = 0
     for e in ends:

@@ -118,3 +118,19 @@ def test_partitioning_does_not_change_answer(spark):
     one = fit_bands(df.coalesce(1), k=5)["m"]
     many = fit_bands(df.repartition(7), k=5)["m"]
     assert one.limits == many.limits and one.weights == many.weights
+
+
+def test_values_beyond_double_precision(spark, monkeypatch):
+    monkeypatch.setattr(banding, "EXACT_VALUES", 6)
+    monkeypatch.setattr(banding, "BINS", 4)
+    big = 2 ** 60
+    values = [big + i for i in (0, 1, 2, 3, 10, 11, 12, 500, 501, 9000, 9001, 9002, 40000)]
+    fit = _fit(spark, values)
+    _cost, limits = brute_bands(values, 5)
+    assert fit.limits == limits
+    assert sum(fit.weights) == len(values)
+
+
+def test_range_beyond_double_precision_raises(spark):
+    with pytest.raises(ValueError, match="rescale"):
+        _fit(spark, [5, 6, 2 ** 60])
