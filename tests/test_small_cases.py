@@ -254,3 +254,20 @@ def test_quarantine_same_with_or_without_broadcast(spark, limit):
     got = sorted((r["ticket_id"], r["reason"]) for r in out.collect())
     assert got == [(1, "repeated"), (1, "repeated"), (2, "null_account"), (3, "null_amount"),
                    (3, "null_amount"), (3, "repeated")]
+
+
+def test_saved_model_reloads_and_scores_the_same(spark, sf_small):
+    import tempfile
+    from rfmkit.operators.scoring import RfmModel
+    from rfmkit.sources.tables import read_account_totals
+    totals = read_account_totals(spark, sf_small)
+    model = fit_rfm(totals)
+    path = model.save(spark, tempfile.mkdtemp(prefix="model-") + "/cut_points")
+    again = RfmModel.from_cut_points(spark.read.parquet(path))
+    assert again.model_id == model.model_id
+    cols = ["account_id", "r_score", "f_score", "m_score"]
+    a = sorted(tuple(r) for r in model.transform(totals).select(*cols).collect())
+    b = sorted(tuple(r) for r in again.transform(totals).select(*cols).collect())
+    assert a == b
+    with pytest.raises(ValueError, match="does not exist"):
+        RfmModel.from_cut_points(spark.read.parquet(path), model_id=-1)
