@@ -433,13 +433,3 @@ def prune(bins: Bins, hulls: list[tuple[int, int]], upper_known: float) -> Prune
         split_bins.update(kept.bin[kept.kind == SPLIT].tolist())
     return PruneResult(upper=upper, lower=lower, edge_choice=choice, hulls=new_hulls,
                        split_bins=np.array(sorted(split_bins), dtype=np.int64))
-
-
-def exact_split(bins: Bins, n_bands: int) -> tuple[float, list[int]]:
-    """Exact optimum over singleton bins (every distinct value its own bin)."""
-    if n_bands <= 1:
-        return float(np.sum(bins.m2) + 0.0), []
-    lo = int(bins.vmin[0])
-    hi = int(bins.vmax[-1])
-    layers = [edge_positions(bins, lo, hi) for _ in range(n_bands - 1)]
-    return choose_smallest(bins, layers)

@@ -11,7 +11,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 DIMENSION_COLUMNS = (
     ("recency", "date_key", "r_score"),
@@ -120,14 +119,3 @@ def score_changes(stored: DataFrame, scored: DataFrame) -> DataFrame:
     return (scored.select(F.inline(pairs))
             .groupBy("dimension", "old_score", "new_score")
             .agg(F.count(F.lit(1)).alias("accounts")))
-
-
-def empty_like(df: DataFrame) -> DataFrame:
-    """An empty frame with the schema of df."""
-    return df.sparkSession.createDataFrame([], df.schema)
-
-
-def cast_columns(df: DataFrame, types: dict[str, T.DataType]) -> DataFrame:
-    """Cast the named columns, keeping order."""
-    return df.select(*[F.col(c).cast(types[c]).alias(c) if c in types else F.col(c)
-                       for c in df.columns])

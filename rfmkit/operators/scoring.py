@@ -206,10 +206,3 @@ def fit_rfm(df: DataFrame, k: int = 5, dimensions: Iterable[str] = DIMENSIONS,
         costs={d: fits[d].cost for d in dims},
         date_encoding=date_encoding,
     )
-
-
-def score_accounts(df: DataFrame, k: int = 5, nulls: str = "skip") -> tuple[DataFrame, RfmModel]:
-    """Fit on ``df`` and return its rows with date_key and the three scores."""
-    model = fit_rfm(df, k=k, nulls=nulls)
-    scored = model.transform(df.withColumn("date_key", encode_date("last_date")))
-    return scored, model

@@ -11,8 +11,6 @@ same tables, used by the tests to check the Spark jobs.
 
 from __future__ import annotations
 
-from decimal import Decimal
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -510,8 +508,3 @@ SELECT t.account_id, t.last_date, t.num_tickets, t.amount,
        CAST(CASE WHEN b.account_id IS NULL THEN t.m_score ELSE b.m END AS INTEGER) AS m_score
 FROM account_totals t LEFT JOIN best b ON t.account_id = b.account_id
 """
-
-
-def limits_as_decimals(model: RfmModel) -> dict[str, list[Decimal]]:
-    """The model's limits as decimals, for reports."""
-    return {d: [Decimal(v) for v in lims] for d, lims in model.limits.items()}
