@@ -57,16 +57,19 @@ def score_ranges(scored: DataFrame, value: str, score: str) -> DataFrame:
 
 
 def table_profile(df: DataFrame) -> DataFrame:
-    """One row per column: position, name, SQL type, row count, column count."""
+    """One row per column: position, name, SQL type, row count, column count.
+
+    The row count is one aggregate (Parquet answers it from file metadata);
+    the rest comes from the schema.
+    """
     spark = df.sparkSession
     fields = df.schema.fields
-    meta = spark.createDataFrame(
-        [(i + 1, f.name, f.dataType.simpleString()) for i, f in enumerate(fields)],
-        "position int, column_name string, data_type string")
-    total = df.select(F.count(F.lit(1)).alias("row_count"))
-    return (meta.crossJoin(F.broadcast(total))
-            .select("position", "column_name", "data_type", "row_count",
-                    F.lit(len(fields)).cast("int").alias("column_count")))
+    total = df.count()
+    return spark.createDataFrame(
+        [(i + 1, f.name, f.dataType.simpleString(), total, len(fields))
+         for i, f in enumerate(fields)],
+        "position int, column_name string, data_type string, row_count bigint, "
+        "column_count int")
 
 
 def lowest_per_dimension(scored: DataFrame, n: int = 5) -> DataFrame:
@@ -93,17 +96,20 @@ def lowest_per_dimension(scored: DataFrame, n: int = 5) -> DataFrame:
 def minmax_normalize(df: DataFrame, columns: Sequence[str], key: str = "account_id") -> DataFrame:
     """(x - min) / (max - min) per column as a double; NULL when max = min.
 
-    One global aggregate (a single row) is cross-joined back by broadcast.
+    One global aggregate gives the bounds, which then enter the projection as
+    literals: no join and no second shuffle.
     """
-    stats = df.agg(*[F.min(c).alias(f"_min_{c}") for c in columns],
-                   *[F.max(c).alias(f"_max_{c}") for c in columns])
+    stats = df.agg(*[F.min(F.col(c).cast("double")).alias(f"lo_{c}") for c in columns],
+                   *[F.max(F.col(c).cast("double")).alias(f"hi_{c}") for c in columns]).first()
     out = [F.col(key)]
     for c in columns:
-        lo = F.col(f"_min_{c}").cast("double")
-        hi = F.col(f"_max_{c}").cast("double")
+        lo, hi = stats[f"lo_{c}"], stats[f"hi_{c}"]
         x = F.col(c).cast("double")
-        out.append(F.when(hi > lo, (x - lo) / (hi - lo)).cast("double").alias(f"{c}_norm"))
-    return df.crossJoin(F.broadcast(stats)).select(*out)
+        if lo is None or hi is None or not hi > lo:
+            out.append(F.lit(None).cast("double").alias(f"{c}_norm"))
+        else:
+            out.append(((x - F.lit(lo)) / F.lit(hi - lo)).cast("double").alias(f"{c}_norm"))
+    return df.select(*out)
 
 
 def score_changes(stored: DataFrame, scored: DataFrame) -> DataFrame:
