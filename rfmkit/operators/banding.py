@@ -40,6 +40,8 @@ BINS = 1024
 MAX_LEVELS = 64
 # Rank accuracy of the first level's quantile edges (1 / accuracy of the values).
 QUANTILE_ACCURACY = 10000
+# Bins use exact integer moments while range^2 * rows stays below this bound.
+EXACT_MOMENTS_LIMIT = 10 ** 37
 
 
 @dataclass
@@ -116,7 +118,14 @@ def _assign_runs(distinct: DataFrame, runs, origins: dict[str, int]) -> DataFram
     return out
 
 
-def _bin_runs(distinct: DataFrame, runs, origins: dict[str, int]) -> dict[int, list[tuple]]:
+def _exact_moments(run: dict, rows_of: dict[str, int]) -> bool:
+    """Whether sums of squared offsets from the run's lower bound fit decimal(38,0)."""
+    span = run["hi"] - run["lo"]
+    return span * span * max(rows_of.get(run["dim"], 1), 1) < EXACT_MOMENTS_LIMIT
+
+
+def _bin_runs(distinct: DataFrame, runs, origins: dict[str, int],
+              rows_of: dict[str, int] | None = None) -> dict[int, list[tuple]]:
     """Equal-width bins of the given runs, keyed by run number; one Spark job.
 
     A run of width 1 yields one bin per distinct value (its size was checked
@@ -126,6 +135,9 @@ def _bin_runs(distinct: DataFrame, runs, origins: dict[str, int]) -> dict[int, l
     """
     if not runs:
         return {}
+    rows_of = rows_of or {}
+    if all(_exact_moments(run, rows_of) for run in runs):
+        return _bin_runs_exact(distinct, runs, origins)
     frames = []
     by_width = [i for i, r in enumerate(runs) if r["mode"] != "edges"]
     if by_width:
@@ -205,6 +217,66 @@ def _bin_runs(distinct: DataFrame, runs, origins: dict[str, int]) -> dict[int, l
     return out
 
 
+def _bin_runs_exact(distinct: DataFrame, runs, origins: dict[str, int]) -> dict[int, list[tuple]]:
+    """Bins of the given runs with exact integer moments; one Spark job.
+
+    Offsets are taken from each run's lower bound, and the sums of offsets and
+    of squared offsets are exact decimal(38,0) sums, so each bin's squared
+    error is computed exactly on the driver.
+    """
+    frames = []
+    by_width = [i for i, r in enumerate(runs) if r["mode"] != "edges"]
+    if by_width:
+        sub_runs = [runs[i] for i in by_width]
+        numbers = _array_sql(by_width)
+        los = _array_sql([r["lo"] for r in sub_runs])
+        widths = _array_sql([r["width"] for r in sub_runs])
+        frames.append(
+            _assign_runs(distinct, sub_runs, origins)
+            .withColumn("_lo", F.expr(f"element_at({los}, run + 1)"))
+            .select(F.expr(f"element_at({numbers}, run + 1)").alias("run"),
+                    F.expr(f"(value - _lo) div element_at({widths}, run + 1)").alias("sub"),
+                    (F.col("value") - F.col("_lo")).alias("offset"), "value", "weight"))
+    for i, run in enumerate(runs):
+        if run["mode"] != "edges":
+            continue
+        origin = origins[run["dim"]]
+        splits = _increasing([-float("inf")] + [float(e - origin) for e in run["edges"]]
+                             + [float("inf")])
+        rows = distinct.where((F.col("dimension") == F.lit(run["dim"]))
+                              & F.col("value").between(F.lit(run["lo"]), F.lit(run["hi"])))
+        bucketed = Bucketizer(splits=splits, inputCol="_x", outputCol="_bucket").transform(
+            rows.withColumn("_x", (F.col("value") - F.lit(origin)).cast("double")))
+        frames.append(bucketed.select(
+            F.lit(i).alias("run"), F.col("_bucket").cast("long").alias("sub"),
+            (F.col("value") - F.lit(run["lo"])).alias("offset"), "value", "weight"))
+    keyed = frames[0]
+    for f in frames[1:]:
+        keyed = keyed.unionByName(f)
+    rows = (keyed.groupBy("run", "sub").agg(
+        F.expr("sum(weight)").alias("w"),
+        F.expr("sum(cast(offset AS decimal(38,0)) * cast(weight AS decimal(38,0)))").alias("s"),
+        F.expr("sum(cast(offset AS decimal(38,0)) * cast(offset AS decimal(38,0))"
+               " * cast(weight AS decimal(38,0)))").alias("ss"),
+        F.expr("min(value)").alias("vmin"), F.expr("max(value)").alias("vmax"),
+        F.expr("count(1)").alias("d")).collect())
+    stats = {}
+    for r in rows:
+        run = runs[r["run"]]
+        base = run["lo"] - origins[run["dim"]]
+        w, s, ss = int(r["w"]), int(r["s"]), int(r["ss"])
+        q, rem = divmod(s, w)
+        mean = float(base + q) + rem / w
+        m2 = (w * ss - s * s) / w  # exact integers; one rounding at the end
+        stats[(r["run"], int(r["sub"]))] = (w, mean, max(float(m2), 0.0),
+                                            int(r["vmin"]) - origins[run["dim"]],
+                                            int(r["vmax"]) - origins[run["dim"]], int(r["d"]))
+    out: dict[int, list[tuple]] = {i: [] for i in range(len(runs))}
+    for (run_no, _sub), st in sorted(stats.items()):
+        out[run_no].append(st)
+    return out
+
+
 def _bin_base(run: dict, sub: int) -> int:
     """Lower bound of sub-bin ``sub`` of a run: offsets are taken from it."""
     if run["mode"] == "edges":
@@ -264,7 +336,7 @@ def _fit(distinct: DataFrame, k: int, tolerance: float | None,
     fractions = ", ".join(repr(i / BINS) for i in range(1, BINS))
     summary = {r["dimension"]: r for r in distinct.groupBy("dimension").agg(
         F.expr("count(1)").alias("d"), F.expr("min(value)").alias("vmin"),
-        F.expr("max(value)").alias("vmax"),
+        F.expr("max(value)").alias("vmax"), F.expr("sum(weight)").alias("rows"),
         F.expr(f"percentile_approx(value, array({fractions}), {QUANTILE_ACCURACY})")
         .alias("cuts")).collect()}
     dims = dimensions if dimensions is not None else sorted(summary)
@@ -273,6 +345,7 @@ def _fit(distinct: DataFrame, k: int, tolerance: float | None,
             raise ValueError(f"cannot fit bands for '{dim}': the metric has no value")
     state = {}
     origins: dict[str, int] = {}
+    rows_of: dict[str, int] = {}
     for dim in dims:
         s = summary[dim]
         lo, hi, d = int(s["vmin"]), int(s["vmax"]), int(s["d"])
@@ -280,6 +353,7 @@ def _fit(distinct: DataFrame, k: int, tolerance: float | None,
             raise ValueError(f"'{dim}' spans {hi - lo} units, more than a double holds exactly; "
                              "rescale the metric before fitting")
         origins[dim] = lo
+        rows_of[dim] = int(s["rows"])
         n_bands = min(k, d)
         first = _run_request(dim, lo, hi, d, BINS)
         if first["mode"] == "bins":
@@ -300,7 +374,7 @@ def _fit(distinct: DataFrame, k: int, tolerance: float | None,
         if not pending:
             break
         requests = [run for dim in pending for run in state[dim]["runs"]]
-        binned = _bin_runs(distinct, requests, origins)
+        binned = _bin_runs(distinct, requests, origins, rows_of)
         new_rows: dict[str, list[tuple]] = {dim: [] for dim in pending}
         for i, run in enumerate(requests):
             new_rows[run["dim"]].extend(binned[i])
