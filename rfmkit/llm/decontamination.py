@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rfmkit.llm.common import Words, kind_of, slices
+from rfmkit.llm.common import Words, slices
 from rfmkit.session import table_path
 
 WINDOW = 10
@@ -39,27 +39,26 @@ def item_windows(items: list[tuple[str | None, str | None]], window: int) -> dic
             for length, by_hash in found.items()}
 
 
-def scan(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
+def scan(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, whole_rows: bool = False) -> DataFrame:
     """Words of each document that lie in a passage shared with the benchmark.
 
     ``docs`` needs doc_id and text, ``benchmark`` item_id and text; other columns are
     ignored. Texts are lower-cased (A-Z). A passage is ``window`` consecutive words of an
     item, or a shorter item's whole text; null and wordless texts have none. Returns
     one row per input row: doc_id, n_words, spans (array of first word and word after the
-    last), items (sorted distinct ids; an item without an id adds spans only).
+    last), items (sorted distinct ids; an item without an id adds spans only). With
+    ``whole_rows`` doc_id is a struct of all columns instead.
     """
-    kind = kind_of(docs, "doc_id")
     bench = benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("string")).distinct()
     size = bench.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = size // BLOCK_BYTES + 1
-    state = docs.select("doc_id", F.col("text").cast("binary").alias("text"), F.lit(0).cast("long").alias("n_words"),
+    identity = F.struct(*docs.columns) if whole_rows else F.col("doc_id")
+    state = docs.select(identity.alias("doc_id"), F.col("text").cast("binary").alias("text"), F.lit(0).cast("long").alias("n_words"),
                         F.expr("cast(array() as array<struct<start: int, end: int>>)").alias("spans"),
                         F.expr("cast(array() as array<string>)").alias("items"))
     for block in range(blocks):
         rows = bench.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
-        state = state.mapInArrow(_scanner(item_windows([tuple(row) for row in rows], window)),
-                                 f"doc_id {kind}, text binary, n_words long, spans array<struct<start: int, end: int>>, "
-                                 "items array<string>")
+        state = state.mapInArrow(_scanner(item_windows([tuple(row) for row in rows], window)), state.schema)
     return state.drop("text")
 
 
@@ -109,12 +108,9 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -
 
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
-    """The documents that share no passage with the benchmark, all columns as they are.
-
-    A null doc_id is kept or removed like any other; rows with equal doc_id go together.
-    """
-    found = contamination(docs, benchmark, window).filter("contaminated").select(F.col("doc_id").alias("_found")).distinct()
-    return docs.join(found, docs["doc_id"].eqNullSafe(found["_found"]), "left_anti")
+    """The documents that share no passage with the benchmark, all columns as they are."""
+    clean = scan(docs, benchmark, window, whole_rows=True).filter(F.size("spans") == 0)
+    return clean.select(*(F.col("doc_id")[name].alias(name) for name in docs.columns))
 
 
 def document_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
