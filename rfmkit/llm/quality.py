@@ -81,7 +81,9 @@ def judged(docs: DataFrame) -> DataFrame:
 def clean_documents(docs: DataFrame) -> DataFrame:
     """The documents that are kept, with the lines that pass; n_chars, if there is one, is counted anew."""
     new = {"text": F.col("clean_text"), "n_chars": F.char_length("clean_text").cast("long")}
-    return judged(docs).filter("kept").select(*(new.get(name, F.col("row")[name]).alias(name) for name in docs.columns))
+    row = F.struct(*(new.get(name, F.col("row")[name]).alias(name) for name in docs.columns))
+    # Not a filter: Spark would move it below the steps above and repeat them all inside it.
+    return judged(docs).select(F.explode(F.when(F.col("kept"), F.array(row))).alias("row")).select("row.*")
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
