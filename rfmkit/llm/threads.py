@@ -55,14 +55,15 @@ def conversations(messages: DataFrame) -> DataFrame:
     found = parsed.select("message_id", "quoted").join(originals.withColumnRenamed("own", "quoted"), "quoted").filter("original < message_id")
     replies = found.select("message_id", F.col("original").alias("reply_to"))
 
-    # Every round doubles how far back each message's chain of replies is known.
-    chain = saved(replies.select("message_id", F.col("reply_to").alias("first"), F.lit(1).cast("long").alias("depth")), "chains")
-    reached = None
-    while reached != (now := chain.agg(F.sum("depth")).first()[0]):
-        reached = now
-        further = chain.select(F.col("message_id").alias("first"), F.col("first").alias("further"), F.col("depth").alias("more"))
-        chain = saved(chain.join(further, "first", "left").select(
-            "message_id", F.coalesce("further", "first").alias("first"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth")), "chains")
+    # Every round doubles how far back the unfinished chains of replies are known.
+    answers = replies.select(F.col("message_id").alias("first"), F.lit(True).alias("open"))
+    chain = saved(replies.select("message_id", F.col("reply_to").alias("first"), F.lit(1).cast("long").alias("depth")).join(
+        answers, "first", "left").select("message_id", "first", "depth", F.coalesce("open", F.lit(False)).alias("open")), "chains")
+    while not (unfinished := chain.filter("open")).isEmpty():
+        further = chain.toDF("first", "further", "more", "still_open")
+        longer = unfinished.join(further, "first").select("message_id", "further", F.col("depth") + F.col("more"), "still_open")
+        chain = saved(chain.filter("not open").union(longer), "chains")
+    chain = chain.drop("open")
     return parsed.join(replies, "message_id", "left").join(chain, "message_id", "left").select(
         "message_id", "reply_to", F.coalesce("first", "message_id").alias("conversation_id"),
         F.coalesce("depth", F.lit(0)).cast("long").alias("depth"), "text")
