@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rfmkit.functions.ids import lookup_key, strip_space, well_formed
+from rfmkit.operators.writeback import stored
 
 
 def profile_keys(profiles: DataFrame) -> DataFrame:
@@ -24,19 +25,22 @@ def profile_keys(profiles: DataFrame) -> DataFrame:
 
 
 def lookup_profile(profiles: DataFrame, id_text: str | None) -> DataFrame:
-    """Every column of the profile whose id matches id_text; at most one row."""
+    """Every column of the profile whose id matches id_text.
+
+    Stored ids are lower case, so the comparison reaches the table scan.
+    """
     if id_text is None:
         return profiles.limit(0)
     key = id_text.strip(" \t\n\r\f\v").lower()
     if not key:
         return profiles.limit(0)
-    return profiles.where(F.lower(F.col("id")) == F.lit(key))
+    return profiles.where(F.col("id") == F.lit(key))
 
 
 def resolve_requests(requests: DataFrame, profiles: DataFrame) -> DataFrame:
     """One row per request with the matched profile and its account."""
     keyed = requests.withColumn("key", lookup_key("id_user"))
-    joined = keyed.join(profile_keys(profiles), "key", "left")
+    joined = keyed.join(stored(profile_keys(profiles), "profile_keys"), "key", "left")
     return joined.select("request_id", "requested_at", "id_user", "profile_id", "account_id",
                          F.col("profile_id").isNotNull().alias("matched"))
 

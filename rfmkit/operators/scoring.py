@@ -135,7 +135,7 @@ class RfmModel:
         if self.model_id is None:
             self.model_id = int(_dt.datetime.now(_dt.timezone.utc).timestamp() * 1000)
         if self.fitted_at is None:
-            self.fitted_at = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+            self.fitted_at = _dt.datetime.now(_dt.timezone.utc)
         self.cut_points_frame(spark).coalesce(1).write.mode("errorifexists").parquet(path)
         return path
 

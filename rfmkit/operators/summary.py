@@ -71,7 +71,7 @@ def merge_summaries(base: DataFrame, delta: DataFrame) -> DataFrame:
 def as_account_totals(summary: DataFrame) -> DataFrame:
     """A summary in the account_totals layout, scores NULL (never scored)."""
     return summary.select(
-        "account_id", "last_date", "num_tickets", F.col("amount").cast("decimal(18,2)")
+        "account_id", "last_date", "num_tickets", F.col("amount").cast("decimal(28,2)")
         .alias("amount"), *[F.lit(None).cast("int").alias(c)
                             for c in ("r_score", "f_score", "m_score")])
 

@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rfmkit.session import new_work_path
+
 SCORES = ("r_score", "f_score", "m_score")
 
 
@@ -52,3 +54,13 @@ def write_snapshot(df: DataFrame, path: str) -> str:
     """Write ``df`` as a new Parquet snapshot; fails if the path exists."""
     df.write.mode("errorifexists").parquet(path)
     return path
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once to the shared work folder and read back.
+
+    Adaptive execution can split a busy key of a join only if neither side ends in an
+    aggregate, so aggregated sides are stored first.
+    """
+    return df.sparkSession.read.schema(df.schema).parquet(
+        write_snapshot(df, new_work_path(df.sparkSession, name)))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rfmkit.functions.dates import yyyymmdd
 from rfmkit.operators.lookup import invalid_requests, lookup_profile, resolve_requests
 from rfmkit.operators.scoring import RfmModel
-from rfmkit.operators.writeback import best_scores_per_key, write_snapshot
+from rfmkit.operators.writeback import best_scores_per_key, stored, write_snapshot
 from rfmkit.plans.account_jobs import SCORED, score_totals
 from rfmkit.session import new_work_path, table_path
 from rfmkit.sources.tables import (read_account_totals, read_cut_points, read_lookup_requests,
@@ -18,22 +18,22 @@ SCORES = ["r_score", "f_score", "m_score"]
 
 
 def first_requested_id(spark: SparkSession, base_dir: str) -> str | None:
-    """The id typed in the earliest request, used when no id is given."""
+    """The id typed in the earliest request."""
     row = (read_lookup_requests(spark, base_dir).orderBy("request_id")
            .select("id_user").first())
     return None if row is None else row["id_user"]
 
 
-def account_lookup(spark: SparkSession, base_dir: str, id_text: str | None = None) -> DataFrame:
-    """The profile whose id equals id_text (trimmed, case ignored).
-
-    Without id_text, the id of the earliest lookup request is used.
-    """
-    if id_text is None:
-        id_text = first_requested_id(spark, base_dir)
+def account_lookup(spark: SparkSession, base_dir: str, id_text: str | None) -> DataFrame:
+    """The profile whose id equals id_text (trimmed, case ignored); none for a null or unknown id."""
     return lookup_profile(read_profiles(spark, base_dir), id_text)
 
 
+def first_request_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The profile that the earliest lookup request asks for."""
+    return account_lookup(spark, base_dir, first_requested_id(spark, base_dir))
+
+
 ACCOUNT_LOOKUP_SQL = r"""
 WITH q AS (SELECT lower(regexp_replace(id_user, '^[ \t\n\r\f\x0B]+|[ \t\n\r\f\x0B]+$', '', 'g')) AS k
            FROM lookup_requests ORDER BY request_id LIMIT 1)
@@ -84,7 +84,7 @@ SELECT request_id, id_user, reason FROM c WHERE reason IS NOT NULL
 
 def _best_fitted_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     scored, _ = score_totals(spark, base_dir)
-    return best_scores_per_key(scored.select("account_id", *SCORES)).drop("_scored")
+    return stored(best_scores_per_key(scored.select("account_id", *SCORES)).drop("_scored"), "best_scores")
 
 
 def predict_rfm(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -183,7 +183,7 @@ def best_saved_scores(spark: SparkSession, base_dir: str,
                       model_id: int | None = None) -> DataFrame:
     """Per account, the highest saved-model score per dimension (top clamped)."""
     scored = score_with_saved_model(spark, base_dir, model_id)
-    return best_scores_per_key(scored.select("account_id", *SCORES)).drop("_scored")
+    return stored(best_scores_per_key(scored.select("account_id", *SCORES)).drop("_scored"), "best_scores")
 
 
 # Most saved models compared side by side in one job.

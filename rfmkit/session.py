@@ -52,7 +52,6 @@ def checkpoint_root(spark: SparkSession) -> str:
             "executor can reach before running jobs that write tables")
     root = tempfile.mkdtemp(prefix="rfmkit-")
     spark.sparkContext.setCheckpointDir(root)
-    spark.conf.set(CHECKPOINT_KEY, root)
     return root.rstrip("/")
 
 

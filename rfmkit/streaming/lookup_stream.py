@@ -1,7 +1,7 @@
 """Streaming lookups: answer requests as they arrive from a saved model.
 
 Requests are a file stream joined to two static tables: the profile keys and
-the per-account best scores of the saved model (computed once per start).
+the per-account best scores of the saved model (both written once per start).
 Stream-static joins keep no state, and there is no watermark, so requests
 stamped earlier than ones already seen are still answered. The Parquet
 sink's commit log plus the checkpoint make each request answered exactly
@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from rfmkit.functions.ids import lookup_key
 from rfmkit.operators.lookup import profile_keys
+from rfmkit.operators.writeback import stored
 from rfmkit.plans.lookup_jobs import _KEYED_REQUESTS, best_saved_scores
 from rfmkit.session import new_work_path, table_path
 from rfmkit.sources.tables import REQUEST_ROLES, read_profiles
@@ -25,20 +26,24 @@ ANSWER_COLUMNS = ["request_id", "requested_at", "profile_id", "account_id",
                   "r_score", "f_score", "m_score"]
 
 
-def answer_stream(requests: DataFrame, profiles: DataFrame, scores: DataFrame) -> DataFrame:
+def answer_stream(requests: DataFrame, keys: DataFrame, scores: DataFrame) -> DataFrame:
     """Streaming answers: request -> profile -> account scores (all left joins)."""
     keyed = requests.withColumn("key", lookup_key("id_user"))
-    return (keyed.join(profile_keys(profiles), "key", "left")
+    return (keyed.join(keys, "key", "left")
             .join(scores, "account_id", "left")
             .select(*ANSWER_COLUMNS))
 
 
-def streaming_lookup_scores(spark: SparkSession, base_dir: str) -> DataFrame:
-    """All requests answered by the stream, read back from its sink."""
-    root = new_work_path(spark, "lookup_stream")
+def streaming_lookup_scores(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """All requests answered by the stream, read back from its sink.
+
+    With the ``root`` of an earlier run the stream goes on where that run stopped.
+    """
+    root = root or new_work_path(spark, "lookup_stream")
     requests = file_stream(spark, table_path(base_dir, "lookup_requests"), REQUEST_SCHEMA)
+    keys = stored(profile_keys(read_profiles(spark, base_dir)), "profile_keys")
     scores = best_saved_scores(spark, base_dir)
-    query = (answer_stream(requests, read_profiles(spark, base_dir), scores)
+    query = (answer_stream(requests, keys, scores)
              .writeStream.format("parquet").outputMode("append")
              .option("path", f"{root}/answers")
              .option("checkpointLocation", f"{root}/checkpoint")

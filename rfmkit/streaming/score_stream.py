@@ -14,19 +14,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rfmkit.functions.dates import yyyymmdd
-from rfmkit.operators.scoring import fit_rfm
+from rfmkit.operators.scoring import SCORE_OF, fit_rfm
 from rfmkit.session import new_work_path, table_path
 from rfmkit.streaming.summary_stream import current_summary, run_summary_stream
 
+METRIC_OF = {"recency": "last_date", "frequency": "num_tickets", "monetary": "amount"}
 SCORED_COLUMNS = ["account_id", "last_date", "date_key", "num_tickets", "amount",
                   "r_score", "f_score", "m_score"]
 
 
 def rescore(spark: SparkSession, updates_root: str, scores_root: str, batch_id: int) -> None:
-    """Refit on the summary as of batch_id and write that batch's scores."""
+    """Refit on the summary as of batch_id and write that batch's scores.
+
+    A metric that no account has yet is scored NULL.
+    """
     summary = current_summary(spark, updates_root, up_to_batch=batch_id)
-    model = fit_rfm(summary)
-    scored = model.transform(summary.withColumn("date_key", yyyymmdd("last_date")))
+    seen = summary.agg(*(F.count(metric).alias(dim) for dim, metric in METRIC_OF.items())).first()
+    model = fit_rfm(summary, dimensions=[dim for dim in METRIC_OF if seen[dim]])
+    unscored = {SCORE_OF[dim]: F.lit(None).cast("int") for dim in METRIC_OF if not seen[dim]}
+    scored = model.transform(summary.withColumn("date_key", yyyymmdd("last_date"))).withColumns(unscored)
     scored.select(*SCORED_COLUMNS).write.mode("overwrite").parquet(
         f"{scores_root}/batch={batch_id}")
 
@@ -38,9 +44,12 @@ def latest_scores(spark: SparkSession, scores_root: str) -> DataFrame:
     return rows.where(F.col("batch") == F.lit(last)).select(*SCORED_COLUMNS)
 
 
-def streaming_rfm_scores(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Scores kept current while tickets stream in; the final batch's scores."""
-    root = new_work_path(spark, "score_stream")
+def streaming_rfm_scores(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Scores kept current while tickets stream in; the final batch's scores.
+
+    With the ``root`` of an earlier run the stream goes on where that run stopped.
+    """
+    root = root or new_work_path(spark, "score_stream")
     updates, scores = f"{root}/updates", f"{root}/scores"
 
     def _after(_batch: DataFrame, batch_id: int) -> None:

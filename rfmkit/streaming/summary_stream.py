@@ -99,9 +99,12 @@ def run_summary_stream(spark: SparkSession, source: str, updates_root: str, chec
     query.awaitTermination()
 
 
-def streaming_account_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The summary maintained by the stream after all tickets have arrived."""
-    root = new_work_path(spark, "summary_stream")
+def streaming_account_summary(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """The summary maintained by the stream after all tickets have arrived.
+
+    With the ``root`` of an earlier run the stream goes on where that run stopped.
+    """
+    root = root or new_work_path(spark, "summary_stream")
     run_summary_stream(spark, table_path(base_dir, "tickets"), f"{root}/updates",
                        f"{root}/checkpoint")
     return current_summary(spark, f"{root}/updates")

@@ -31,9 +31,7 @@ def spark():
     )
     session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext.getCheckpointDir():
-        folder = tempfile.mkdtemp(prefix="rfmkit-test-")
-        session.sparkContext.setCheckpointDir(folder)
-        session.conf.set("spark.checkpoint.dir", folder)
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="rfmkit-test-"))
     yield session
 
 

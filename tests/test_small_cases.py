@@ -147,10 +147,10 @@ def test_outlier_alone_in_band_five(spark):
 def test_injection_text_matches_nothing(spark):
     # Made-up profile ids and an injection string, for the test only.
     profiles = spark.createDataFrame(
-        [("bb53237e-f9b1-11e8-8502-00155da06f04", 1), ("x", 2)], "id string, account_id long")
+        [("0a1b2c3d-1111-4222-8333-4444555566ef", 1), ("x", 2)], "id string, account_id long")
     assert lookup_profile(profiles, "x' OR '1'='1").count() == 0
-    assert lookup_profile(profiles, "  BB53237E-F9B1-11E8-8502-00155DA06F04\n").count() == 1
-    assert lookup_profile(profiles, "bb53237ef9b111e8850200155da06f04").count() == 0
+    assert lookup_profile(profiles, "  0A1B2C3D-1111-4222-8333-4444555566EF\n").count() == 1
+    assert lookup_profile(profiles, "0a1b2c3d1111422283334444555566ef").count() == 0
     assert lookup_profile(profiles, "").count() == 0
     assert lookup_profile(profiles, None).count() == 0
 
