@@ -8,40 +8,33 @@ A band's limit is its largest value.
 How it scales: Spark first reduces the rows to (dimension, value, weight)
 with a partial aggregate, so a value held by a third of all rows costs one
 row. A metric with at most ``EXACT_VALUES`` distinct values is fetched value
-by value (a size checked beforehand) and solved exactly. Otherwise Spark
-aggregates the values into ``BINS`` equal-width bins, the driver bounds where
-each band limit can lie (see ``rfmkit.operators.dp``), and only the bins that
-may still hold a limit are re-binned in the next job, until every surviving
-range is fetched value by value. Each job returns a bounded number of rows,
-and bins far from any limit are merged, so driver memory does not grow with
-the data. All sums that decide the result are integer sums, which makes the
-answer independent of partitioning.
+by value. Otherwise Spark sums the values of about ``2 * BINS`` bins, the driver
+rules out the bins that cannot hold a band limit (see
+``rfmkit.operators.band_search``), and the next job looks into the others with
+finer bins, until no bin is left that could. Each job returns a few thousand rows
+at most, whatever the data, and settled bins are joined. All sums are exact
+integers, so the answer does not depend on partitioning or on the range of values.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from decimal import Decimal
 
-import numpy as np
 from pyspark import StorageLevel
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rfmkit.operators.dp import Bins, merge_stats, prune
+from rfmkit.operators.band_search import Bin, search
 
+# Most distinct values fetched one by one in one job of a metric.
 EXACT_VALUES = 2048
-# Most values fetched one by one in one refinement step of a metric, over all
-# its ranges; with BINS this bounds the driver's search to a few thousand
-# positions per band limit (matrices of a few tens of MB).
-EXACT_BUDGET = EXACT_VALUES
+# Bins that one job cuts the unsettled ranges of a metric into.
 BINS = 1024
-MAX_LEVELS = 64
+# A bin this many times less promising than the best one is left for a later job.
+FAR_BEHIND = 32
 # Rank accuracy of the first level's quantile edges (1 / accuracy of the values).
 QUANTILE_ACCURACY = 10000
-# Bins use exact integer moments while range^2 * rows stays below this bound.
-EXACT_MOMENTS_LIMIT = 10 ** 37
 
 
 @dataclass
@@ -54,10 +47,15 @@ class BandFit:
     cost: float
     lower_bound: float
     exact: bool
-    levels: int = 0
-    value_min: int = 0
-    value_max: int = 0
-    history: list[tuple[float, float]] = field(default_factory=list)
+    levels: int
+
+
+@dataclass(frozen=True)
+class Segment:
+    """Values from ``start`` up to the next segment, in bins of ``width``; 0: not asked for."""
+
+    start: int
+    width: int
 
 
 def distinct_weights(points: DataFrame) -> DataFrame:
@@ -65,250 +63,78 @@ def distinct_weights(points: DataFrame) -> DataFrame:
     return points.groupBy("dimension", "value").agg(F.count(F.lit(1)).alias("weight"))
 
 
-def _increasing(splits: list[float]) -> list[float]:
-    """Bucketizer needs strictly increasing splits; values beyond 2^53 may tie as
-    doubles, and such ties are nudged apart by one unit in the last place."""
-    out = [splits[0]]
-    for x in splits[1:]:
-        out.append(x if x > out[-1] else float(np.nextafter(out[-1], np.inf)))
-    return out
-
-
-def _array_sql(values) -> str:
-    return "array(" + ", ".join(repr(v) for v in values) + ")"
+def _array(numbers: list[int]):
+    return F.split(F.lit(",".join(map(str, numbers))), ",").cast("array<bigint>")
 
 
-def _assign_runs(distinct: DataFrame, runs, origins: dict[str, int]) -> DataFrame:
-    """The rows of ``distinct`` inside a run, with the run number as ``run``.
+def _sums(widest: int, rows: int) -> tuple[str, dict[int, str]]:
+    """SQL of a bin's sum of offsets, and parts of its sum of squares by factor.
 
-    Runs of one dimension are disjoint value ranges; a row finds its run with
-    a binary search over the range bounds (MLlib ``Bucketizer``) and array
-    lookups, so the cost per row grows with log(runs), not with runs. The
-    search runs on offsets from the metric's smallest value, which doubles
-    hold exactly.
+    Plain integers where they cannot overflow, else decimals over 31-bit halves.
     """
-    parts = []
-    for dim in sorted({r["dim"] for r in runs}):
-        origin = origins[dim]
-        mine = sorted((r["lo"], r["hi"], i) for i, r in enumerate(runs) if r["dim"] == dim)
-        splits = [-float("inf")]
-        owner = []
-        for lo, hi, i in mine:
-            if float(lo - origin) > splits[-1]:
-                splits.append(float(lo - origin))
-                owner.append(-1)
-            splits.append(float(hi - origin + 1))
-            owner.append(i)
-        splits.append(float("inf"))
-        owner.append(-1)
-        splits = _increasing(splits)
-        # A plain range predicate first: batches of the cached table that hold
-        # another metric or lie outside every run are skipped by their statistics.
-        rows = distinct.where((F.col("dimension") == F.lit(dim))
-                              & F.col("value").between(F.lit(mine[0][0]),
-                                                       F.lit(max(r[1] for r in mine))))
-        bucketed = Bucketizer(splits=splits, inputCol="_x", outputCol="_bucket").transform(
-            rows.withColumn("_x", (F.col("value") - F.lit(origin)).cast("double")))
-        run = F.expr(f"element_at({_array_sql(owner)}, CAST(_bucket AS INT) + 1)")
-        parts.append(bucketed.select(run.alias("run"), "value", "weight")
-                     .where(F.col("run") >= 0))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    if widest * widest * rows < 2 ** 63:
+        return "weight * offset", {1: "weight * offset * offset"}
+    high, low = "(offset div 2147483648)", "(offset % 2147483648)"
 
+    def weighted(number: str) -> str:
+        return f"CAST({number} AS DECIMAL(19,0)) * CAST(weight AS DECIMAL(18,0))"
 
-def _exact_moments(run: dict, rows_of: dict[str, int]) -> bool:
-    """Whether sums of squared offsets from the run's lower bound fit decimal(38,0)."""
-    span = run["hi"] - run["lo"]
-    return span * span * max(rows_of.get(run["dim"], 1), 1) < EXACT_MOMENTS_LIMIT
-
-
-def _bin_runs(distinct: DataFrame, runs, origins: dict[str, int],
-              rows_of: dict[str, int] | None = None) -> dict[int, list[tuple]]:
-    """Equal-width bins of the given runs, keyed by run number; one Spark job.
-
-    A run of width 1 yields one bin per distinct value (its size was checked
-    before). Each bin row is (w, mean, m2, vmin, vmax, d). Offsets within a bin are
-    summed exactly as decimals; squared offsets in doubles, with a second
-    pass around the bin mean where the first would lose precision.
-    """
-    if not runs:
-        return {}
-    rows_of = rows_of or {}
-    if all(_exact_moments(run, rows_of) for run in runs):
-        return _bin_runs_exact(distinct, runs, origins)
-    frames = []
-    by_width = [i for i, r in enumerate(runs) if r["mode"] != "edges"]
-    if by_width:
-        sub_runs = [runs[i] for i in by_width]
-        numbers = _array_sql(by_width)
-        los = _array_sql([r["lo"] for r in sub_runs])
-        widths = _array_sql([r["width"] for r in sub_runs])
-        frames.append(
-            _assign_runs(distinct, sub_runs, origins)
-            .withColumn("_lo", F.expr(f"element_at({los}, run + 1)"))
-            .withColumn("_width", F.expr(f"element_at({widths}, run + 1)"))
-            .select(F.expr(f"element_at({numbers}, run + 1)").alias("run"),
-                    F.expr("(value - _lo) div _width").alias("sub"),
-                    F.expr("(value - _lo) % _width").alias("offset"), "value", "weight"))
-    for i, run in enumerate(runs):
-        if run["mode"] != "edges":
-            continue
-        # bins between given cut values (approximate quantiles of the values)
-        origin = origins[run["dim"]]
-        splits = _increasing([-float("inf")] + [float(e - origin) for e in run["edges"]]
-                             + [float("inf")])
-        bases = _array_sql([run["lo"]] + list(run["edges"]))
-        rows = distinct.where((F.col("dimension") == F.lit(run["dim"]))
-                              & F.col("value").between(F.lit(run["lo"]), F.lit(run["hi"])))
-        bucketed = Bucketizer(splits=splits, inputCol="_x", outputCol="_bucket").transform(
-            rows.withColumn("_x", (F.col("value") - F.lit(origin)).cast("double")))
-        frames.append(bucketed.select(
-            F.lit(i).alias("run"), F.col("_bucket").cast("long").alias("sub"),
-            F.expr(f"value - element_at({bases}, CAST(_bucket AS INT) + 1)").alias("offset"),
-            "value", "weight"))
-    keyed = frames[0]
-    for f in frames[1:]:
-        keyed = keyed.unionByName(f)
-    rows = (keyed.groupBy("run", "sub").agg(
-        F.expr("sum(weight)").alias("w"),
-        F.expr("sum(cast(offset AS decimal(20,0)) * cast(weight AS decimal(20,0)))").alias("s"),
-        F.expr("sum(cast(weight AS double) * pow(cast(offset AS double), 2))").alias("ss"),
-        F.expr("min(value)").alias("vmin"), F.expr("max(value)").alias("vmax"),
-        F.expr("count(1)").alias("d")).collect())
-    stats = {}
-    redo = []
-    for r in rows:
-        run = runs[r["run"]]
-        origin = origins[run["dim"]]
-        base = _bin_base(run, int(r["sub"])) - origin
-        w = int(r["w"])
-        s = int(r["s"])
-        q, rem = divmod(s, w)
-        mean = float(base + q) + rem / w
-        d = int(r["d"])
-        if d == 1:
-            m2 = 0.0
-        else:
-            ss = float(r["ss"])
-            m2 = max(ss - (s / w) * s, 0.0)
-            if ss > 1e4 * m2:
-                redo.append((r["run"], int(r["sub"])))
-        # values on the driver are offsets from the metric's smallest value
-        stats[(r["run"], int(r["sub"]))] = [w, mean, m2, int(r["vmin"]) - origin,
-                                            int(r["vmax"]) - origin, d]
-    if redo:
-        arms = " ".join(f"WHEN run = {a} AND sub = {b} THEN {stats[(a, b)][1]!r}"
-                        for a, b in redo)
-        offsets = _array_sql([origins[run["dim"]] for run in runs])
-        fixed = (keyed.select("run", "sub", "value", "weight", F.expr(f"CASE {arms} END")
-                              .alias("centre"))
-                 .where(F.col("centre").isNotNull())
-                 .groupBy("run", "sub").agg(F.expr(
-                     f"sum(cast(weight AS double) * pow(cast(value - element_at({offsets}, run + 1)"
-                     " AS double) - centre, 2))")
-                     .alias("m2")).collect())
-        for r in fixed:
-            stats[(r["run"], int(r["sub"]))][2] = max(float(r["m2"]), 0.0)
-    out: dict[int, list[tuple]] = {i: [] for i in range(len(runs))}
-    for (run_no, _sub), st in sorted(stats.items()):
-        out[run_no].append(tuple(st))
-    return out
+    return weighted("offset"), {1 << 62: weighted(f"{high} * {high}"),
+                                1 << 32: weighted(f"{high} * {low}"),
+                                1: weighted(f"{low} * {low}")}
 
 
-def _bin_runs_exact(distinct: DataFrame, runs, origins: dict[str, int]) -> dict[int, list[tuple]]:
-    """Bins of the given runs with exact integer moments; one Spark job.
+def _bin_values(distinct: DataFrame, asked: dict[str, list[Segment]], tops: dict[str, int],
+                origins: dict[str, int], rows: int, widest: int) -> dict[str, list[Bin]]:
+    """Bins of the asked segments of every metric; one Spark job.
 
-    Offsets are taken from each run's lower bound, and the sums of offsets and
-    of squared offsets are exact decimal(38,0) sums, so each bin's squared
-    error is computed exactly on the driver.
+    Each row finds its segment by a binary search, written as one column per halving,
+    over the segment starts of all metrics laid end to end.
     """
-    frames = []
-    by_width = [i for i, r in enumerate(runs) if r["mode"] != "edges"]
-    if by_width:
-        sub_runs = [runs[i] for i in by_width]
-        numbers = _array_sql(by_width)
-        los = _array_sql([r["lo"] for r in sub_runs])
-        widths = _array_sql([r["width"] for r in sub_runs])
-        frames.append(
-            _assign_runs(distinct, sub_runs, origins)
-            .withColumn("_lo", F.expr(f"element_at({los}, run + 1)"))
-            .select(F.expr(f"element_at({numbers}, run + 1)").alias("run"),
-                    F.expr(f"(value - _lo) div element_at({widths}, run + 1)").alias("sub"),
-                    (F.col("value") - F.col("_lo")).alias("offset"), "value", "weight"))
-    for i, run in enumerate(runs):
-        if run["mode"] != "edges":
+    dims = sorted(asked)
+    halvings = max(len(s) - 1 for s in asked.values()).bit_length()
+    size = 1 << halvings
+    # the last segment fills up its metric's share
+    table = [s for d in dims for s in asked[d] + asked[d][-1:] * (size - len(asked[d]))]
+    in_range = F.lit(False)
+    place = F.lit(None).cast("int")
+    for i, d in enumerate(dims):
+        mine = F.col("dimension") == d
+        # lets Spark skip cached batches that lie outside
+        in_range |= mine & F.col("value").between(asked[d][0].start, tops[d])
+        place = F.when(mine, i * size).otherwise(place)
+    found = distinct.where(in_range).select(
+        "value", "weight", place.alias("place"),
+        _array([s.start for s in table]).alias("starts"),
+        _array([s.width for s in table]).alias("widths"))
+    for i in reversed(range(halvings)):
+        found = found.withColumn("place", F.expr(
+            f"place + IF(value >= starts[place + {1 << i}], {1 << i}, 0)"))
+    found = found.selectExpr("value", "weight", "place", "value - starts[place] AS past",
+                             "widths[place] AS width")
+    found = found.selectExpr(
+        "value", "weight", "place", "IF(width = 0, 0, past div greatest(width, 1)) AS part",
+        "IF(width = 0, 0, past % greatest(width, 1)) AS offset")
+    total, squares = _sums(widest, rows)
+    binned = found.groupBy("place", "part").agg(
+        F.sum("weight").alias("rows"), F.expr(f"sum({total})").alias("total"),
+        F.array(*[F.expr(f"sum({sql})") for sql in squares.values()]).alias("squares"),
+        F.min("value").alias("low"), F.max("value").alias("high"),
+        F.count(F.lit(1)).alias("distinct"))
+    out: dict[str, list[Bin]] = {d: [] for d in dims}
+    for r in binned.collect():
+        segment, dim = table[r["place"]], dims[r["place"] // size]
+        if segment.width == 0:
             continue
-        origin = origins[run["dim"]]
-        splits = _increasing([-float("inf")] + [float(e - origin) for e in run["edges"]]
-                             + [float("inf")])
-        rows = distinct.where((F.col("dimension") == F.lit(run["dim"]))
-                              & F.col("value").between(F.lit(run["lo"]), F.lit(run["hi"])))
-        bucketed = Bucketizer(splits=splits, inputCol="_x", outputCol="_bucket").transform(
-            rows.withColumn("_x", (F.col("value") - F.lit(origin)).cast("double")))
-        frames.append(bucketed.select(
-            F.lit(i).alias("run"), F.col("_bucket").cast("long").alias("sub"),
-            (F.col("value") - F.lit(run["lo"])).alias("offset"), "value", "weight"))
-    keyed = frames[0]
-    for f in frames[1:]:
-        keyed = keyed.unionByName(f)
-    rows = (keyed.groupBy("run", "sub").agg(
-        F.expr("sum(weight)").alias("w"),
-        F.expr("sum(cast(offset AS decimal(38,0)) * cast(weight AS decimal(38,0)))").alias("s"),
-        F.expr("sum(cast(offset AS decimal(38,0)) * cast(offset AS decimal(38,0))"
-               " * cast(weight AS decimal(38,0)))").alias("ss"),
-        F.expr("min(value)").alias("vmin"), F.expr("max(value)").alias("vmax"),
-        F.expr("count(1)").alias("d")).collect())
-    stats = {}
-    for r in rows:
-        run = runs[r["run"]]
-        base = run["lo"] - origins[run["dim"]]
-        w, s, ss = int(r["w"]), int(r["s"]), int(r["ss"])
-        q, rem = divmod(s, w)
-        mean = float(base + q) + rem / w
-        m2 = (w * ss - s * s) / w  # exact integers; one rounding at the end
-        stats[(r["run"], int(r["sub"]))] = (w, mean, max(float(m2), 0.0),
-                                            int(r["vmin"]) - origins[run["dim"]],
-                                            int(r["vmax"]) - origins[run["dim"]], int(r["d"]))
-    out: dict[int, list[tuple]] = {i: [] for i in range(len(runs))}
-    for (run_no, _sub), st in sorted(stats.items()):
-        out[run_no].append(st)
-    return out
-
-
-def _bin_base(run: dict, sub: int) -> int:
-    """Lower bound of sub-bin ``sub`` of a run: offsets are taken from it."""
-    if run["mode"] == "edges":
-        return ([run["lo"]] + list(run["edges"]))[sub]
-    return run["lo"] + sub * run["width"]
-
-
-def _merge_free(rows: list[tuple], hulls: list[tuple[int, int]]) -> list[tuple]:
-    """Merge neighbouring bins that lie wholly outside every limit range."""
-    def free(row):
-        return all(row[4] < lo or row[3] > hi for lo, hi in hulls)
-
-    out: list[tuple] = []
-    for row in rows:
-        if out and free(row) and free(out[-1]):
-            a = out[-1]
-            n, mean, m2 = merge_stats(np.float64(a[0]), np.float64(a[1]), np.float64(a[2]),
-                                      np.float64(row[0]), np.float64(row[1]), np.float64(row[2]))
-            out[-1] = (a[0] + row[0], float(mean), float(m2), a[3], row[4], a[5] + row[5])
-        else:
-            out.append(row)
+        origin = origins[dim]
+        base = segment.start + r["part"] * segment.width - origin
+        n, s = r["rows"], int(r["total"])
+        ss = sum(factor * int(v) for factor, v in zip(squares, r["squares"]))
+        out[dim].append(Bin(n, s + n * base, ss + 2 * base * s + n * base * base,
+                            r["low"] - origin, r["high"] - origin, r["distinct"]))
     return out
 
 
-def _run_request(dim: str, lo: int, hi: int, d: int, n_sub: int) -> dict:
-    """A range to bin; "exact" ranges use width 1, one bin per distinct value."""
-    if d <= EXACT_VALUES or hi - lo + 1 <= n_sub:
-        return {"dim": dim, "lo": lo, "hi": hi, "mode": "exact", "width": 1}
-    width = -(-(hi - lo + 1) // n_sub)
-    return {"dim": dim, "lo": lo, "hi": hi, "mode": "bins", "width": width}
-
-
 def fit_bands(points: DataFrame, k: int = 5, tolerance: float | None = None,
               dimensions: list[str] | None = None) -> dict[str, BandFit]:
     """Fit k least-squares bands per dimension of (dimension, value) rows.
@@ -329,124 +155,100 @@ def fit_bands(points: DataFrame, k: int = 5, tolerance: float | None = None,
         distinct.unpersist()
 
 
+class _Metric:
+    """Progress of one metric's fit: its bins so far and where limits may lie."""
+
+    def __init__(self, dim: str, summary, k: int):
+        self.dim, self.origin = dim, summary["low"]
+        self.span = summary["high"] - summary["low"]
+        self.bands = min(k, summary["distinct"])
+        self.ranges = [(-1, self.span)] * (self.bands - 1)
+        self.bins: list[Bin] = []
+        self.asked: list[Bin] = []
+        self.levels = 0
+        width = self.span // BINS + 1
+        if summary["distinct"] <= EXACT_VALUES:
+            self.segments, self.widest = [Segment(self.origin, 1)], 1
+        else:
+            # Quantile edges resolve the bulk of the values, even ones keep outliers apart.
+            starts = {self.origin + i * width for i in range(BINS)} | set(summary["cuts"])
+            self.segments = [Segment(s, width) for s in sorted(starts)]
+            self.widest = width
+        self.top = summary["high"]
+
+    def look_into(self) -> None:
+        """Ask for finer bins where a limit may lie.
+
+        A limit inside a bin can gain the more, the more rows and width the bin has.
+        Bins far behind the first in that wait: finer cuts of the first settle many of them.
+        """
+        unsettled = sorted((b for b in self.bins if b.open),
+                           key=lambda b: (-b.rows * (b.high - b.low), b.low))
+        first = unsettled[0].rows * (unsettled[0].high - unsettled[0].low)
+        self.asked = sorted((b for b in unsettled[:max(BINS // 2, 1)]
+                             if b.rows * (b.high - b.low) * FAR_BEHIND >= first),
+                            key=lambda b: b.low)
+        parts = max(BINS // len(self.asked), 2)
+        each_value = sum(b.distinct for b in self.asked) <= EXACT_VALUES
+        self.segments, self.widest = [], 1
+        for b in self.asked:
+            width = 1 if each_value or b.distinct <= parts else (b.high - b.low) // parts + 1
+            self.widest = max(self.widest, width)
+            self.segments += [Segment(self.origin + b.low, width),
+                              Segment(self.origin + b.high + 1, 0)]
+        # a segment that starts where the one before it ends takes its place
+        self.segments = [s for s, after in zip(self.segments, self.segments[1:] + [None])
+                         if after is None or after.start > s.start]
+        self.top = self.origin + self.asked[-1].high
+
+    def take(self, finer: list[Bin], tolerance: float | None) -> BandFit | None:
+        """Search again with the finer bins; the fit once it is settled."""
+        self.levels += 1
+        replaced = {b.low for b in self.asked}
+        bins = sorted([b for b in self.bins if b.low not in replaced] + finer,
+                      key=lambda b: b.low)
+        found = search(bins, self.bands, self.ranges)
+        exact = not found.unsettled
+        near = (tolerance is not None and len(bins) >= self.bands
+                and found.cost <= (1 + tolerance) * found.lower_bound)
+        if not exact and not near:
+            self.bins, self.ranges = found.bins, found.ranges
+            self.look_into()
+            return None
+        starts = [0] + found.ends[:-1]
+        return BandFit(self.dim, [bins[e - 1].high + self.origin for e in found.ends],
+                       [sum(b.rows for b in bins[s:e]) for s, e in zip(starts, found.ends)],
+                       found.cost, found.lower_bound, exact, self.levels)
+
+
 def _fit(distinct: DataFrame, k: int, tolerance: float | None,
          dimensions: list[str] | None) -> dict[str, BandFit]:
     # One job: size and range of each metric, and approximate quantiles of its
     # distinct values, which become the first level's bin edges.
     fractions = ", ".join(repr(i / BINS) for i in range(1, BINS))
     summary = {r["dimension"]: r for r in distinct.groupBy("dimension").agg(
-        F.expr("count(1)").alias("d"), F.expr("min(value)").alias("vmin"),
-        F.expr("max(value)").alias("vmax"), F.expr("sum(weight)").alias("rows"),
+        F.count(F.lit(1)).alias("distinct"), F.min("value").alias("low"),
+        F.max("value").alias("high"), F.sum("weight").alias("rows"),
         F.expr(f"percentile_approx(value, array({fractions}), {QUANTILE_ACCURACY})")
         .alias("cuts")).collect()}
     dims = dimensions if dimensions is not None else sorted(summary)
     for dim in dims:
         if dim not in summary:
             raise ValueError(f"cannot fit bands for '{dim}': the metric has no value")
-    state = {}
-    origins: dict[str, int] = {}
-    rows_of: dict[str, int] = {}
-    for dim in dims:
-        s = summary[dim]
-        lo, hi, d = int(s["vmin"]), int(s["vmax"]), int(s["d"])
-        if hi - lo >= 2 ** 53:
-            raise ValueError(f"'{dim}' spans {hi - lo} units, more than a double holds exactly; "
-                             "rescale the metric before fitting")
-        origins[dim] = lo
-        rows_of[dim] = int(s["rows"])
-        n_bands = min(k, d)
-        first = _run_request(dim, lo, hi, d, BINS)
-        if first["mode"] == "bins":
-            # Quantile edges resolve the bulk of the values; equal-width edges
-            # keep far outliers apart from it. The first level uses both.
-            even = {lo + i * first["width"] for i in range(1, BINS)}
-            cuts = {int(c) for c in s["cuts"]}
-            edges = sorted(e for e in cuts | even if lo < e <= hi)
-            first = {"dim": dim, "lo": lo, "hi": hi, "mode": "edges", "edges": edges}
-        state[dim] = {
-            "bands": n_bands, "rows": [], "hulls": [(0, hi - lo)] * (n_bands - 1),
-            "upper": float("inf"), "runs": [first],
-            "levels": 0, "history": [], "vmin": lo, "vmax": hi,
-        }
-    results: dict[str, BandFit] = {}
-    for _level in range(MAX_LEVELS):
-        pending = [dim for dim in dims if dim not in results]
-        if not pending:
-            break
-        requests = [run for dim in pending for run in state[dim]["runs"]]
-        binned = _bin_runs(distinct, requests, origins, rows_of)
-        new_rows: dict[str, list[tuple]] = {dim: [] for dim in pending}
-        for i, run in enumerate(requests):
-            new_rows[run["dim"]].extend(binned[i])
-        for dim in pending:
-            st = state[dim]
-            st["levels"] += 1
-            refined = st["runs"]
-            origin = origins[dim]
-            kept = [row for row in st["rows"]
-                    if not any(run["lo"] <= row[3] + origin and row[4] + origin <= run["hi"]
-                               for run in refined)]
-            rows = sorted(kept + new_rows[dim], key=lambda r: r[3])
-            rows = _merge_free(rows, st["hulls"]) if st["hulls"] else rows
-            st["rows"] = rows
-            bins = Bins.from_rows(rows)
-            if st["bands"] <= 1:
-                results[dim] = _finish(dim, bins, [], float(np.sum(bins.m2)), 0.0, True, st)
-                continue
-            res = prune(bins, st["hulls"], st["upper"])
-            st["upper"] = min(st["upper"], res.upper)
-            st["history"].append((res.lower, res.upper))
-            st["hulls"] = res.hulls
-            if res.split_bins.size == 0:
-                results[dim] = _finish(dim, bins, res.edge_choice, res.upper, res.lower, True, st)
-                continue
-            if (tolerance is not None and res.edge_choice is not None
-                    and res.upper <= (1.0 + tolerance) * res.lower):
-                results[dim] = _finish(dim, bins, res.edge_choice, res.upper, res.lower,
-                                       False, st)
-                continue
-            st["runs"] = _next_runs(dim, bins, res.split_bins, origin)
-    else:
-        raise RuntimeError("band refinement did not converge")
-    return results
-
-
-def _next_runs(dim: str, bins: Bins, split_bins: np.ndarray, origin: int) -> list[dict]:
-    """One range per bin that may still hold a limit, to refine next.
-
-    Each bin is re-binned over its own value range into at least two parts,
-    so every refined range at least halves per level. Ranges are fetched
-    value by value while the fetched total stays within ``EXACT_BUDGET``.
-    """
-    cand = split_bins.tolist()
-    n_sub = max(2, BINS // max(1, len(cand)))
-    budget = EXACT_BUDGET
-    runs = []
-    for b in sorted(cand, key=lambda i: (int(bins.d[i]), i)):
-        lo, hi, d = int(bins.vmin[b]) + origin, int(bins.vmax[b]) + origin, int(bins.d[b])
-        run = _run_request(dim, lo, hi, d, n_sub)
-        if run["mode"] == "exact":
-            if d <= budget:
-                budget -= d
-            else:
-                run = {"dim": dim, "lo": lo, "hi": hi, "mode": "bins",
-                       "width": max(1, -(-(hi - lo + 1) // n_sub))}
-        runs.append(run)
-    return sorted(runs, key=lambda r: r["lo"])
-
-
-def _finish(dim: str, bins: Bins, choice, cost: float, lower: float, exact: bool,
-            st: dict) -> BandFit:
-    ends = list(choice or []) + [bins.size - 1]
-    limits = [int(bins.vmax[e]) + st["vmin"] for e in ends]
-    weights = []
-    start = 0
-    for e in ends:
-        weights.append(int(round(float(np.sum(bins.w[start:e + 1])))))
-        start = e + 1
-    return BandFit(dimension=dim, limits=limits, weights=weights, cost=cost,
-                   lower_bound=lower, exact=exact, levels=st["levels"],
-                   value_min=st["vmin"], value_max=st["vmax"], history=st["history"])
+    origins = {d: summary[d]["low"] for d in dims}
+    rows = max((summary[d]["rows"] for d in dims), default=0)
+    pending = {d: _Metric(d, summary[d], k) for d in dims}
+    fits: dict[str, BandFit] = {}
+    while pending:
+        binned = _bin_values(distinct, {d: m.segments for d, m in pending.items()},
+                             {d: m.top for d, m in pending.items()}, origins, rows,
+                             max(m.widest for m in pending.values()))
+        for d, metric in list(pending.items()):
+            fit = metric.take(binned[d], tolerance)
+            if fit is not None:
+                fits[d] = fit
+                del pending[d]
+    return fits
 
 
 def to_decimal(value: int, scale: int) -> Decimal:

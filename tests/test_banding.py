@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import types as T
 
 from rfmkit.operators import banding
+from rfmkit.operators.band_search import Bin, search
 from rfmkit.operators.banding import fit_bands
 from tests.helpers import brute_bands
 
@@ -64,15 +66,11 @@ def _shaped(seed):
     return [rng.randint(0, 3) * 100 + rng.randint(0, 9) for _ in range(80)] + [7] * 40
 
 
-@pytest.mark.parametrize("loose", [False, True])
 @pytest.mark.parametrize("seed", range(20))
-def test_refinement_path_is_exact(spark, monkeypatch, seed, loose):
+def test_refinement_path_is_exact(spark, monkeypatch, seed):
     """Force histogram bins and pruning on small data; answer must stay exact."""
     monkeypatch.setattr(banding, "EXACT_VALUES", 6)
     monkeypatch.setattr(banding, "BINS", 4)
-    if loose:
-        from rfmkit.operators import dp
-        monkeypatch.setattr(dp, "TIGHT_POSITIONS", 0)
     values = _shaped(seed)
     fit = _fit(spark, values)
     cost, limits = brute_bands(values, 5)
@@ -81,6 +79,35 @@ def test_refinement_path_is_exact(spark, monkeypatch, seed, loose):
     assert fit.levels >= 2 or len(set(values)) <= 6
 
 
+def _bin(points, origin):
+    return Bin(sum(n for _, n in points), sum((v - origin) * n for v, n in points),
+               sum((v - origin) ** 2 * n for v, n in points),
+               points[0][0] - origin, points[-1][0] - origin, len(points))
+
+
+@pytest.mark.parametrize("parts", [2, 3, 5])
+@pytest.mark.parametrize("seed", range(40))
+def test_search_settles_on_the_best_split(seed, parts):
+    """From one bin over all values, cutting up only the bins that the search leaves open."""
+    values = _shaped(seed)
+    points = sorted(Counter(values).items())
+    origin = points[0][0]
+    bins, ranges = [_bin(points, origin)], [(-1, points[-1][0] - origin)] * 4
+    while True:
+        found = search(bins, 5, ranges)
+        if not found.unsettled:
+            break
+        finer = []
+        for b in found.bins:
+            inside = [p for p in points if b.low <= p[0] - origin <= b.high]
+            size = -(-len(inside) // parts)
+            finer += ([_bin(inside[i:i + size], origin) for i in range(0, len(inside), size)]
+                      if b.open else [b])
+        bins, ranges = finer, found.ranges
+    _cost, limits = brute_bands(values, 5)
+    assert [bins[e - 1].high + origin for e in found.ends] == limits
+
+
 def test_tolerance_stops_early_within_bound(spark, monkeypatch):
     monkeypatch.setattr(banding, "EXACT_VALUES", 8)
     monkeypatch.setattr(banding, "BINS", 16)
@@ -131,6 +158,25 @@ def test_values_beyond_double_precision(spark, monkeypatch):
     assert sum(fit.weights) == len(values)
 
 
-def test_range_beyond_double_precision_raises(spark):
-    with pytest.raises(ValueError, match="rescale"):
-        _fit(spark, [5, 6, 2 ** 60])
+def test_range_beyond_double_precision(spark, monkeypatch):
+    values = [-10 ** 18, 5, 6, 7, 2 ** 59, 2 ** 59 + 1, 2 ** 59 + 2, 10 ** 18]
+    _cost, limits = brute_bands(values, 5)
+    assert _fit(spark, values).limits == limits
+    monkeypatch.setattr(banding, "EXACT_VALUES", 2)
+    monkeypatch.setattr(banding, "BINS", 4)
+    assert _fit(spark, values).limits == limits
+
+
+def test_only_equal_costs_are_ties(spark):
+    """Two splits whose errors differ by far less than a double can show."""
+    unit = 10 ** 13
+    values = [0, unit - 1, 2 * unit, 10 * unit, 20 * unit, 30 * unit]
+    assert _fit(spark, values).limits == [unit - 1] + values[2:]
+
+
+def test_many_distinct_values(spark):
+    """Even bands of consecutive numbers, found without fetching every value."""
+    points = spark.range(2_000_000).selectExpr("'m' AS dimension", "id AS value")
+    fit = fit_bands(points)["m"]
+    assert fit.exact
+    assert fit.limits == [399_999, 799_999, 1_199_999, 1_599_999, 1_999_999]
