@@ -21,8 +21,6 @@ from rfmkit.functions.dates import utc_date
 SUMMARY_COLUMNS = ["account_id", "last_date", "num_tickets", "amount"]
 # Largest number of extra copies of one ticket materialised in one array.
 COPY_CHUNK = 10_000
-# Most repeated ticket ids sent to every task by broadcast (8 bytes each).
-BROADCAST_IDS = 5_000_000
 
 
 def distinct_tickets(tickets: DataFrame) -> DataFrame:
@@ -76,16 +74,13 @@ def as_account_totals(summary: DataFrame) -> DataFrame:
                             for c in ("r_score", "f_score", "m_score")])
 
 
-def quarantine_tickets(tickets: DataFrame, broadcast_ids: int = BROADCAST_IDS) -> DataFrame:
+def quarantine_tickets(tickets: DataFrame) -> DataFrame:
     """Ticket rows the summary cannot use or must not count twice, with reason.
 
     'null_account' and 'null_amount' per row; 'repeated' for the c - 1 extra
-    copies of a ticket on c rows. Copies are counted on the key alone (a
-    narrow shuffle); only the repeated tickets' full rows are then taken,
-    through a broadcast semi-join when their number is proven small and a
-    shuffle join otherwise. Copies are identical, so one representative per
-    ticket_id is kept and the extras are re-created in chunks of at most
-    COPY_CHUNK rows, spread over tasks.
+    copies of a ticket on c rows. Copies are identical, so one aggregate, reduced
+    before the shuffle, counts them and keeps one row per ticket_id; the extras are
+    re-created in chunks of at most COPY_CHUNK rows, spread over tasks.
     """
     cols = tickets.columns
     reasons = F.array(
@@ -93,14 +88,9 @@ def quarantine_tickets(tickets: DataFrame, broadcast_ids: int = BROADCAST_IDS) -
         F.when(F.col("amount").isNull(), F.lit("null_amount")))
     nulls = tickets.select(*cols, F.explode(F.filter(reasons, lambda r: r.isNotNull()))
                            .alias("reason"))
-    ids = (tickets.groupBy("ticket_id").agg(F.count(F.lit(1)).alias("_copies"))
-           .where(F.col("_copies") > 1))
-    n_ids = ids.count()
-    side = F.broadcast(ids) if n_ids <= broadcast_ids else ids
-    repeated_rows = tickets.join(side, "ticket_id", "inner")
-    groups = (repeated_rows.groupBy("ticket_id")
-              .agg(F.first("_copies").alias("_copies"),
-                   F.first(F.struct(*cols)).alias("_row")))
+    groups = (tickets.where(F.col("ticket_id").isNotNull()).groupBy("ticket_id")
+              .agg(F.count(F.lit(1)).alias("_copies"), F.first(F.struct(*cols)).alias("_row"))
+              .where(F.col("_copies") > 1))
     extra = F.col("_copies") - 1
     chunks = (groups.select("_row", extra.alias("_extra"),
                             F.explode(F.sequence(F.lit(0).cast("long"),

@@ -20,16 +20,13 @@ from rfmkit.operators import reports
 from rfmkit.operators.banding import fit_bands, to_decimal
 from rfmkit.operators.random_start import fit_rfm_random_start
 from rfmkit.operators.scoring import SCALE, SCORE_OF, RfmModel, fit_rfm, metric_points
-from rfmkit.operators.writeback import apply_scores, write_snapshot
+from rfmkit.operators.writeback import apply_scores, stored, write_snapshot
 from rfmkit.plans.band_sql import (ACCOUNT_POINTS_SQL, bands_sql,
                                    scored_account_totals_sql)
 from rfmkit.session import new_work_path, table_path
 from rfmkit.sources.tables import (read_account_totals, read_account_totals_with_scores,
                                    read_accounts_table)
 
-# Most repeated account ids sent to every task by broadcast (8 bytes each).
-BROADCAST_KEYS = 5_000_000
-
 SCORED_COLUMNS = ["account_id", "last_date", "date_key", "num_tickets", "amount",
                   "r_score", "f_score", "m_score"]
 
@@ -40,20 +37,21 @@ def _totals(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def score_totals(spark: SparkSession, base_dir: str, dimensions=("recency", "frequency",
                                                                   "monetary"),
-                 date_encoding: str = "yyyymmdd") -> tuple[DataFrame, RfmModel]:
+                 date_encoding: str = "yyyymmdd",
+                 nulls: str = "skip") -> tuple[DataFrame, RfmModel]:
     """account_totals with date_key and fitted scores (no write)."""
     totals = _totals(spark, base_dir)
-    model = fit_rfm(totals, dimensions=dimensions, date_encoding=date_encoding)
+    model = fit_rfm(totals, dimensions=dimensions, date_encoding=date_encoding, nulls=nulls)
     scored = model.transform(totals.withColumn("date_key", yyyymmdd("last_date")))
     return scored, model
 
 
 def write_back(spark: SparkSession, base_dir: str, scored: DataFrame,
-               columns=("r_score", "f_score", "m_score")) -> str:
-    """Write the new scores into a fresh snapshot of account_totals."""
+               columns=("r_score", "f_score", "m_score"), output_path: str | None = None) -> str:
+    """Write the new scores into a fresh snapshot of account_totals; returns its path."""
     target = read_account_totals_with_scores(spark, base_dir)
     updated = apply_scores(target, scored.select("account_id", *columns), columns=columns)
-    return write_snapshot(updated, new_work_path(spark, "account_totals"))
+    return write_snapshot(updated, output_path or new_work_path(spark, "account_totals"))
 
 
 # --- scan, encodings, profile -------------------------------------------------
@@ -100,10 +98,7 @@ def validate_account_totals(spark: SparkSession, base_dir: str,
     """
     t = _totals(spark, base_dir)
     counts = t.groupBy("account_id").agg(F.count(F.lit(1)).alias("_rows"))
-    repeated = counts.where(F.col("_rows") > 1).select("account_id")
-    # the repeated keys go to every task only when counting proves them few
-    if repeated.count() <= BROADCAST_KEYS:
-        repeated = F.broadcast(repeated)
+    repeated = stored(counts.where(F.col("_rows") > 1).select("account_id"), "repeated_accounts")
     reasons = F.array(
         F.when(F.col("last_date").isNull(), F.lit("null_last_date")),
         F.when(F.col("num_tickets").isNull(), F.lit("null_num_tickets")),
@@ -134,13 +129,17 @@ FROM account_totals WHERE account_id IN
 
 # --- scoring ------------------------------------------------------------------
 
-def rfm_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+def rfm_scores(spark: SparkSession, base_dir: str, output_path: str | None = None,
+               nulls: str = "skip") -> DataFrame:
     """Score every row 1-5 on the three metrics and write the scores back.
 
-    All three fits finish before the single write of all three scores.
+    All three fits finish before the single write of all three scores. The table
+    with its new scores goes to ``output_path``, which must not exist yet (default: a
+    new folder under the work folder). With nulls='error' a NULL metric stops the job
+    before anything is written.
     """
-    scored, _model = score_totals(spark, base_dir)
-    write_back(spark, base_dir, scored)
+    scored, _model = score_totals(spark, base_dir, nulls=nulls)
+    write_back(spark, base_dir, scored, output_path=output_path)
     return scored.select(*SCORED_COLUMNS)
 
 
@@ -343,7 +342,7 @@ FROM long GROUP BY dimension
 
 def recency_analysis(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows and date_key range per recency score."""
-    scored, _ = score_totals(spark, base_dir)
+    scored, _ = score_totals(spark, base_dir, dimensions=("recency",))
     out = reports.score_ranges(scored, "date_key", "r_score")
     return out.select("r_score", "accounts", F.col("lowest").cast("int").alias("lowest_date_key"),
                       F.col("highest").cast("int").alias("highest_date_key"))
@@ -358,7 +357,7 @@ FROM scored WHERE date_key IS NOT NULL GROUP BY r_score
 
 def frequency_analysis(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows and ticket-count range per frequency score."""
-    scored, _ = score_totals(spark, base_dir)
+    scored, _ = score_totals(spark, base_dir, dimensions=("frequency",))
     out = reports.score_ranges(scored, "num_tickets", "f_score")
     return out.select("f_score", "accounts", F.col("lowest").cast("long").alias("lowest_tickets"),
                       F.col("highest").cast("long").alias("highest_tickets"))
@@ -373,7 +372,7 @@ FROM scored WHERE num_tickets IS NOT NULL GROUP BY f_score
 
 def monetary_analysis(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows and amount range per monetary score."""
-    scored, _ = score_totals(spark, base_dir)
+    scored, _ = score_totals(spark, base_dir, dimensions=("monetary",))
     out = reports.score_ranges(scored, "amount", "m_score")
     return out.select("m_score", "accounts",
                       F.col("lowest").cast("decimal(18,2)").alias("lowest_amount"),

@@ -186,38 +186,33 @@ def best_saved_scores(spark: SparkSession, base_dir: str,
     return stored(best_scores_per_key(scored.select("account_id", *SCORES)).drop("_scored"), "best_scores")
 
 
-# Most saved models compared side by side in one job.
-MAX_MODELS = 1000
-
-
 def score_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every account_totals row scored under each saved model, side by side.
 
     One row per input row and model, with that model's scores (values above a
-    model's top limit get its top score). Each model is one projection of
-    literal comparisons; the projections are unioned, so there is no join.
+    model's top limit get its top score). The limits of all models, a few numbers
+    each, are one constant of a single projection: one scan, no join.
     """
     cut_points = read_cut_points(spark, table_path(base_dir, "cut_points"))
-    ids = [r["model_id"] for r in cut_points.select("model_id").distinct()
-           .orderBy("model_id").limit(MAX_MODELS + 1).collect()]
-    if len(ids) > MAX_MODELS:
-        raise ValueError(f"more than {MAX_MODELS} saved models to compare")
-    totals = read_account_totals(spark, base_dir)
-    parts = []
-    for model_id in ids:
-        model = RfmModel.from_cut_points(cut_points, model_id)
-        cols = [F.col("account_id"), F.lit(model_id).cast("long").alias("model_id")]
-        for dim, name in (("recency", "r_score"), ("frequency", "f_score"),
-                          ("monetary", "m_score")):
-            cols.append((model.score_column(dim, clamp=True) if dim in model.limits
-                         else F.lit(None).cast("int")).alias(name))
-        parts.append(totals.select(*cols))
-    if not parts:
+    metrics = {"recency": "date_key", "frequency": "num_tickets", "monetary": "amount"}
+    models = cut_points.groupBy("model_id").agg(*[
+        F.array_sort(F.collect_set(F.when(F.col("dimension") == d, F.col("upper_limit")))).alias(d)
+        for d in metrics])
+    text = models.agg(F.to_json(F.collect_list(F.struct("*")))).first()[0]
+    if text == "[]":
         raise ValueError("no saved model to score with")
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    constant = F.from_json(F.lit(text), "array<struct<model_id: bigint, "
+                           + ", ".join(f"{d}: array<decimal(28,2)>" for d in metrics) + ">>")
+    rows = (read_account_totals(spark, base_dir).withColumn("date_key", yyyymmdd("last_date"))
+            .select("account_id", *metrics.values(), F.inline(constant)))
+
+    def score(dimension: str, metric: str):
+        below = F.size(F.filter(dimension, lambda limit: limit < F.col(metric)))
+        return F.when(F.col(metric).isNotNull() & (F.size(dimension) > 0),
+                      F.least(below + 1, F.size(dimension)))
+
+    return rows.select("account_id", "model_id",
+                       *[score(d, m).alias(name) for (d, m), name in zip(metrics.items(), SCORES)])
 
 
 SCORE_HISTORY_SQL = """

@@ -240,8 +240,7 @@ def test_mllib_method_gives_ordered_limits(spark):
         assert lims == sorted(lims) and 1 <= len(lims) <= 5
 
 
-@pytest.mark.parametrize("limit", [0, 1000])
-def test_quarantine_same_with_or_without_broadcast(spark, limit):
+def test_quarantine_reasons_and_copies(spark):
     import datetime as dt
     from rfmkit.operators.summary import quarantine_tickets
     from rfmkit.streaming.summary_stream import TICKET_SCHEMA
@@ -250,7 +249,7 @@ def test_quarantine_same_with_or_without_broadcast(spark, limit):
     rows = [(1, 10, ts, ts, Decimal("1.00"), "web", None)] * 3 + [
         (2, None, ts, ts, Decimal("2.00"), None, "x"), (3, 11, ts, ts, None, "app", None),
         (3, 11, ts, ts, None, "app", None)]
-    out = quarantine_tickets(spark.createDataFrame(rows, TICKET_SCHEMA), broadcast_ids=limit)
+    out = quarantine_tickets(spark.createDataFrame(rows, TICKET_SCHEMA))
     got = sorted((r["ticket_id"], r["reason"]) for r in out.collect())
     assert got == [(1, "repeated"), (1, "repeated"), (2, "null_account"), (3, "null_amount"),
                    (3, "null_amount"), (3, "repeated")]
@@ -271,3 +270,24 @@ def test_saved_model_reloads_and_scores_the_same(spark, sf_small):
     assert a == b
     with pytest.raises(ValueError, match="does not exist"):
         RfmModel.from_cut_points(spark.read.parquet(path), model_id=-1)
+
+
+def test_scored_table_is_written_where_asked(spark, sf_small, tmp_path):
+    from rfmkit.plans.account_jobs import rfm_scores
+    path = str(tmp_path / "scored")
+    scored = rfm_scores(spark, sf_small, output_path=path)
+    written = spark.read.parquet(path)
+    assert written.count() == scored.count()
+    assert written.where(F.col("m_score").isNotNull()).count() > 0
+
+
+def test_null_metric_stops_scoring_before_any_write(spark, tmp_path):
+    from rfmkit.plans.account_jobs import rfm_scores
+    (accounts(spark, [(1, "2020-01-01", 1, "5.00"), (2, None, 2, "6.00")])
+     .selectExpr("*", "CAST(NULL AS INT) AS r_score", "CAST(NULL AS INT) AS f_score",
+                 "CAST(NULL AS INT) AS m_score")
+     .write.parquet(str(tmp_path / "account_totals.parquet")))
+    path = tmp_path / "scored"
+    with pytest.raises(ValueError, match="last_date"):
+        rfm_scores(spark, str(tmp_path), output_path=str(path), nulls="error")
+    assert not path.exists()
