@@ -20,6 +20,8 @@ MIN_WORDS = 50
 MOST_REPEATED = 50
 #: Lines made of site navigation, in lower case.
 NAVIGATION = r"^\W*((home|menu|login|log in|sign in|sign up|register|search|contact|about|next|previous|back|top|share|print|help)\W*)+$"
+#: Characters from which on a line is a paragraph, where a boilerplate phrase may be part of what it says.
+PARAGRAPH = 120
 #: Phrases of lines that sites put on every page, in lower case.
 BOILERPLATE = (r"all rights reserved|terms of (use|service)|privacy policy|cookie policy|we use cookies|accept cookies|"
                r"enable javascript|subscribe to our newsletter|click here|lorem ipsum")
@@ -49,7 +51,8 @@ def judged(docs: DataFrame) -> DataFrame:
     Words are runs of anything but white space; a null text has none. Added columns:
     n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed, kept and
     clean_text, the lines that pass. A line fails if it is short and ends without
-    punctuation, is navigation or holds a boilerplate phrase; blank lines pass.
+    punctuation, is navigation, or holds a boilerplate phrase and is no paragraph or
+    consists mostly of such phrases; blank lines pass.
     """
     text = F.coalesce("row.text", F.lit(""))
     rows = docs.select(F.struct(*docs.columns).alias("row")).select(
@@ -65,9 +68,11 @@ def judged(docs: DataFrame) -> DataFrame:
 
     filled = F.filter("lines", lambda line: F.btrim(line, F.lit(SPACE)) != "")
     low = lambda line: F.lower(F.btrim(line, F.lit(SPACE)))
+    boilerplate = lambda line: line.rlike(BOILERPLATE) & (
+        (F.length(line) < PARAGRAPH) | (2 * F.length(F.regexp_replace(line, BOILERPLATE, "")) < F.length(line)))
     passes = lambda line: (F.btrim(line, F.lit(SPACE)) == "") | (
         (low(line).rlike(r"""[.!?:;…。！？]["'”’»)\]]*$""") | (F.size(F.split(low(line), r"\s+")) >= LONG_LINE_WORDS))
-        & ~low(line).rlike(BOILERPLATE) & ~((F.length(line) < 200) & low(line).rlike(NAVIGATION)))
+        & ~boilerplate(low(line)) & ~((F.length(line) < 200) & low(line).rlike(NAVIGATION)))
     rows = rows.select(
         "row", F.size("words").cast("long").alias("n_words"), F.char_length(F.array_join("words", "")).cast("long").alias("word_chars"),
         (F.octet_length(text) - F.octet_length(F.regexp_replace(text, r"[#*$%&|<>]+", ""))).cast("long").alias("n_symbols"),

@@ -112,6 +112,13 @@ def test_bad_lines_go_and_documents_of_bad_lines_go(documents):
     assert quality.clean_documents(documents([])).count() == 0
 
 
+def test_a_paragraph_may_mention_what_boilerplate_says(documents):
+    article = GOOD.replace("\n", " ") + " The new privacy policy says so; click here is all that the old one said."
+    footer = "Privacy policy, terms of use, cookie policy. " * 4
+    found = quality.clean_documents(documents([(1, article), (2, f"{article}\n{footer}\nWe use cookies to make this site work.")]))
+    assert {r.doc_id: r.text for r in found.collect()} == {1: article, 2: article}
+
+
 def test_licence_phrases_and_notices(documents):
     notice = "Permission is hereby granted, free of charge, to any lucky person obtaining a copy of this software and associated documentation files"
     texts = [None, "", "cc", "CC-BY and cc by", "all rights. Reserved! GNU General Public License", notice, "rights reserved all", "cc cc by by"]
