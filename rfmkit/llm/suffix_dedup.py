@@ -25,8 +25,8 @@ PASSAGE_WORDS = 50
 ANCHOR_WORDS = 8
 #: Where an anchor is found more often, the suffix at every word around it is retained, so that no task gets them all.
 FREQUENT = 100_000
-#: What is known of a suffix before it meets those of other tasks.
-OPEN, HAS_COPY, IS_COPY = 0, 1, 2
+#: What is known of a suffix before it meets those of other tasks; where a repeated row was seen twice, the smallest holds.
+HAS_COPY, OPEN, IS_COPY = 0, 1, 2
 
 
 def around(words: Words, at: np.ndarray, low: int, high: int) -> np.ndarray:
@@ -65,6 +65,10 @@ def passages(docs: DataFrame, length: int = PASSAGE_WORDS, anchor: int = ANCHOR_
     def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, words in word_batches(batches):
             times = marked(rows, words)
+            # A repeated row is no copy of the first one.
+            again = np.ones(rows.num_rows, bool)
+            again[np.unique(rows.column("key").to_numpy(), return_index=True)[1]] = False
+            times[again[words.doc]] = 0
             sparse = np.flatnonzero((times > 0) & (times <= frequent))
             dense = np.unique(np.flatnonzero(times > frequent)[:, None] - np.arange(before + 1))
             dense = dense[(dense >= 0) & (dense + length <= len(times))]
@@ -84,7 +88,7 @@ def passages(docs: DataFrame, length: int = PASSAGE_WORDS, anchor: int = ANCHOR_
             place[by_document(rows, "doc_id", "key")] = np.arange(rows.num_rows)
             order = np.lexsort((at, place[words.doc[at]], context))
             same = context[order][1:] == context[order][:-1]
-            state = np.zeros(len(at), np.int8)
+            state = np.full(len(at), OPEN, np.int8)
             state[order[:-1][same]] = HAS_COPY
             state[order[1:][same]] = IS_COPY
             doc = words.doc[at]
@@ -102,7 +106,7 @@ def passages(docs: DataFrame, length: int = PASSAGE_WORDS, anchor: int = ANCHOR_
         same = (ahead[1:] == ahead[:-1]) & (ahead[1:] != 0)
         reach = np.where(same.all(axis=1), length, same.argmin(axis=1)) * (group[1:] == group[:-1])
         # By document from here on, so that the first of equal suffixes is the one to keep.
-        order = by_document(rows, "doc_id", "key", "at")
+        order = by_document(rows, "doc_id", "key", "at", "suffix_group", "state")
         key, at = rows.column("key").to_numpy()[order], rows.column("at").to_numpy()[order]
         twice = np.append(False, (key[1:] == key[:-1]) & (at[1:] == at[:-1]) & (group[order][1:] == group[order][:-1]))
         order, at, state = order[~twice], at[~twice], state[order[~twice]]

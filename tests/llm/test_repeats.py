@@ -74,6 +74,19 @@ def test_all_but_the_first_occurrence_of_a_passage_are_repeats(documents, freque
     assert {i: words(r.kept) for i, r in found.items() if r.kept} == kept
 
 
+@pytest.mark.parametrize("frequent", [100_000, 2])
+@pytest.mark.parametrize("order", [[0, 0, 1, 2], [0, 1, 0, 2, 1]])
+@pytest.mark.parametrize("partitions", [1, 5])
+def test_repeated_rows_count_as_one_document(documents, order, partitions, frequent):
+    passage = " ".join(f"p{k}" for k in range(60))
+    rows = [(1, f"one {passage}"), (2, f"two {passage} tail"), (3, " ".join(f"q{k}" for k in range(70)))]
+    docs = documents([rows[k] for k in [*order, 2]]).coalesce(1).repartition(partitions)
+    found = suffix_dedup.passages(docs, frequent=frequent).collect()
+    assert sorted((r.doc_id, [tuple(x) for x in r.kept], [tuple(x) for x in r.repeated]) for r in found) == [(1, [(1, 61)], []), (2, [], [(1, 61)])]
+    cut = [rows[0], (2, "two tail"), rows[2]]
+    assert sorted((r.doc_id, r.text) for r in suffix_dedup.without_passages(docs).collect()) == sorted(cut[k] for k in [*order, 2])
+
+
 def test_shared_passages_stay_once_and_white_space_is_kept(documents):
     passage = " ".join(f"p{k}" for k in range(60))
     rows = [(1, f"one\n\n{passage}\n end"), (2, f"two\t{passage}  tail"), (3, None), (4, "short"), (None, "x")]
