@@ -162,6 +162,17 @@ def test_replies_are_linked_by_what_they_quote(spark):
     assert threads.conversations(messages.limit(0)).count() == 0
 
 
+def test_replies_to_parts_and_to_equal_messages(spark):
+    # Messages made up for the test.
+    rows = [(1, "Shall we meet? Bring the map.\n\nThe shop opens at nine."), (2, "Who has the key?"), (3, "> Shall we meet? Bring the map.\nok"),
+            (4, "> Who has the key?\nok"), (5, "> > Who has the key?\n> ok\nfine then"), (6, "> The shop\n> opens at nine.\ntoo late"),
+            (7, "> bring the map.\nwhich one"), (8, "> Who has the key?\nme\n\n> The shop opens at nine.\ngood"),
+            (9, "> > Who has the key?\n> a lost message\nwhat now")]
+    found = threads.conversations(spark.createDataFrame(rows, "message_id long, text string")).collect()
+    assert {r.message_id: (r.reply_to, r.quoted) for r in found} == {
+        1: (None, []), 2: (None, []), 3: (1, [1]), 4: (2, [2]), 5: (4, [2, 4]), 6: (1, [1]), 7: (1, [1]), 8: (1, [1, 2]), 9: (2, [2])}
+
+
 @pytest.fixture
 def stages():
     import corpus_pipeline
