@@ -3,7 +3,8 @@
 Each pair of neighbouring words is joined to the places where it stands in known notices.
 Hits of one notice with the same difference between the place in the document and that in
 the notice lie on one diagonal and vote for the same copy; neighbouring diagonals are
-merged, as a copy may miss or add words, and each copy must then cover enough of its notice.
+merged, as a copy may miss or add words. Each copy must then cover enough different places of
+its notice, and all that tell it from similar ones.
 """
 
 from __future__ import annotations
@@ -15,13 +16,46 @@ from rfmkit.session import table_path
 
 #: Phrases that must stand word by word, with their labels.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
-#: Opening words of common licence notices, lower case and without punctuation, with their labels.
+#: Paragraphs of common licences and their notices by label, lower case and without punctuation. A word after ``=``
+#: tells the licence from similar ones: it must follow the word before it.
 NOTICES = {
-    "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files": "mit",
-    "licensed under the apache license version 2 0 the license you may not use this file except in compliance with the license": "apache-2.0",
-    "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met": "bsd",
-    "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license": "gpl-notice",
-    "this work is licensed under a creative commons attribution 4 0 international license": "cc-by-notice",
+    "mit": [
+        "permission is hereby granted free of charge to any person obtaining a copy of this software and associated =documentation files",
+        "the above copyright notice and this permission notice shall be included in all copies or substantial =portions of the software"],
+    "apache-2.0": [
+        "licensed under the apache =license version =2 0 the license you may not use this file except in compliance with the license",
+        "unless required by applicable law or agreed to in writing software distributed under the license is distributed on an as is basis "
+        "without warranties or conditions of any kind either express or implied",
+        "each contributor hereby grants to you a perpetual worldwide non exclusive no charge royalty free irrevocable copyright license to "
+        "reproduce prepare derivative works of publicly display publicly perform sublicense and distribute the work"],
+    "bsd": [
+        "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met",
+        "redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer",
+        "redistributions in binary form must reproduce the above copyright notice this list of conditions and the following disclaimer in the "
+        "documentation and or other materials provided with the distribution",
+        "this software is provided by the copyright holders and contributors as is and any express or implied warranties including but not "
+        "limited to the implied warranties of merchantability and fitness for a particular purpose are disclaimed"],
+    "isc": ["permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted =provided that "
+            "the above copyright notice and this permission notice appear in all copies"],
+    "mpl-2.0": ["this source code form is subject to the terms of the mozilla =public license v 2 0 if a copy of the mpl was not distributed "
+                "with this file you can obtain one at"],
+    "epl": ["this program and the accompanying materials are made available under the terms of the eclipse =public license"],
+    "boost": ["permission is hereby granted free of charge to any person or =organization obtaining a copy of the software and accompanying "
+              "documentation covered by this license"],
+    "unlicense": ["this is free and unencumbered software released into the public domain",
+                  "anyone is free to copy modify publish use compile sell or distribute this software either in source code form or as a compiled binary"],
+    "cc0": ["to the extent possible under law the author has waived all copyright and related or neighboring =rights to this work"],
+    **{label: [
+        f"this {work} is free software you can redistribute it and or modify it under the terms of the {name} =public license",
+        f"this {work} is distributed in the hope that it will be useful but without any warranty without even the implied warranty of "
+        f"merchantability or fitness for a particular purpose see the {name} =public license for more details",
+        f"you should have received a copy of the {name} =public license along with this {work}"]
+       for label, work, name in (("gpl-notice", "program", "gnu =general"), ("lgpl", "library", "gnu =lesser =general"),
+                                 ("agpl", "program", "gnu =affero =general"))},
+    **{f"cc-{code}": [f"this work is licensed under a creative =commons =attribution {terms}={version} license" for version in (
+        "4 0 international", "3 0 unported")]
+       for code, terms in (("by-notice", ""), ("by-sa", "=sharealike "), ("by-nc", "=noncommercial "), ("by-nd", "=noderivatives "),
+                           ("by-nc-sa", "=noncommercial =sharealike "), ("by-nc-nd", "=noncommercial =noderivatives "))},
 }
 #: Pairs made of these words alone are too common to vote.
 COMMON = {"a", "and", "any", "are", "free", "in", "is", "it", "of", "or", "the", "this", "to", "under", "use", "with", "you", "0", "2", "4"}
@@ -32,15 +66,18 @@ LEAST_VOTES = 0.6
 
 
 def templates(spark: SparkSession) -> DataFrame:
-    """Every voting pair of words: its notice's label, its place there, the number of voting pairs and whether all are needed."""
+    """Every voting pair of words: its text and label, its place there, the number of voting pairs and the places that a copy must have."""
     rows = []
-    for exact, texts in ((True, PHRASES), (False, NOTICES)):
-        for text, label in texts.items():
-            words = text.split()
-            pairs = [(k, a, b) for k, (a, b) in enumerate(zip(words, words[1:])) if exact or not {a, b} <= COMMON]
-            rows += [(label, exact, k, len(pairs), a, b) for k, a, b in pairs]
-    table = spark.createDataFrame(rows, "label string, exact boolean, place int, votes_needed int, a string, b string")
-    return table.select("label", "exact", "place", "votes_needed", F.xxhash64("a", "b").alias("pair"))
+    texts = [(True, label, text) for text, label in PHRASES.items()] + [(False, label, text) for label, all_ in NOTICES.items() for text in all_]
+    for number, (exact, label, text) in enumerate(texts):
+        words = text.split()
+        telling = [k - 1 for k, word in enumerate(words) if word.startswith("=") or exact and k]
+        words = [word.lstrip("=") for word in words]
+        pairs = [(k, a, b) for k, (a, b) in enumerate(zip(words, words[1:])) if k in telling or not {a, b} <= COMMON]
+        rows += [(number, label, exact, k, len(pairs), telling, a, b) for k, a, b in pairs]
+    table = spark.createDataFrame(
+        rows, "template int, label string, exact boolean, place int, votes_needed int, telling array<int>, a string, b string")
+    return table.select("template", "label", "exact", "place", "votes_needed", "telling", F.xxhash64("a", "b").alias("pair"))
 
 
 def scan(docs: DataFrame) -> DataFrame:
@@ -62,15 +99,16 @@ def scan(docs: DataFrame) -> DataFrame:
     # A few hundred rows, whatever the documents. The first place of each document stays, so that none is lost.
     hits = places.join(F.broadcast(templates(docs.sparkSession)), "pair", "left").filter("label is not null or coalesce(at, 0) = 0")
 
-    document = ["row", "doc_id", "n_words"]
-    diagonals = hits.repartition("row").groupBy(*document, "label", "exact", "votes_needed", (F.col("at") - F.col("place")).alias("diagonal")).agg(
-        F.count("label").alias("votes"))
-    order = Window.partitionBy("row", "label").orderBy("diagonal")
+    document, template = ["row", "doc_id", "n_words"], ["template", "label", "exact", "votes_needed", "telling"]
+    diagonals = hits.repartition("row").groupBy(*document, *template, (F.col("at") - F.col("place")).alias("diagonal")).agg(
+        F.collect_set("place").alias("places"))
+    order = Window.partitionBy("row", "template").orderBy("diagonal")
     apart = F.coalesce(F.col("exact") | (F.col("diagonal") - F.lag("diagonal").over(order) > SHIFT), F.lit(True))
     copies = diagonals.withColumn("new", apart.cast("int")).withColumn("copy", F.sum("new").over(order)).groupBy(
-        *document, "label", "exact", "votes_needed", "copy").agg(F.min("diagonal").cast("long").alias("start"), F.sum("votes").alias("votes"))
-    share = F.least(F.lit(1.0), F.col("votes") / F.col("votes_needed"))
-    found = copies.withColumn("share", F.when(share >= F.when(F.col("exact"), 1.0).otherwise(LEAST_VOTES), share))
+        *document, *template, "copy").agg(F.min("diagonal").cast("long").alias("start"), F.array_distinct(F.flatten(F.collect_list("places"))).alias("places"))
+    # A place counts once, however often its words are repeated nearby.
+    share = F.size("places") / F.col("votes_needed")
+    found = copies.withColumn("share", F.when((share >= LEAST_VOTES) & (F.size(F.array_except("telling", "places")) == 0), share))
     exact = F.col("exact") & F.col("share").isNotNull()
     labels = lambda which: F.array_join(F.sort_array(F.collect_set(F.when(which, F.col("label")))), ",")
     return found.groupBy(*document).agg(

@@ -136,6 +136,20 @@ def test_licence_phrases_and_notices(documents):
     assert licenses.scan(documents([(7, "cc by"), (7, "cc by")])).count() == 2
 
 
+def test_similar_licences_are_told_apart(documents):
+    free = "This {} is free software; you can redistribute it and/or modify it under the terms of the GNU {}General Public License"
+    work = "This work is licensed under a Creative Commons Attribution{} 4.0 International License."
+    texts = {
+        free.format("library", "Lesser "): "gpl,lgpl", free.format("program", ""): "gpl,gpl-notice", free.format("program", "Affero "): "agpl,gpl",
+        work.format("-ShareAlike"): "cc-by-sa", work.format(""): "cc-by-notice", work.format("-NonCommercial-NoDerivatives"): "cc-by-nc-nd",
+        "creative commons attribution " * 4: "", "nothing of the kind": "",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.\nIf a copy of the MPL was not distributed": "mpl-2.0",
+        "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.": "bsd"}
+    found = licenses.scan(documents([*enumerate(texts)])).collect()
+    assert {r.doc_id: r.labels for r in found} == {k: labels for k, labels in enumerate(texts.values())}
+    assert {r.doc_id for r in found if r.score == 0} == {k for k, labels in enumerate(texts.values()) if not labels}
+
+
 def test_language_of_held_out_texts(spark, documents):
     rng = random.Random(4)
     syllables = {"aa": ["ka", "lo", "mi", "tu"], "bb": ["sch", "en", "der", "ung"], "cc": ["ção", "os", "que", "inh"]}
