@@ -17,7 +17,7 @@ from rfmkit.llm.common import kind_of, slices
 from rfmkit.session import table_path
 
 UNDETERMINED = "und"
-#: About so many labelled documents are learned from, chosen evenly by a hash of their text.
+#: About so many different labelled texts of each language are learned from, chosen evenly by a hash of their text.
 TRAINING_DOCUMENTS = 20_000
 #: Most frequent words learned of each language, and most languages.
 WORDS_PER_LANGUAGE = 30_000
@@ -98,19 +98,23 @@ class Scores(dict):
 
 
 def learn(labelled: DataFrame, documents: int = TRAINING_DOCUMENTS) -> list[tuple[str, str, int]]:
-    """The most frequent words of each language with their counts, from an even sample of about ``documents`` rows.
+    """The most frequent words of each language with their counts, from an even sample of about ``documents`` different texts of each.
 
-    ``labelled`` has text and lang; rows without either are left out.
+    ``labelled`` has text and lang; rows without either are left out. Languages with the
+    most texts come first if there are more than can be learned.
     """
     labelled = labelled.filter("lang is not null and text is not null").select("lang", "text")
-    share = documents / max(1, labelled.count())
-    if share < 1:
-        labelled = labelled.filter(F.pmod(F.xxhash64(F.lit("sample"), "text"), F.lit(1 << 30)) < int(share * (1 << 30)))
+    texts = labelled.groupBy("lang").agg(F.approx_count_distinct("text").alias("texts"))
+    languages = texts.orderBy(F.desc("texts"), "lang").limit(MOST_LANGUAGES).collect()
+    shares = labelled.sparkSession.createDataFrame(
+        [(row.lang, int(min(1, documents / max(1, row.texts)) * (1 << 30))) for row in languages], "lang string, share long")
+    labelled = labelled.join(F.broadcast(shares), "lang").filter(
+        F.pmod(F.xxhash64(F.lit("sample"), "text"), F.lit(1 << 30)) < F.col("share")).select("lang", "text").distinct()
     words = labelled.select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), F.lit(0))).alias("word"))
     counts = words.groupBy("lang", "word").count().filter("count > 1")
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
     found = counts.withColumn("rank", rank).filter(F.col("rank") <= WORDS_PER_LANGUAGE).drop("rank")
-    return [tuple(row) for row in found.limit(WORDS_PER_LANGUAGE * MOST_LANGUAGES).collect()]
+    return [tuple(row) for row in found.collect()]
 
 
 @lru_cache(maxsize=1)

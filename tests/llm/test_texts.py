@@ -164,6 +164,14 @@ def test_language_of_held_out_texts(spark, documents):
     assert nothing.lang_pred == "und"
 
 
+def test_rare_languages_are_learned_and_copies_count_once(spark):
+    rows = [(f"often often text{k}", "aa") for k in range(2000)] + [("copy copy", "aa")] * 2000 + [("rare rare", "zz")]
+    learned = {(lang, word): count for lang, word, count in languages.learn(spark.createDataFrame(rows, "text string, lang string"), 100)}
+    assert learned["zz", "rare"] == 2
+    assert 0 < learned["aa", "often"] < 400
+    assert learned.get(("aa", "copy"), 2) == 2
+
+
 def test_replies_are_linked_by_what_they_quote(spark):
     # Messages made up for the test.
     own = [f"message number {k}" for k in range(40)]
