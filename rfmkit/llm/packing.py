@@ -12,8 +12,9 @@ from __future__ import annotations
 import functools
 import json
 import os
+import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -21,6 +22,7 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from rfmkit.llm.common import kind_of, saved, slices, tokenizer_dir
 from rfmkit.llm.token_counts import byte_alphabet
@@ -46,6 +48,23 @@ def encoder(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding(os.path.basename(path), pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
 
+#: The fast encoder fails on much longer stretches of white space.
+LONGEST_SPACE = 100_000
+
+
+@functools.lru_cache(maxsize=2)
+def encoding(path: str) -> Callable[[str], list[int]]:
+    """A function from a text to its ids under a byte-level ``tokenizers`` JSON file."""
+    fast, exact = encoder(path), Tokenizer.from_file(path)
+
+    def encode(text: str) -> list[int]:
+        if len(text) > LONGEST_SPACE and any(len(space[0]) > LONGEST_SPACE for space in re.finditer(r"\s+", text)):
+            return exact.encode(text, add_special_tokens=False).ids
+        return fast.encode(text, allowed_special="all")
+
+    return encode
+
+
 def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY) -> DataFrame:
     """Every document's tokens and an end mark, in pieces of at most ``capacity``.
 
@@ -56,7 +75,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY) -> D
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = functools.partial(encoder(tokenizer).encode, allowed_special="all")
+        encode = encoding(tokenizer)
         for batch in batches:
             for rows in slices(batch, "text", 2_000_000):
                 found = []

@@ -34,6 +34,8 @@ from rfmkit.session import table_path
 WORD_END = "</w>"
 #: How the tokenizer splits words; ``piece_patterns`` splits alike with the standard library.
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+#: What the tokenizer takes for white space; Python adds the file separators.
+SPACES = " \t\n\x0b\x0c\r\x85\xa0\u1680" + "".join(map(chr, range(0x2000, 0x200B))) + "\u2028\u2029\u202f\u205f\u3000"
 #: Characters of text that a worker takes at a time.
 TEXT_AT_A_TIME = 3_000_000
 #: Words whose tables one worker keeps before it starts afresh.
@@ -60,7 +62,7 @@ def piece_patterns() -> tuple[re.Pattern, re.Pattern, re.Pattern]:
     firsts, lasts = sorted({*codes} - {c + 1 for c in codes}), sorted({*codes} - {c - 1 for c in codes})
     numbers = "".join(f"{chr(a)}-{chr(b)}" for a, b in zip(firsts, lasts, strict=True))
     pattern = r"{space}*(?:'s|'t|'re|'ve|'m|'ll|'d|[^\W\d_{odd}]+|[\d{odd}]|(?:[^\w\s]|[_{gaps}])+)|{space}+"
-    space = r"[ \t-\r\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
+    space = f"[{SPACES}]"
     return (re.compile(pattern.format(space=r"\s", odd="", gaps="")),
             re.compile(pattern.format(space=space, odd=numbers, gaps=r"\x1c-\x1f")),
             re.compile("[" + "".join(chr(c) for c in codes if c < 0x10000) + r"\x1c-\x1f\U00010000-\U0010ffff]"))
@@ -151,9 +153,9 @@ class PrefixCounter:
             self.tables.clear()
         inner, final, longest, apart, letters = self.inner, self.final, self.longest, self.apart, self.letters
         earlier, last, count, closed, steps = "", [""], [0], [0], bytearray()
-        for piece in sorted(pieces - self.tables.keys(), key=str.lstrip):
-            word = piece.lstrip()
-            text = word if word.isascii() else "".join([letters[b] for b in word.encode("utf-8", "surrogatepass")])
+        for piece in sorted(pieces - self.tables.keys(), key=lambda piece: piece.lstrip(SPACES)):
+            word = piece.lstrip(SPACES)
+            text = word if word.isascii() and word.isprintable() else "".join([letters[b] for b in word.encode("utf-8", "surrogatepass")])
             same = 0
             for a, b in zip(earlier, text):
                 if a != b:

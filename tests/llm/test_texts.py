@@ -64,6 +64,32 @@ def test_prefix_tables_count_as_the_tokenizer_does(documents):
     assert token_counts.token_counts(documents([]), path, 2048).count() == 0
 
 
+def texts_of_odd_characters(count):
+    """Random texts made up for the test, of control characters, odd white space, accents and common endings."""
+    rng = random.Random(9)
+    pool = [*map(chr, range(256)), *"the cat's  \u3000½Σ漢\u0301\u200b🙂", "ing", "'ll", "\x1b[0m", "<|endoftext|>"]
+    return [*(f"a{chr(k)}b {chr(k)} c" for k in range(32)), *("".join(rng.choices(pool, k=rng.randrange(1, 30))) for _ in range(count))]
+
+
+def test_control_characters_count_and_pack_as_the_tokenizer_has_them(documents):
+    rows = [*enumerate(texts_of_odd_characters(3000))]
+    path = os.path.join(tokenizer_dir(), "word_bpe_49k.json")
+    tokenizer = Tokenizer.from_file(path)
+    found = token_counts.token_counts(documents(rows), path, 2048).collect()
+    assert {r.doc_id: r.n_tokens for r in found} == {k: len(tokenizer.encode(t, add_special_tokens=False).ids) for k, t in rows}
+    path = os.path.join(tokenizer_dir(), "byte_bpe_50k.json")
+    tokenizer, encode = Tokenizer.from_file(path), packing.encoding(path)
+    assert all(encode(t) == tokenizer.encode(t, add_special_tokens=False).ids for _, t in rows)
+
+
+def test_two_million_spaces_are_packed(documents):
+    path = os.path.join(tokenizer_dir(), "byte_bpe_50k.json")
+    found = packing.pack_texts(documents([(1, "a" + " " * 2_000_000), (2, "b")]), path).collect()
+    ids = Tokenizer.from_file(path).encode("a" + " " * 2_000_000, add_special_tokens=False).ids
+    assert sum(r.length for r in found if r.doc_id == 1) == len(ids) + 1
+    assert_gapless(found, 2048)
+
+
 def test_a_text_cut_to_its_budget_fits(documents):
     path = os.path.join(tokenizer_dir(), "word_bpe_49k.json")
     text = "several unremarkable words, tokenised incrementally " * 3
