@@ -18,7 +18,7 @@ integers, so the answer does not depend on partitioning or on the range of value
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from decimal import Decimal
 
 from pyspark import StorageLevel
@@ -63,106 +63,161 @@ def distinct_weights(points: DataFrame) -> DataFrame:
     return points.groupBy("dimension", "value").agg(F.count(F.lit(1)).alias("weight"))
 
 
-def _array(numbers: list[int]):
-    return F.split(F.lit(",".join(map(str, numbers))), ",").cast("array<bigint>")
+def _digits(number: str, count: int) -> dict[int, str]:
+    """SQL of a number's 31-bit digits, each with its factor."""
+    found = {}
+    for k in range(count):
+        rest = f"({number} div {1 << 31 * k})" if k else number
+        found[1 << 31 * k] = f"({rest} % 2147483648)" if k < count - 1 else rest
+    return found
 
 
-def _sums(widest: int, rows: int) -> tuple[str, dict[int, str]]:
-    """SQL of a bin's sum of offsets, and parts of its sum of squares by factor.
+def _sums(widest: int, rows: int) -> tuple[dict[int, str], dict[int, str]]:
+    """SQL of the parts of a bin's sum of offsets and of its sum of squares, each with its factor.
 
-    Plain integers where they cannot overflow, else decimals over 31-bit halves.
+    Plain integers where they cannot overflow, else decimals over 31-bit digits.
     """
     if widest * widest * rows < 2 ** 63:
-        return "weight * offset", {1: "weight * offset * offset"}
-    high, low = "(offset div 2147483648)", "(offset % 2147483648)"
+        return {1: "weight * offset"}, {1: "weight * offset * offset"}
+    digits = _digits("offset", -(-widest.bit_length() // 31))
 
     def weighted(number: str) -> str:
-        return f"CAST({number} AS DECIMAL(19,0)) * CAST(weight AS DECIMAL(18,0))"
+        return f"CAST({number} AS DECIMAL(20,0)) * CAST(weight AS DECIMAL(18,0))"
 
-    return weighted("offset"), {1 << 62: weighted(f"{high} * {high}"),
-                                1 << 32: weighted(f"{high} * {low}"),
-                                1: weighted(f"{low} * {low}")}
+    squares: dict[int, list[str]] = {}
+    for f, one in digits.items():
+        for g, other in digits.items():
+            squares.setdefault(f * g, []).append(weighted(f"CAST({one} AS BIGINT) * CAST({other} AS BIGINT)"))
+    return ({f: weighted(digit) for f, digit in digits.items()},
+            {f: " + ".join(terms) for f, terms in squares.items()})
+
+
+def sum_bins(rows: DataFrame, keys: list[str], halvings: int, widest: int,
+             most_rows: int) -> tuple[DataFrame, tuple[list[int], list[int]]]:
+    """Sums of the values in each bin, and the factors of their parts.
+
+    ``rows`` has value, weight, the ``keys`` and the arrays starts and widths of segments,
+    with ``place`` where its own segments begin. Each row finds its segment by a binary
+    search, written as one column per halving.
+    """
+    for i in reversed(range(halvings)):
+        rows = rows.withColumn("place", F.expr(
+            f"place + IF(value >= get(starts, place + {1 << i}), {1 << i}, 0)"))
+    rows = rows.selectExpr(*keys, "value", "weight", "place", "value - starts[place] AS past",
+                           "widths[place] AS width")
+    rows = rows.selectExpr(
+        *keys, "value", "weight", "place", "IF(width = 0, 0, past div greatest(width, 1)) AS part",
+        "IF(width = 0, 0, past % greatest(width, 1)) AS offset")
+    totals, squares = _sums(widest, most_rows)
+    sums = rows.groupBy(*keys, "place", "part").agg(
+        F.sum("weight").alias("rows"),
+        F.array(*[F.expr(f"sum({sql})") for sql in totals.values()]).alias("totals"),
+        F.array(*[F.expr(f"sum({sql})") for sql in squares.values()]).alias("squares"),
+        F.min("value").alias("low"), F.max("value").alias("high"),
+        F.count(F.lit(1)).alias("distinct"))
+    return sums, ([*totals], [*squares])
+
+
+def to_bin(r, segment: Segment, origin: int, factors: tuple[list[int], list[int]]) -> Bin:
+    """One row of ``sum_bins`` with its sums taken from the metric's smallest value."""
+    base = segment.start + int(r["part"]) * segment.width - origin
+    n = int(r["rows"])
+    s, ss = (sum(f * int(v) for f, v in zip(own, r[name])) for own, name in zip(factors, ("totals", "squares")))
+    return Bin(n, s + n * base, ss + 2 * base * s + n * base * base,
+               int(r["low"]) - origin, int(r["high"]) - origin, int(r["distinct"]))
 
 
 def _bin_values(distinct: DataFrame, asked: dict[str, list[Segment]], tops: dict[str, int],
                 origins: dict[str, int], rows: int, widest: int) -> dict[str, list[Bin]]:
     """Bins of the asked segments of every metric; one Spark job.
 
-    Each row finds its segment by a binary search, written as one column per halving,
-    over the segment starts of all metrics laid end to end.
+    The segments of all metrics are laid end to end.
     """
     dims = sorted(asked)
     halvings = max(len(s) - 1 for s in asked.values()).bit_length()
     size = 1 << halvings
     # the last segment fills up its metric's share
     table = [s for d in dims for s in asked[d] + asked[d][-1:] * (size - len(asked[d]))]
+    kind = distinct.schema["value"].dataType.simpleString()
     in_range = F.lit(False)
     place = F.lit(None).cast("int")
+
+    def array(numbers: list[int]):
+        return F.split(F.lit(",".join(map(str, numbers))), ",").cast(f"array<{kind}>")
+
     for i, d in enumerate(dims):
         mine = F.col("dimension") == d
         # lets Spark skip cached batches that lie outside
-        in_range |= mine & F.col("value").between(asked[d][0].start, tops[d])
+        in_range |= mine & F.col("value").between(
+            F.lit(str(asked[d][0].start)).cast(kind), F.lit(str(tops[d])).cast(kind))
         place = F.when(mine, i * size).otherwise(place)
     found = distinct.where(in_range).select(
         "value", "weight", place.alias("place"),
-        _array([s.start for s in table]).alias("starts"),
-        _array([s.width for s in table]).alias("widths"))
-    for i in reversed(range(halvings)):
-        found = found.withColumn("place", F.expr(
-            f"place + IF(value >= starts[place + {1 << i}], {1 << i}, 0)"))
-    found = found.selectExpr("value", "weight", "place", "value - starts[place] AS past",
-                             "widths[place] AS width")
-    found = found.selectExpr(
-        "value", "weight", "place", "IF(width = 0, 0, past div greatest(width, 1)) AS part",
-        "IF(width = 0, 0, past % greatest(width, 1)) AS offset")
-    total, squares = _sums(widest, rows)
-    binned = found.groupBy("place", "part").agg(
-        F.sum("weight").alias("rows"), F.expr(f"sum({total})").alias("total"),
-        F.array(*[F.expr(f"sum({sql})") for sql in squares.values()]).alias("squares"),
-        F.min("value").alias("low"), F.max("value").alias("high"),
-        F.count(F.lit(1)).alias("distinct"))
+        array([s.start for s in table]).alias("starts"),
+        array([s.width for s in table]).alias("widths"))
+    sums, factors = sum_bins(found, [], halvings, widest, rows)
     out: dict[str, list[Bin]] = {d: [] for d in dims}
-    for r in binned.collect():
+    for r in sums.collect():
         segment, dim = table[r["place"]], dims[r["place"] // size]
-        if segment.width == 0:
-            continue
-        origin = origins[dim]
-        base = segment.start + r["part"] * segment.width - origin
-        n, s = r["rows"], int(r["total"])
-        ss = sum(factor * int(v) for factor, v in zip(squares, r["squares"]))
-        out[dim].append(Bin(n, s + n * base, ss + 2 * base * s + n * base * base,
-                            r["low"] - origin, r["high"] - origin, r["distinct"]))
+        if segment.width:
+            out[dim].append(to_bin(r, segment, origins[dim], factors))
     return out
 
 
-def fit_bands(points: DataFrame, k: int = 5, tolerance: float | None = None,
-              dimensions: list[str] | None = None) -> dict[str, BandFit]:
-    """Fit k least-squares bands per dimension of (dimension, value) rows.
+def fit_band_counts(points: DataFrame, band_counts: list[int], tolerance: float | None = None,
+                    dimensions: list[str] | None = None) -> dict[str, dict[int, BandFit]]:
+    """The least-squares fits of each dimension for several numbers of bands, found in the same jobs.
 
-    ``points`` holds one row per input row and metric, values as integers and
-    no NULLs. With ``tolerance`` set, refinement stops as soon as the best
-    split found is provably within that fraction of the optimum.
-    Raises ValueError for a dimension without any value.
+    Fits are keyed by their number of bands, which is no larger than that of distinct values.
+    Otherwise as ``fit_bands``.
     """
-    if k < 1:
-        raise ValueError("k must be at least 1")
+    if min(band_counts) < 1:
+        raise ValueError("the number of bands must be at least 1")
     # Sorted within partitions so that cached batches have narrow value ranges.
     distinct = (distinct_weights(points).sortWithinPartitions("dimension", "value")
                 .persist(StorageLevel.MEMORY_AND_DISK))
     try:
-        return _fit(distinct, k, tolerance, dimensions)
+        return _fit(distinct, band_counts, tolerance, dimensions)
     finally:
         distinct.unpersist()
 
 
-class _Metric:
-    """Progress of one metric's fit: its bins so far and where limits may lie."""
+def fit_bands(points: DataFrame, k: int = 5, tolerance: float | None = None,
+              dimensions: list[str] | None = None) -> dict[str, BandFit]:
+    """Fit k least-squares bands per dimension of (dimension, value) rows.
 
-    def __init__(self, dim: str, summary, k: int):
-        self.dim, self.origin = dim, summary["low"]
-        self.span = summary["high"] - summary["low"]
-        self.bands = min(k, summary["distinct"])
-        self.ranges = [(-1, self.span)] * (self.bands - 1)
+    ``points`` holds one row per input row and metric, values as integers (bigint, or
+    decimal without places for larger ones) and no NULLs. With ``tolerance`` set,
+    refinement stops as soon as the best split found is provably within that fraction of the
+    optimum. Raises ValueError for a dimension without any value.
+    """
+    fits = fit_band_counts(points, [k], tolerance, dimensions)
+    return {dim: fit for dim, found in fits.items() for fit in found.values()}
+
+
+def _common(bins: list[Bin], searches: list[list[Bin]]) -> list[Bin]:
+    """The bins joined as far as all searches have joined them, and open where one of them needs it."""
+    ends = {b.high for found in searches for b in found}
+    wanted = {b.low for found in searches for b in found if b.open}
+    out: list[Bin] = []
+    for b in bins:
+        b = replace(b, open=b.low in wanted)
+        if out and out[-1].high not in ends:
+            out[-1] = out[-1].joined(b)
+        else:
+            out.append(b)
+    return out
+
+
+class Metric:
+    """Progress of one metric's fits: its bins so far and where limits may lie, per number of bands."""
+
+    def __init__(self, dim: str, summary, band_counts: list[int]):
+        self.dim, self.origin = dim, int(summary["low"])
+        self.span = int(summary["high"]) - self.origin
+        self.pending = {k: [(-1, self.span)] * (k - 1)
+                        for k in {min(k, summary["distinct"]) for k in band_counts}}
+        self.fits: dict[int, BandFit] = {}
         self.bins: list[Bin] = []
         self.asked: list[Bin] = []
         self.levels = 0
@@ -171,10 +226,10 @@ class _Metric:
             self.segments, self.widest = [Segment(self.origin, 1)], 1
         else:
             # Quantile edges resolve the bulk of the values, even ones keep outliers apart.
-            starts = {self.origin + i * width for i in range(BINS)} | set(summary["cuts"])
+            starts = {self.origin + i * width for i in range(BINS)} | set(map(int, summary["cuts"]))
             self.segments = [Segment(s, width) for s in sorted(starts)]
             self.widest = width
-        self.top = summary["high"]
+        self.top = int(summary["high"])
 
     def look_into(self) -> None:
         """Ask for finer bins where a limit may lie.
@@ -201,54 +256,63 @@ class _Metric:
                          if after is None or after.start > s.start]
         self.top = self.origin + self.asked[-1].high
 
-    def take(self, finer: list[Bin], tolerance: float | None) -> BandFit | None:
-        """Search again with the finer bins; the fit once it is settled."""
+    def take(self, finer: list[Bin], tolerance: float | None = None) -> bool:
+        """Search again with the finer bins; whether all fits are settled."""
         self.levels += 1
         replaced = {b.low for b in self.asked}
         bins = sorted([b for b in self.bins if b.low not in replaced] + finer,
                       key=lambda b: b.low)
-        found = search(bins, self.bands, self.ranges)
-        exact = not found.unsettled
-        near = (tolerance is not None and len(bins) >= self.bands
-                and found.cost <= (1 + tolerance) * found.lower_bound)
-        if not exact and not near:
-            self.bins, self.ranges = found.bins, found.ranges
+        searches = []
+        for bands, ranges in list(self.pending.items()):
+            found = search(bins, bands, ranges)
+            exact = not found.unsettled
+            near = (tolerance is not None and len(bins) >= bands
+                    and found.cost <= (1 + tolerance) * found.lower_bound)
+            if not exact and not near:
+                self.pending[bands] = found.ranges
+                searches.append(found.bins)
+                continue
+            del self.pending[bands]
+            starts = [0] + found.ends[:-1]
+            self.fits[bands] = BandFit(
+                self.dim, [bins[e - 1].high + self.origin for e in found.ends],
+                [sum(b.rows for b in bins[s:e]) for s, e in zip(starts, found.ends)],
+                found.cost, found.lower_bound, exact, self.levels)
+        if searches:
+            self.bins = _common(bins, searches)
             self.look_into()
-            return None
-        starts = [0] + found.ends[:-1]
-        return BandFit(self.dim, [bins[e - 1].high + self.origin for e in found.ends],
-                       [sum(b.rows for b in bins[s:e]) for s, e in zip(starts, found.ends)],
-                       found.cost, found.lower_bound, exact, self.levels)
+        return not searches
 
 
-def _fit(distinct: DataFrame, k: int, tolerance: float | None,
-         dimensions: list[str] | None) -> dict[str, BandFit]:
-    # One job: size and range of each metric, and approximate quantiles of its
-    # distinct values, which become the first level's bin edges.
+def summarized(distinct: DataFrame) -> DataFrame:
+    """Size and range of each metric, and approximate quantiles of its distinct values.
+
+    The quantiles become the first level's bin edges.
+    """
     fractions = ", ".join(repr(i / BINS) for i in range(1, BINS))
-    summary = {r["dimension"]: r for r in distinct.groupBy("dimension").agg(
+    return distinct.groupBy("dimension").agg(
         F.count(F.lit(1)).alias("distinct"), F.min("value").alias("low"),
         F.max("value").alias("high"), F.sum("weight").alias("rows"),
-        F.expr(f"percentile_approx(value, array({fractions}), {QUANTILE_ACCURACY})")
-        .alias("cuts")).collect()}
+        F.expr(f"percentile_approx(value, array({fractions}), {QUANTILE_ACCURACY})").alias("cuts"))
+
+
+def _fit(distinct: DataFrame, band_counts: list[int], tolerance: float | None,
+         dimensions: list[str] | None) -> dict[str, dict[int, BandFit]]:
+    summary = {r["dimension"]: r for r in summarized(distinct).collect()}
     dims = dimensions if dimensions is not None else sorted(summary)
     for dim in dims:
         if dim not in summary:
             raise ValueError(f"cannot fit bands for '{dim}': the metric has no value")
-    origins = {d: summary[d]["low"] for d in dims}
+    origins = {d: int(summary[d]["low"]) for d in dims}
     rows = max((summary[d]["rows"] for d in dims), default=0)
-    pending = {d: _Metric(d, summary[d], k) for d in dims}
-    fits: dict[str, BandFit] = {}
+    metrics = {d: Metric(d, summary[d], band_counts) for d in dims}
+    pending = dict(metrics)
     while pending:
         binned = _bin_values(distinct, {d: m.segments for d, m in pending.items()},
                              {d: m.top for d, m in pending.items()}, origins, rows,
                              max(m.widest for m in pending.values()))
-        for d, metric in list(pending.items()):
-            fit = metric.take(binned[d], tolerance)
-            if fit is not None:
-                fits[d] = fit
-                del pending[d]
-    return fits
+        pending = {d: m for d, m in pending.items() if not m.take(binned[d], tolerance)}
+    return {d: m.fits for d, m in metrics.items()}
 
 
 def to_decimal(value: int, scale: int) -> Decimal:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rfmkit.functions.bands import score_by_limits
-from rfmkit.functions.dates import encode_date
+from rfmkit.functions.dates import encode_date, yyyymmdd
 from rfmkit.operators.banding import BandFit, fit_bands, to_decimal
 
 DIMENSIONS = ("recency", "frequency", "monetary")
@@ -38,22 +38,38 @@ def metric_value(dimension: str, date_encoding: str = "yyyymmdd") -> Column:
     raise ValueError(f"unknown dimension '{dimension}'")
 
 
-def _units(dimension: str, date_encoding: str) -> Column:
-    value = metric_value(dimension, date_encoding)
-    if SCALE[dimension]:
-        value = value * F.lit(10 ** SCALE[dimension])
-    return value.cast("long")
+def _units_type(df: DataFrame, dimensions: Iterable[str]) -> str:
+    """bigint, or a decimal if the largest amount is too large for it.
+
+    Only amounts of a type that allows such numbers are looked at.
+    """
+    if "monetary" in dimensions:
+        kind = df.schema["amount"].dataType
+        if isinstance(kind, T.DecimalType) and kind.precision > 18:
+            largest = df.agg(F.max(F.abs("amount"))).first()[0]
+            if largest is not None and largest * 10 ** SCALE["monetary"] >= 1 << 62:
+                return "decimal(38,0)"
+    return "bigint"
 
 
 def metric_points(df: DataFrame, dimensions: Iterable[str] = DIMENSIONS,
-                  date_encoding: str = "yyyymmdd") -> DataFrame:
+                  date_encoding: str = "yyyymmdd", group: Column | None = None) -> DataFrame:
     """(dimension, value) rows, one per input row and non-NULL metric.
 
-    All metrics go through one frame so that they share every fitting job.
+    All metrics go through one frame so that they share every fitting job. With ``group``,
+    a text, its value and a colon stand before the dimension.
     """
     dims = list(dimensions)
-    pairs = F.array(*[F.struct(F.lit(d).alias("dimension"), _units(d, date_encoding)
-                               .alias("value")) for d in dims])
+    kind = _units_type(df, dims)
+
+    def units(dimension: str) -> Column:
+        value = metric_value(dimension, date_encoding)
+        return (value * F.lit(10 ** SCALE[dimension]) if SCALE[dimension] else value).cast(kind)
+
+    def name(dimension: str) -> Column:
+        return F.lit(dimension) if group is None else F.concat(group, F.lit(f":{dimension}"))
+
+    pairs = F.array(*[F.struct(name(d).alias("dimension"), units(d).alias("value")) for d in dims])
     return (df.select(F.inline(pairs))
             .where(F.col("value").isNotNull()))
 
@@ -206,3 +222,17 @@ def fit_rfm(df: DataFrame, k: int = 5, dimensions: Iterable[str] = DIMENSIONS,
         costs={d: fits[d].cost for d in dims},
         date_encoding=date_encoding,
     )
+
+
+def score_summary(summary: DataFrame) -> DataFrame:
+    """An account summary with date_key and the scores of its own fit.
+
+    A metric that no account has is scored NULL. ``summary`` is read more than once and should
+    be a stored table.
+    """
+    source = {"recency": "last_date", "frequency": "num_tickets", "monetary": "amount"}
+    seen = summary.agg(*(F.count(metric).alias(dim) for dim, metric in source.items())).first()
+    model = fit_rfm(summary, dimensions=[dim for dim in source if seen[dim]])
+    unscored = {SCORE_OF[dim]: F.lit(None).cast("int") for dim in source if not seen[dim]}
+    scored = model.transform(summary.withColumn("date_key", yyyymmdd("last_date"))).withColumns(unscored)
+    return scored.select("account_id", "last_date", "date_key", "num_tickets", "amount", *SCORE_OF.values())

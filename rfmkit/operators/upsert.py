@@ -19,84 +19,44 @@ recent tickets cheap on a large ledger.
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rfmkit.operators.summary import aggregate_distinct, distinct_tickets, merge_summaries
-
-MARKER = "_COMMITTED"
+from rfmkit.operators.versions import VersionedFolder
 
 
-class SummaryStore:
+class SummaryStore(VersionedFolder):
     """Summary versions under a root folder."""
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-
-    def _fs(self):
-        jvm = self.spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(self.root)
-        return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), jvm
-
-    def versions(self) -> list[int]:
-        """Committed version numbers, ascending."""
-        fs, jvm = self._fs()
-        root = jvm.org.apache.hadoop.fs.Path(self.root)
-        if not fs.exists(root):
-            return []
-        out = []
-        for status in fs.listStatus(root):
-            name = status.getPath().getName()
-            if not name.startswith("v"):
-                continue
-            marker = jvm.org.apache.hadoop.fs.Path(status.getPath(), MARKER)
-            if fs.exists(marker):
-                out.append(int(name[1:].split("-")[0]))
-        return sorted(out)
-
-    def _folder(self, version: int) -> str | None:
-        fs, jvm = self._fs()
-        root = jvm.org.apache.hadoop.fs.Path(self.root)
-        if not fs.exists(root):
-            return None
-        for status in fs.listStatus(root):
-            name = status.getPath().getName()
-            if name.startswith(f"v{version:05d}"):
-                if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), MARKER)):
-                    return status.getPath().toString()
-        return None
-
     def summary(self, version: int | None = None) -> DataFrame:
         """The summary of a committed version (the latest by default)."""
-        versions = self.versions()
-        if not versions:
+        folders = self._folders()
+        if not folders:
             raise ValueError(f"no committed summary under {self.root}")
-        v = versions[-1] if version is None else version
-        return self.spark.read.parquet(f"{self._folder(v)}/summary")
+        return self.spark.read.parquet(f"{folders[max(folders) if version is None else version]}/summary")
 
     def ledger(self) -> DataFrame:
         """All ticket_ids counted so far."""
-        paths = [f"{self._folder(v)}/ledger" for v in self.versions()]
-        return self.spark.read.parquet(*paths)
+        return self.spark.read.parquet(*(f"{folder}/ledger" for folder in self._folders().values()))
 
     def _commit(self, version: int, summary: DataFrame, ledger: DataFrame) -> str:
-        folder = f"{self.root}/v{version:05d}-{uuid.uuid4().hex[:8]}"
+        folder = self._new_folder(version)
         summary.write.mode("errorifexists").parquet(f"{folder}/summary")
         ledger.write.mode("errorifexists").parquet(f"{folder}/ledger")
-        fs, jvm = self._fs()
-        fs.create(jvm.org.apache.hadoop.fs.Path(folder, MARKER)).close()
+        self._mark(folder)
         return folder
 
     def initialise(self, tickets: DataFrame) -> int:
         """Write version 0 from a first load of tickets."""
         if self.versions():
             raise ValueError(f"{self.root} already holds a summary")
-        unique = distinct_tickets(tickets)
-        self._commit(0, aggregate_distinct(unique),
-                     unique.select("ticket_id").sortWithinPartitions("ticket_id"))
+        unique = distinct_tickets(tickets).persist()
+        try:
+            self._commit(0, aggregate_distinct(unique),
+                         unique.select("ticket_id").sortWithinPartitions("ticket_id"))
+        finally:
+            unique.unpersist()
         return 0
 
     def merge(self, tickets: DataFrame) -> int:

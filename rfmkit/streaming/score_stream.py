@@ -13,12 +13,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rfmkit.functions.dates import yyyymmdd
-from rfmkit.operators.scoring import SCORE_OF, fit_rfm
+from rfmkit.operators.scoring import score_summary
 from rfmkit.session import new_work_path, table_path
 from rfmkit.streaming.summary_stream import current_summary, run_summary_stream
 
-METRIC_OF = {"recency": "last_date", "frequency": "num_tickets", "monetary": "amount"}
 SCORED_COLUMNS = ["account_id", "last_date", "date_key", "num_tickets", "amount",
                   "r_score", "f_score", "m_score"]
 
@@ -29,12 +27,7 @@ def rescore(spark: SparkSession, updates_root: str, scores_root: str, batch_id:
     A metric that no account has yet is scored NULL.
     """
     summary = current_summary(spark, updates_root, up_to_batch=batch_id)
-    seen = summary.agg(*(F.count(metric).alias(dim) for dim, metric in METRIC_OF.items())).first()
-    model = fit_rfm(summary, dimensions=[dim for dim in METRIC_OF if seen[dim]])
-    unscored = {SCORE_OF[dim]: F.lit(None).cast("int") for dim in METRIC_OF if not seen[dim]}
-    scored = model.transform(summary.withColumn("date_key", yyyymmdd("last_date"))).withColumns(unscored)
-    scored.select(*SCORED_COLUMNS).write.mode("overwrite").parquet(
-        f"{scores_root}/batch={batch_id}")
+    score_summary(summary).write.mode("overwrite").parquet(f"{scores_root}/batch={batch_id}")
 
 
 def latest_scores(spark: SparkSession, scores_root: str) -> DataFrame:
