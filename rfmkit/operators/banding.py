@@ -22,7 +22,7 @@ from dataclasses import dataclass, replace
 from decimal import Decimal
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rfmkit.operators.band_search import Bin, search
@@ -92,6 +92,16 @@ def _sums(widest: int, rows: int) -> tuple[dict[int, str], dict[int, str]]:
             {f: " + ".join(terms) for f, terms in squares.items()})
 
 
+def exact_sums(widest: int, rows: int) -> tuple[list[Column], tuple[list[int], list[int]]]:
+    """Aggregates totals and squares over the columns offset and weight, and the factors of their parts.
+
+    Offsets are from 0 to ``widest``, and there are at most ``rows`` of them.
+    """
+    sums = _sums(widest, rows)
+    return [F.array(*[F.expr(f"sum({sql})") for sql in parts.values()]).alias(name)
+            for parts, name in zip(sums, ("totals", "squares"))], ([*sums[0]], [*sums[1]])
+
+
 def sum_bins(rows: DataFrame, keys: list[str], halvings: int, widest: int,
              most_rows: int) -> tuple[DataFrame, tuple[list[int], list[int]]]:
     """Sums of the values in each bin, and the factors of their parts.
@@ -106,21 +116,18 @@ def sum_bins(rows: DataFrame, keys: list[str], halvings: int, widest: int,
     rows = rows.selectExpr(*keys, "value", "weight", "place", "value - starts[place] AS past",
                            "widths[place] AS width")
     rows = rows.selectExpr(
-        *keys, "value", "weight", "place", "IF(width = 0, 0, past div greatest(width, 1)) AS part",
+        *keys, "value", "weight", "place", "IF(width = 0, 0, past - past % greatest(width, 1)) AS part",
         "IF(width = 0, 0, past % greatest(width, 1)) AS offset")
-    totals, squares = _sums(widest, most_rows)
+    parts, factors = exact_sums(widest, most_rows)
     sums = rows.groupBy(*keys, "place", "part").agg(
-        F.sum("weight").alias("rows"),
-        F.array(*[F.expr(f"sum({sql})") for sql in totals.values()]).alias("totals"),
-        F.array(*[F.expr(f"sum({sql})") for sql in squares.values()]).alias("squares"),
-        F.min("value").alias("low"), F.max("value").alias("high"),
+        F.sum("weight").alias("rows"), *parts, F.min("value").alias("low"), F.max("value").alias("high"),
         F.count(F.lit(1)).alias("distinct"))
-    return sums, ([*totals], [*squares])
+    return sums, factors
 
 
 def to_bin(r, segment: Segment, origin: int, factors: tuple[list[int], list[int]]) -> Bin:
     """One row of ``sum_bins`` with its sums taken from the metric's smallest value."""
-    base = segment.start + int(r["part"]) * segment.width - origin
+    base = segment.start + int(r["part"]) - origin
     n = int(r["rows"])
     s, ss = (sum(f * int(v) for f, v in zip(own, r[name])) for own, name in zip(factors, ("totals", "squares")))
     return Bin(n, s + n * base, ss + 2 * base * s + n * base * base,

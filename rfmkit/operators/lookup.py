@@ -12,16 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rfmkit.functions.ids import lookup_key, strip_space, well_formed
-from rfmkit.operators.writeback import stored
 
 
 def profile_keys(profiles: DataFrame) -> DataFrame:
-    """(key, profile_id, account_id): one profile per lower-cased id."""
-    return (profiles.select(F.lower("id").alias("key"), F.col("id").alias("profile_id"),
-                            "account_id")
-            .groupBy("key")
-            .agg(F.min_by(F.struct("profile_id", "account_id"), F.col("profile_id")).alias("p"))
-            .select("key", "p.profile_id", "p.account_id"))
+    """(key, profile_id, account_id): every profile under its lower-cased id, which no two share."""
+    return profiles.select(F.lower("id").alias("key"), F.col("id").alias("profile_id"), "account_id")
 
 
 def lookup_profile(profiles: DataFrame, id_text: str | None) -> DataFrame:
@@ -40,7 +35,7 @@ def lookup_profile(profiles: DataFrame, id_text: str | None) -> DataFrame:
 def resolve_requests(requests: DataFrame, profiles: DataFrame) -> DataFrame:
     """One row per request with the matched profile and its account."""
     keyed = requests.withColumn("key", lookup_key("id_user"))
-    joined = keyed.join(stored(profile_keys(profiles), "profile_keys"), "key", "left")
+    joined = keyed.join(profile_keys(profiles), "key", "left")
     return joined.select("request_id", "requested_at", "id_user", "profile_id", "account_id",
                          F.col("profile_id").isNotNull().alias("matched"))
 

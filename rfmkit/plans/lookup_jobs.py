@@ -15,6 +15,8 @@ from rfmkit.sources.tables import (read_account_totals, read_cut_points, read_lo
                                    read_profiles)
 
 SCORES = ["r_score", "f_score", "m_score"]
+# Tasks over which the lookups of one account are spread.
+SPREAD = 16
 
 
 def first_requested_id(spark: SparkSession, base_dir: str) -> str | None:
@@ -84,14 +86,18 @@ SELECT request_id, id_user, reason FROM c WHERE reason IS NOT NULL
 
 def _best_fitted_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     scored, _ = score_totals(spark, base_dir)
-    return stored(best_scores_per_key(scored.select("account_id", *SCORES)).drop("_scored"), "best_scores")
+    return best_scores_per_key(scored.select("account_id", *SCORES)).drop("_scored")
 
 
 def predict_rfm(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Each request answered with the fitted scores of the requested account."""
-    resolved = lookup_requests_resolve(spark, base_dir)
-    best = _best_fitted_scores(spark, base_dir)
-    return (resolved.join(best, "account_id", "left")
+    """Each request answered with the fitted scores of the requested account; nothing is written.
+
+    Spark does not split a busy key beside an aggregate, so the requests of each account are
+    dealt to SPREAD tasks that each get its scores.
+    """
+    resolved = lookup_requests_resolve(spark, base_dir).withColumn("_task", F.pmod("request_id", F.lit(SPREAD)).cast("int"))
+    best = _best_fitted_scores(spark, base_dir).withColumn("_task", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
+    return (resolved.join(best, ["account_id", "_task"], "left")
             .select("request_id", "profile_id", "account_id", *SCORES))
 
 
@@ -109,7 +115,7 @@ FROM resolved r LEFT JOIN best b ON r.account_id = b.account_id
 def profile_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every profile with its account's current fitted scores."""
     profiles = read_profiles(spark, base_dir)
-    best = _best_fitted_scores(spark, base_dir)
+    best = stored(_best_fitted_scores(spark, base_dir), "best_scores")
     return (profiles.join(best, "account_id", "left")
             .select("id", "account_id", "product", "status", *SCORES))
 
