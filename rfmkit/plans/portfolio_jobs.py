@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from rfmkit.functions.dates import utc_date
 from rfmkit.operators.scoring import score_summary
-from rfmkit.operators.summary import summarize_tickets
+from rfmkit.operators.summary import distinct_tickets, summarize_tickets
 from rfmkit.operators.writeback import best_scores_per_key, stored
 from rfmkit.plans.account_jobs import SCORED, score_totals
 from rfmkit.plans.lookup_jobs import PROFILE_SCORES_SQL, SCORES, profile_scores
@@ -140,3 +140,40 @@ SELECT DISTINCT b.account_id, 'UPDATE account_totals SET r_score = ' || coalesce
 FROM best b JOIN account_totals t ON t.account_id = b.account_id
 WHERE (t.r_score, t.f_score, t.m_score) IS DISTINCT FROM (b.r, b.f, b.m)
 """
+
+
+def cohort_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per starting month and months since: how many of its accounts are active, and what they pay.
+
+    Tickets are first summed per account and month, so neither a busy account nor a large cohort weighs much.
+    """
+    tickets = distinct_tickets(read_tickets(spark, base_dir)).where(F.col("account_id").isNotNull())
+    monthly = stored(tickets.groupBy("account_id", F.trunc(utc_date("ticket_ts"), "month").alias("month")).agg(
+        F.sum("amount").alias("amount")), "monthly_tickets")
+    start = F.min("month").over(Window.partitionBy("account_id"))
+    cohorts = monthly.withColumn("cohort_month", start).groupBy("cohort_month", "month").agg(
+        F.count(F.lit(1)).alias("active_accounts"), F.sum("amount").alias("amount"))
+    last = monthly.agg(F.max("month")).first()[0]
+    # From here on there is at most one row for each two months.
+    since = F.months_between("month", "cohort_month").cast("int")
+    sizes = cohorts.where("month = cohort_month").select("cohort_month", F.col("active_accounts").alias("cohort_accounts"))
+    every = sizes.withColumn("months_since", F.explode(F.sequence(F.lit(0), F.months_between(F.lit(last), "cohort_month").cast("int"))))
+    found = every.join(cohorts.withColumn("months_since", since).drop("month"), ["cohort_month", "months_since"], "left")
+    active = F.coalesce("active_accounts", F.lit(0)).cast("long")
+    return found.select("cohort_month", "months_since", "cohort_accounts", active.alias("active_accounts"),
+                        (active / F.col("cohort_accounts")).alias("retention"),
+                        F.coalesce("amount", F.lit(0)).cast("decimal(28,2)").alias("amount"))
+
+
+COHORT_RETENTION_SQL = """
+WITH u AS (SELECT any_value(account_id) AS account_id, any_value(ticket_ts) AS ticket_ts, any_value(amount) AS amount FROM tickets GROUP BY ticket_id),
+t AS (SELECT account_id, CAST(date_trunc('month', ticket_ts AT TIME ZONE 'UTC') AS DATE) AS month, amount FROM u WHERE account_id IS NOT NULL),
+c AS (SELECT account_id, min(month) AS cohort_month FROM t GROUP BY account_id),
+s AS (SELECT cohort_month, count(*) AS n FROM c GROUP BY cohort_month),
+m AS (SELECT cohort_month, n, unnest(generate_series(0, date_diff('month', cohort_month, (SELECT max(month) FROM t)))) AS k FROM s),
+a AS (SELECT cohort_month, date_diff('month', cohort_month, month) AS k, count(DISTINCT account_id) AS active, sum(amount) AS amount
+      FROM t JOIN c USING (account_id) GROUP BY 1, 2)
+SELECT m.cohort_month, CAST(m.k AS INTEGER) AS months_since, CAST(n AS BIGINT) AS cohort_accounts, CAST(coalesce(active, 0) AS BIGINT) AS active_accounts,
+       coalesce(active, 0) / n AS retention, CAST(coalesce(amount, 0) AS DECIMAL(28,2)) AS amount
+FROM m LEFT JOIN a ON a.cohort_month = m.cohort_month AND a.k = m.k
+"""
