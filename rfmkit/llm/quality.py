@@ -11,20 +11,30 @@ from pyspark.sql import functions as F
 
 from rfmkit.session import table_path
 
-#: A line without closing punctuation passes if it has at least so many words.
+#: A line without closing punctuation passes if it has at least so many words or is source code.
 LONG_LINE_WORDS = 8
 #: A document is rejected if its lines lose more than this share of its characters.
 MOST_LOST = 0.5
 MIN_WORDS = 50
 #: Most words, in percent, that may lie in repeated three-word windows.
 MOST_REPEATED = 50
-#: Lines made of site navigation, in lower case.
-NAVIGATION = r"^\W*((home|menu|login|log in|sign in|sign up|register|search|contact|about|next|previous|back|top|share|print|help)\W*)+$"
+#: Characters that end a sentence in any script, with closing quotes and brackets after them; looked for in a line's last eight.
+SENTENCE_END = r"""[.!?:;…。！？｡．।॥؟؛۔։՜՞።፧៖។៕၊။།༎᙮]["'”’»)\]」』]*$"""
+#: Lines of source code: indented, ending in a bracket, comma or backslash, a comment, or an assignment.
+CODE = r"^(\t| {2,})\S|[{}()\[\],\\]\s*$|^\s*(#|//|/\*|--)|\w\s*[-+*/:]?=\s*\S"
+#: Lines made of site navigation, in lower case: English, German, French and Spanish.
+NAVIGATION = (r"^\W*((home|menu|login|log in|sign in|sign up|register|search|contact|about|next|previous|back|top|share|print|help|"
+              r"startseite|menü|anmelden|registrieren|suche|kontakt|weiter|zurück|drucken|teilen|hilfe|impressum|"
+              r"accueil|connexion|rechercher|suivant|précédent|retour|imprimer|partager|aide|"
+              r"inicio|menú|iniciar sesión|buscar|contacto|siguiente|anterior|volver|imprimir|compartir|ayuda)\W*)+$")
 #: Characters from which on a line is a paragraph, where a boilerplate phrase may be part of what it says.
 PARAGRAPH = 120
-#: Phrases of lines that sites put on every page, in lower case.
-BOILERPLATE = (r"all rights reserved|terms of (use|service)|privacy policy|cookie policy|we use cookies|accept cookies|"
-               r"enable javascript|subscribe to our newsletter|click here|lorem ipsum")
+#: Phrases of lines that sites put on every page, in lower case: English, German, French and Spanish.
+BOILERPLATE = (r"\b(all rights reserved|terms of (use|service)|privacy policy|cookie policy|we use cookies|accept cookies|"
+               r"enable javascript|subscribe to our newsletter|click here|lorem ipsum|"
+               r"alle rechte vorbehalten|nutzungsbedingungen|datenschutzerklärung|wir verwenden cookies|hier klicken|"
+               r"tous droits réservés|conditions d.utilisation|politique de confidentialité|nous utilisons des cookies|cliquez ici|"
+               r"todos los derechos reservados|términos de uso|política de privacidad|(usamos|utilizamos) cookies|haga clic aquí)")
 SPACE = " \t\n\x0b\f\r"
 
 
@@ -50,8 +60,8 @@ def judged(docs: DataFrame) -> DataFrame:
 
     Words are runs of anything but white space; a null text has none. Added columns:
     n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed, kept and
-    clean_text, the lines that pass. A line fails if it is short and ends without
-    punctuation, is navigation, or holds a boilerplate phrase and is no paragraph or
+    clean_text, the lines that pass; repeated rows are judged each, and an empty table stays
+    empty. A line fails if it is short, ends without punctuation and is no source code, is navigation, or holds a boilerplate phrase and is no paragraph or
     consists mostly of such phrases; blank lines pass.
     """
     text = F.coalesce("row.text", F.lit(""))
@@ -71,7 +81,7 @@ def judged(docs: DataFrame) -> DataFrame:
     boilerplate = lambda line: line.rlike(BOILERPLATE) & (
         (F.length(line) < PARAGRAPH) | (2 * F.length(F.regexp_replace(line, BOILERPLATE, "")) < F.length(line)))
     passes = lambda line: (F.btrim(line, F.lit(SPACE)) == "") | (
-        (low(line).rlike(r"""[.!?:;…。！？]["'”’»)\]]*$""") | (F.size(F.split(low(line), r"\s+")) >= LONG_LINE_WORDS))
+        (F.substring(F.btrim(line, F.lit(SPACE)), -8, 8).rlike(SENTENCE_END) | (F.size(F.split(low(line), r"\s+")) >= LONG_LINE_WORDS) | line.rlike(CODE))
         & ~boilerplate(low(line)) & ~((F.length(line) < 200) & low(line).rlike(NAVIGATION)))
     rows = rows.select(
         "row", F.size("words").cast("long").alias("n_words"), F.char_length(F.array_join("words", "")).cast("long").alias("word_chars"),
@@ -84,7 +94,10 @@ def judged(docs: DataFrame) -> DataFrame:
 
 
 def clean_documents(docs: DataFrame) -> DataFrame:
-    """The documents that are kept, with the lines that pass; n_chars, if there is one, is counted anew."""
+    """The documents that are kept, with the lines that pass; n_chars, if there is one, is counted anew.
+
+    Null texts go, as they have no words, and repeated rows all stay or all go.
+    """
     new = {"text": F.col("clean_text"), "n_chars": F.char_length("clean_text").cast("long")}
     row = F.struct(*(new.get(name, F.col("row")[name]).alias(name) for name in docs.columns))
     # Not a filter: Spark would move it below the steps above and repeat them all inside it.

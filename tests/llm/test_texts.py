@@ -176,6 +176,18 @@ def test_similar_licences_are_told_apart(documents):
     assert {r.doc_id for r in found if r.score == 0} == {k for k, labels in enumerate(texts.values()) if not labels}
 
 
+def test_good_texts_in_other_scripts_and_source_code_are_kept(documents):
+    # Short sentences and functions made up for the test, each different so that none repeats.
+    hindi = "\n".join(f"यह वाक्य{k} अच्छा{k} है{k}।" for k in range(20))
+    arabic = "\n".join(f"هل هذا{k} صحيح{k} الآن{k}؟" for k in range(20))
+    code = "\n".join(f"def area{k}(width{k}):\n    scaled{k} = width{k} * {k}\n    return scaled{k} + {k}\n" for k in range(20))
+    menu = "\n".join(["Startseite | Suche | Kontakt", "Accueil > Rechercher", "Inicio Buscar Ayuda"] + [f"Angebot{k} heute{k}" for k in range(60)])
+    found = {r.row.doc_id: r for r in quality.judged(documents([(1, hindi), (2, arabic), (3, code), (4, menu)])).collect()}
+    assert [found[k].kept for k in (1, 2, 3, 4)] == [True, True, True, False]
+    assert [found[k].clean_text for k in (1, 2, 3)] == [hindi, arabic, code]
+    assert not any(word in found[4].clean_text for word in ("Startseite", "Accueil", "Inicio"))
+
+
 def test_language_of_held_out_texts(spark, documents):
     rng = random.Random(4)
     syllables = {"aa": ["ka", "lo", "mi", "tu"], "bb": ["sch", "en", "der", "ung"], "cc": ["ção", "os", "que", "inh"]}
