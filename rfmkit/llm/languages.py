@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import math
 import re
-from collections import defaultdict
-from collections.abc import Iterator
+from array import array
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -13,15 +14,16 @@ from pyspark.core.broadcast import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rfmkit.llm.common import kind_of, slices
+from rfmkit.llm.common import kind_of, saved, slices
 from rfmkit.session import table_path
 
 UNDETERMINED = "und"
 #: About so many different labelled texts of each language are learned from, chosen evenly by a hash of their text.
 TRAINING_DOCUMENTS = 20_000
-#: Most frequent words learned of each language, and most languages.
+#: Most frequent words learned of each language; None learns all.
 WORDS_PER_LANGUAGE = 30_000
-MOST_LANGUAGES = 200
+#: Words that occur once are left out if a language has this many others; they are mostly names and typing errors.
+ENOUGH_WORDS = 1_000
 #: Lengths of letter groups, longest first; a word's edges count as letters.
 GROUPS = (5, 4, 3, 2, 1)
 WORD = re.compile(r"[^\W\d_]+")
@@ -30,26 +32,33 @@ WORDS_KEPT = 1_000_000
 
 
 class Scores(dict):
-    """Row number of each word in ``table``, which has the log frequency of the word in each language.
+    """Number of each word in flat tables that say in which languages it occurs, and how much that speaks for them.
 
-    A word that was not learned gets the mean of its longest letter groups that were.
+    A word's log frequency in a language is a base value, the same for all words that do not occur there,
+    plus a gain if it does. So a word takes room only for its own languages. A word that
+    was not learned gets the mean of its longest letter groups that were.
     """
 
     def __init__(self, counts: list[tuple[str, str, int]]):
+        super().__init__()
         self.languages = sorted({lang for lang, _, _ in counts})
         place = {lang: k for k, lang in enumerate(self.languages)}
-        words = defaultdict(lambda: np.zeros(len(place)))
-        groups = {n: defaultdict(lambda: np.zeros(len(place))) for n in GROUPS}
+        words: dict[str, dict[int, int]] = {}
+        groups: dict[int, dict[str, dict[int, int]]] = {n: {} for n in GROUPS}
         for lang, word, count in counts:
-            words[word][place[lang]] += count
-            for n in GROUPS:
+            at = place[lang]
+            words.setdefault(word, {})[at] = count
+            for n, found in groups.items():
                 for group in self.letter_groups(word, n):
-                    groups[n][group][place[lang]] += count
-        self.groups = {n: self.logs(found) for n, found in groups.items()}
-        known = self.logs(words)
-        super().__init__({word: k for k, word in enumerate(known)})
-        self.known, self.used = len(known), len(known)
-        self.table = np.array([*known.values(), np.zeros(len(place))])
+                    own = found.setdefault(group, {})
+                    own[at] = own.get(at, 0) + count
+        # One base for words, one for each length of letter groups, and none for words of which nothing is known.
+        self.base = np.array([*(self.base_of(found) for found in (words, *groups.values())), np.zeros(len(place))])
+        self.groups = groups
+        self.first, self.count, self.kind, self.where, self.gain = (array(code) for code in "qqqqd")
+        for word, own in words.items():
+            self.add(word, 0, own.keys(), [self.gain_of(count) for count in own.values()])
+        self.known = len(self)
 
     @staticmethod
     def letter_groups(word: str, n: int) -> list[str]:
@@ -57,64 +66,85 @@ class Scores(dict):
         return [word[k:k + n] for k in range(len(word) - n + 1)]
 
     @staticmethod
-    def logs(counts: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
-        """Log of each language's relative frequency, smoothed, less the mean over languages."""
-        if not counts:
-            return {}
-        table = np.array([*counts.values()]) + 0.5
-        table = np.log(table / table.sum(axis=0))
-        return dict(zip(counts, table - table.mean(axis=1, keepdims=True), strict=True))
+    def gain_of(count: int) -> float:
+        return math.log(2 * count + 1)
+
+    def base_of(self, found: dict[str, dict[int, int]]) -> np.ndarray:
+        """Log frequency, smoothed, in each language of an item that does not occur there."""
+        total = np.full(len(self.languages), 0.5 * max(1, len(found)))
+        for own in found.values():
+            for at, count in own.items():
+                total[at] += count
+        return np.log(0.5 / total)
+
+    def add(self, word: str, kind: int, where: Iterable[int], gain: list[float]) -> int:
+        self.first.append(len(self.where))
+        self.where.extend(where)
+        self.gain.extend(gain)
+        self.count.append(len(gain))
+        self.kind.append(kind)
+        self[word] = len(self.first) - 1
+        return len(self.first) - 1
 
     def __missing__(self, word: str) -> int:
-        row = np.zeros(len(self.languages))
-        for n in GROUPS:
+        for kind, n in enumerate(GROUPS, 1):
             found = [self.groups[n][g] for g in self.letter_groups(word, n) if g in self.groups[n]]
             if found:
-                row = sum(found) / len(found)
-                break
-        if self.used == len(self.table):
-            self.table = np.concatenate([self.table, np.zeros((len(self.table) + 1024, len(row)))])
-        self.table[self.used] = row
-        self[word] = self.used
-        self.used += 1
-        return self.used - 1
+                gains: dict[int, float] = {}
+                for own in found:
+                    for at, count in own.items():
+                        gains[at] = gains.get(at, 0.0) + self.gain_of(count) / len(found)
+                return self.add(word, kind, gains.keys(), [*gains.values()])
+        return self.add(word, len(GROUPS) + 1, (), [])
 
     def forget(self) -> None:
         """Drop the scores of words that were not learned."""
         for word in [word for word, k in self.items() if k >= self.known]:
             del self[word]
-        self.used = self.known
+        end = self.first[self.known] if self.known < len(self.first) else len(self.where)
+        del self.first[self.known:], self.count[self.known:], self.kind[self.known:], self.where[end:], self.gain[end:]
 
-    def predict(self, text: str | None) -> tuple[str, float]:
-        words = WORD.findall((text or "").lower())
-        if not self.languages or not any(c.isalpha() for word in words for c in word):
-            return UNDETERMINED, 0.0
-        if self.used > self.known + WORDS_KEPT:
+    def predict(self, texts: list[str | None]) -> list[tuple[str, float]]:
+        """Language and its share of the likelihood, per text."""
+        if len(self) > self.known + WORDS_KEPT:
             self.forget()
-        rows = np.fromiter(map(self.__getitem__, words), np.int64, len(words))
-        total = self.table[rows].sum(axis=0)
-        best = int(total.argmax())
-        return self.languages[best], float(1 / np.exp(np.minimum(0, total - total[best])).sum())
-
-
-def learn(labelled: DataFrame, documents: int = TRAINING_DOCUMENTS) -> list[tuple[str, str, int]]:
+        split = [WORD.findall((text or "").lower()) for text in texts]
+        numbers = [np.fromiter(map(self.__getitem__, words), np.int64, len(words)) for words in split]
+        first, count, kind, where, gain = map(np.array, (self.first, self.count, self.kind, self.where, self.gain))
+        found = []
+        for text, words in zip(numbers, split, strict=True):
+            if not self.languages or not any(c.isalpha() for word in words for c in word):
+                found.append((UNDETERMINED, 0.0))
+                continue
+            size = count[text]
+            flat = np.repeat(first[text] - (np.cumsum(size) - size), size) + np.arange(size.sum())
+            total = np.bincount(kind[text], minlength=len(self.base)) @ self.base + np.bincount(
+                where[flat], gain[flat], minlength=len(self.languages))
+            best = int(total.argmax())
+            found.append((self.languages[best], float(1 / np.exp(np.minimum(0, total - total[best])).sum())))
+        return found
+
+
+def learn(labelled: DataFrame, documents: int = TRAINING_DOCUMENTS,
+          most_words: int | None = WORDS_PER_LANGUAGE) -> list[tuple[str, str, int]]:
     """The most frequent words of each language with their counts, from an even sample of about ``documents`` different texts of each.
 
-    ``labelled`` has text and lang; rows without either are left out. Languages with the
-    most texts come first if there are more than can be learned.
+    ``labelled`` has text and lang; rows without either are left out. Every language is learned, if only
+    from one short text. ``most_words`` is the number of words of each, None for all.
     """
     labelled = labelled.filter("lang is not null and text is not null").select("lang", "text")
-    texts = labelled.groupBy("lang").agg(F.approx_count_distinct("text").alias("texts"))
-    languages = texts.orderBy(F.desc("texts"), "lang").limit(MOST_LANGUAGES).collect()
-    shares = labelled.sparkSession.createDataFrame(
-        [(row.lang, int(min(1, documents / max(1, row.texts)) * (1 << 30))) for row in languages], "lang string, share long")
-    labelled = labelled.join(F.broadcast(shares), "lang").filter(
+    shares = labelled.groupBy("lang").agg(F.approx_count_distinct("text").alias("texts")).select("lang", (
+        F.least(F.lit(1.0), documents / F.greatest(F.lit(1), "texts")) * (1 << 30)).cast("long").alias("share"))
+    shares = saved(shares, "language-shares")
+    labelled = labelled.join(shares, "lang").filter(
         F.pmod(F.xxhash64(F.lit("sample"), "text"), F.lit(1 << 30)) < F.col("share")).select("lang", "text").distinct()
     words = labelled.select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), F.lit(0))).alias("word"))
-    counts = words.groupBy("lang", "word").count().filter("count > 1")
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
-    found = counts.withColumn("rank", rank).filter(F.col("rank") <= WORDS_PER_LANGUAGE).drop("rank")
-    return [tuple(row) for row in found.collect()]
+    by_count = Window.partitionBy("lang").orderBy(F.desc("count"), "word")
+    ranked = words.groupBy("lang", "word").count().withColumn("rank", F.row_number().over(by_count))
+    found = ranked.filter((F.col("count") > 1) | (F.col("rank") <= ENOUGH_WORDS))
+    if most_words is not None:
+        found = found.filter(F.col("rank") <= most_words)
+    return [tuple(row) for row in found.drop("rank").collect()]
 
 
 @lru_cache(maxsize=1)
@@ -136,7 +166,7 @@ def identify(docs: DataFrame, counts: list[tuple[str, str, int]]) -> DataFrame:
         scores = scores_of(model)
         for batch in batches:
             for rows in slices(batch, "text", 2_000_000):
-                found = [scores.predict(text) for text in rows.column("text").to_pylist()]
+                found = scores.predict(rows.column("text").to_pylist())
                 yield pa.RecordBatch.from_arrays(
                     [rows.column("doc_id"), pa.array([x for x, _ in found], pa.string()), pa.array([x for _, x in found], pa.float64())],
                     names=["doc_id", "lang_pred", "score"])

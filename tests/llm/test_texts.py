@@ -202,6 +202,21 @@ def test_language_of_held_out_texts(spark, documents):
     assert nothing.lang_pred == "und"
 
 
+def test_one_short_text_each_is_enough_for_any_number_of_languages(spark, documents):
+    texts = {f"l{k}": f"hello{chr(97 + k // 26)}{chr(97 + k % 26)} there" for k in range(300)}
+    learned = languages.learn(spark.createDataFrame([(text, lang) for lang, text in texts.items()], "text string, lang string"))
+    found = languages.identify(documents([(int(lang[1:]), text) for lang, text in texts.items()]), learned).collect()
+    assert {f"l{r.doc_id}": r.lang_pred for r in found} == {lang: lang for lang in texts}
+
+
+def test_unknown_words_can_be_forgotten():
+    scores = languages.Scores([("aa", "one", 2), ("bb", "two", 2)])
+    before = scores.predict(["one two ones", "twos"])
+    scores.forget()
+    assert len(scores) == 2 == len(scores.first)
+    assert scores.predict(["one two ones", "twos"]) == before and before[1][0] == "bb"
+
+
 def test_rare_languages_are_learned_and_copies_count_once(spark):
     rows = [(f"often often text{k}", "aa") for k in range(2000)] + [("copy copy", "aa")] * 2000 + [("rare rare", "zz")]
     learned = {(lang, word): count for lang, word, count in languages.learn(spark.createDataFrame(rows, "text string, lang string"), 100)}
