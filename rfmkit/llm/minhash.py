@@ -105,8 +105,9 @@ def in_parts(rows: DataFrame, group: str, size: Column, most: int) -> DataFrame:
 
     ``rows`` needs a column node, by which a group is cut.
     """
-    large = rows.groupBy(group).agg(F.sum(size).alias("size")).filter(F.col("size") > most).select(
-        group, F.ceil(F.col("size") * 2 / most).cast("int").alias("parts"))
+    # Stored, so that Spark knows how few they are before it decides how to join.
+    large = saved(rows.groupBy(group).agg(F.sum(size).alias("size")).filter(F.col("size") > most).select(
+        group, F.ceil(F.col("size") * 2 / most).cast("int").alias("parts")), "large-groups")
     own = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")
     other = F.explode(F.when(F.col("parts").isNull(), F.array(F.lit(0))).otherwise(F.sequence(F.lit(0), F.col("parts") - 1)))
     split = rows.join(large, group, "left").select("*", other.alias("other"))
@@ -180,7 +181,7 @@ def shared_shingles(sets: ShingleSets, i: int, j: int) -> np.ndarray:
 def confirmed(members: DataFrame, shingle: int = SHINGLE_WORDS, similarity: int = SIMILARITY) -> DataFrame:
     """Links that connect all members of a family whose full shingle sets are similar enough.
 
-    ``members`` has family, node, n_shingles and text, the latter one of those with this set.
+    ``members`` has task, node and text, the latter one of those with this set.
     """
 
     def compare(rows: pa.Table) -> pa.RecordBatch:
@@ -196,8 +197,8 @@ def confirmed(members: DataFrame, shingle: int = SHINGLE_WORDS, similarity: int
             first[start:end] = start + linked(end - start, similar)
         return links(rows, first)
 
-    return in_parts(members, "family", F.col("n_shingles"), LARGEST_FAMILY).select("task", "node", "text").repartition(
-        "task").sortWithinPartitions("task").mapInArrow(whole_groups(compare, "task", 2_000), "a long, b long").distinct()
+    return members.select("task", "node", "text").repartition("task").sortWithinPartitions("task").mapInArrow(
+        whole_groups(compare, "task", 2_000), "a long, b long").distinct()
 
 
 def near_copies(docs: DataFrame, shingle: int = SHINGLE_WORDS, similarity: int = SIMILARITY) -> DataFrame:
@@ -217,7 +218,8 @@ def near_copies(docs: DataFrame, shingle: int = SHINGLE_WORDS, similarity: int =
     families = components(close_signatures(distinct))
     members = saved(distinct.join(families, "node").select(
         F.col("component").alias("family"), "node", "n_shingles", F.col("first.key").alias("key")), "families")
-    texts = with_key(docs).select("key", "text").join(members, "key").dropDuplicates(["node"])
+    members = in_parts(members, "family", F.col("n_shingles"), LARGEST_FAMILY)
+    texts = with_key(docs).select("key", "text").join(members, "key").dropDuplicates(["node", "task"])
     groups = components(confirmed(texts, shingle, similarity))
     member = distinct.join(groups, "node", "left").select("node", "first", F.coalesce("component", "node").alias("component"))
     firsts = member.groupBy("component").agg(F.min("first").alias("first"))
