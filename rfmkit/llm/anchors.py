@@ -72,11 +72,12 @@ def repeated_anchors(docs: DataFrame, short: int, long: int, earlier: DataFrame
     smaller ``earlier_short``, only windows whose earlier anchor was repeated are looked at.
     """
     kind = kind_of(docs, "doc_id")
+    first = earlier is None
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, words in word_batches(batches):
             starts, anchor, hashes = owners(words, short, long)
-            if earlier is not None:
+            if not first:
                 _, before, _ = owners(words, earlier_short, long)
                 anchor = anchor[marked(rows, words)[before] > 0]
             anchor = np.unique(anchor)
@@ -86,7 +87,7 @@ def repeated_anchors(docs: DataFrame, short: int, long: int, earlier: DataFrame
                  pa.array(hashes[anchor].view(np.int64)), pa.array((anchor - words.first[doc]).astype(np.int32))],
                 names=["doc_id", "key", "window", "at"])
 
-    texts = docs if earlier is None else joined(docs, earlier)
+    texts = docs if first else joined(docs, earlier)
     anchors = saved(texts.mapInArrow(found, f"doc_id {kind}, key long, window long, at int"), "anchors")
     # Stored before the join, so that Spark can split a window that very many documents share.
     counts = saved(anchors.groupBy("window").agg(F.count("*").alias("times")).filter("times > 1"), "repeated-windows")

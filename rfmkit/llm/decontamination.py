@@ -2,7 +2,7 @@
 
 The benchmark's word windows are hashed and sent to every worker, a bounded block of
 items at a time; each document's windows are looked up there and hits are checked word
-by word. Documents are never shuffled.
+by word. Documents are never shuffled. A worker's index takes about three times the block's text.
 """
 
 from __future__ import annotations
@@ -16,27 +16,52 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rfmkit.llm.common import Words, slices
+from rfmkit.llm.common import Words, saved, slices
 from rfmkit.session import table_path
 
 WINDOW = 10
 #: Separators when words are runs of letters, digits and characters beyond ASCII.
 NOT_IN_WORDS = bytes([*range(0x30), *range(0x3A, 0x61), *range(0x7B, 0x80)])
-#: Most bytes of benchmark text sent to the workers at once; a larger benchmark takes more blocks.
-BLOCK_BYTES = 16 << 20
+#: Most bytes of benchmark text sent to the workers at once; a larger benchmark takes more blocks, one after another.
+BLOCK_BYTES = 128 << 20
 
 
-def item_windows(items: list[tuple[str | None, str | None]], window: int) -> dict[int, tuple[np.ndarray, dict]]:
-    """By window length: the sorted hashes, and per hash the windows' words with the ids of their items."""
-    found: dict[int, dict] = defaultdict(lambda: defaultdict(lambda: defaultdict(set)))
-    for item_id, text in items:
-        words = Words(pa.array([(text or "").encode()]), NOT_IN_WORDS, lower=True)
-        count = len(words.start)
-        length = min(window, count)
-        for start, value in zip(*words.windows(length), strict=True) if count else ():
-            found[length][int(value)][words.text(start, start + length)].add(item_id)
-    return {length: (np.sort(np.array(list(by_hash), np.uint64)), {k: dict(v) for k, v in by_hash.items()})
-            for length, by_hash in found.items()}
+class Passages:
+    """The word windows of benchmark items: sorted hashes, and where each window stands in one text.
+
+    ``items`` has item_id and text. The text holds all words, lower case, each followed by a space.
+    ``windows`` has, by number of words, the hashes and places.
+    """
+
+    def __init__(self, items: pa.Table, window: int):
+        texts, bounds, size = [], [np.zeros(1, np.int64)], 0
+        found: dict[int, list] = defaultdict(list)
+        for batch in items.to_batches():
+            for rows in slices(batch, "text", 1 << 20):
+                words = Words(rows.column("text"), NOT_IN_WORDS, lower=True)
+                places = size + np.append(0, np.cumsum(words.end - words.start + 1))
+                count = np.diff(words.first)
+                for length in np.unique(np.minimum(count[count > 0], window)).tolist():
+                    starts, hashes = words.windows(length)
+                    own = (count[words.doc[starts]] == length) | (length == window)
+                    found[length].append((hashes[own], places[starts[own]].astype(np.int32)))
+                texts.append(words.text(0, len(words.start)) + b" " * (len(words.start) > 0))
+                bounds.append(places[words.first[1:]])
+                size = int(places[-1])
+        self.text, self.ends = b"".join(texts), np.concatenate(bounds)[1:]
+        self.ids = items.column("item_id").to_pylist()
+        self.windows = {}
+        for length, parts in found.items():
+            hashes, places = (np.concatenate(column) for column in zip(*parts, strict=True))
+            order = np.argsort(hashes, kind="stable")
+            self.windows[length] = hashes[order], places[order]
+
+    def items(self, length: int, value: int, words: bytes) -> set[str | None]:
+        """The ids of the items that have these words, whose hash is ``value``, as a window."""
+        hashes, places = self.windows[length]
+        low, high = (np.searchsorted(hashes, np.uint64(value), side) for side in ("left", "right"))
+        same = [place for place in places[low:high].tolist() if self.text.startswith(words + b" ", place)]
+        return {self.ids[k] for k in np.searchsorted(self.ends, same, "right").tolist()}
 
 
 def scan(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, whole_rows: bool = False) -> DataFrame:
@@ -57,21 +82,26 @@ def scan(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, whole_rows
                         F.expr("cast(array() as array<struct<start: int, end: int>>)").alias("spans"),
                         F.expr("cast(array() as array<string>)").alias("items"))
     for block in range(blocks):
-        rows = bench.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
-        state = state.mapInArrow(_scanner(item_windows([tuple(row) for row in rows], window)), state.schema)
+        items = bench.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).toArrow()
+        # Stored between blocks, so that a worker holds the index of one block only.
+        state = (saved(state, "scanned") if block else state).mapInArrow(_scanner(Passages(items, window)), state.schema)
     return state.drop("text")
 
 
-def _scanner(windows: dict[int, tuple[np.ndarray, dict]]):
+def _scanner(passages: Passages):
     """A function that adds the hits of one block of benchmark windows to batches of documents."""
 
     def hits(words: Words) -> tuple[np.ndarray, dict[int, set]]:
         change, items = np.zeros(len(words.start) + 1, np.int32), defaultdict(set)
-        for length, (hashes, texts) in windows.items():
+        for length, (hashes, _) in passages.windows.items():
             starts, values = words.windows(length)
+            known_items: dict[bytes, set] = {}
             known = hashes[np.minimum(np.searchsorted(hashes, values), len(hashes) - 1)] == values
             for start, value in zip(starts[known].tolist(), values[known].tolist(), strict=True):
-                if ids := texts[value].get(words.text(start, start + length)):
+                text = words.text(start, start + length)
+                if text not in known_items:
+                    known_items[text] = passages.items(length, value, text)
+                if ids := known_items[text]:
                     items[int(words.doc[start])] |= ids
                     change[start] += 1
                     change[start + length] -= 1

@@ -3,13 +3,13 @@
 Each pair of neighbouring words is joined to the places where it stands in known notices.
 Hits of one notice with the same difference between the place in the document and that in
 the notice lie on one diagonal and vote for the same copy; neighbouring diagonals are
-merged, as a copy may miss or add words. Each copy must then cover enough different places of
-its notice, and all that tell it from similar ones.
+merged, as a copy may miss or add words. Each copy must then have enough places of its notice in
+their order, and all that tell it from similar ones.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rfmkit.session import table_path
@@ -80,6 +80,21 @@ def templates(spark: SparkSession) -> DataFrame:
     return table.select("template", "label", "exact", "place", "votes_needed", "telling", F.xxhash64("a", "b").alias("pair"))
 
 
+def in_order(hits: Column) -> Column:
+    """The largest number of hits (at, place) in which both numbers rise.
+
+    Keeps, for each number of hits in order, the least place at which so many can end.
+    """
+    def longer(ends: Column, hit: Column) -> Column:
+        place = hit["place"]
+        lowered = F.transform(ends, lambda end, k: F.when((end >= place) & ((k == 0) | (F.get(ends, k - 1) < place)), place).otherwise(end))
+        return F.when((F.size(ends) == 0) | (F.element_at(ends, -1) < place), F.concat(ends, F.array(place))).otherwise(lowered)
+
+    # Of hits at one word only one can count, so the later places come first.
+    ordered = F.array_sort(hits, lambda a, b: F.when(a["at"] != b["at"], F.signum(a["at"] - b["at"])).otherwise(F.signum(b["place"] - a["place"])).cast("int"))
+    return F.size(F.aggregate(ordered, F.expr("cast(array() as array<int>)"), longer))
+
+
 def scan(docs: DataFrame) -> DataFrame:
     """Licence phrases and notices of each document.
 
@@ -104,11 +119,15 @@ def scan(docs: DataFrame) -> DataFrame:
         F.collect_set("place").alias("places"))
     order = Window.partitionBy("row", "template").orderBy("diagonal")
     apart = F.coalesce(F.col("exact") | (F.col("diagonal") - F.lag("diagonal").over(order) > SHIFT), F.lit(True))
+    hit = lambda place: F.struct((F.col("diagonal") + place).alias("at"), place.alias("place"))
     copies = diagonals.withColumn("new", apart.cast("int")).withColumn("copy", F.sum("new").over(order)).groupBy(
-        *document, *template, "copy").agg(F.min("diagonal").cast("long").alias("start"), F.array_distinct(F.flatten(F.collect_list("places"))).alias("places"))
-    # A place counts once, however often its words are repeated nearby.
-    share = F.size("places") / F.col("votes_needed")
-    found = copies.withColumn("share", F.when((share >= LEAST_VOTES) & (F.size(F.array_except("telling", "places")) == 0), share))
+        *document, *template, "copy").agg(F.min("diagonal").cast("long").alias("start"), F.array_distinct(F.flatten(F.collect_list("places"))).alias("places"),
+                                          F.flatten(F.collect_list(F.transform("places", hit))).alias("hits"))
+    # A place counts once, however often its words are repeated nearby, and only in the notice's order.
+    enough = lambda places: places / F.col("votes_needed") >= LEAST_VOTES
+    likely = enough(F.size("places")) & (F.size(F.array_except("telling", "places")) == 0)
+    kept = F.when(likely, F.when(F.col("exact"), F.size("places")).otherwise(in_order(F.col("hits"))))
+    found = copies.withColumn("kept", kept).withColumn("share", F.when(enough(F.col("kept")), F.col("kept") / F.col("votes_needed")))
     exact = F.col("exact") & F.col("share").isNotNull()
     labels = lambda which: F.array_join(F.sort_array(F.collect_set(F.when(which, F.col("label")))), ",")
     return found.groupBy(*document).agg(

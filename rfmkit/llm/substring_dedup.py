@@ -1,8 +1,8 @@
 """Remove passages of a fixed number of words that occur more than once.
 
-Lengths double level by level: windows of half the length come first, and only where
-those repeat are windows of the full length compared. Each level looks at windows that
-still may repeat, so its work shrinks with what survives.
+Lengths double level by level, for 35 words from 5 over 9 and 18: only where windows of one
+length repeat are those of the next compared. Each level looks at windows that still may
+repeat, so its work shrinks with what survives.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from rfmkit.session import table_path
 
 WORDS_PER_WINDOW = 35
 #: No level starts with windows shorter than this; shorter ones repeat by chance.
-SHORTEST = 12
+SHORTEST = 5
 #: An anchor found more often has each of its windows sent on its own, so that no task gets them all.
 FREQUENT = 100_000
 
