@@ -150,30 +150,30 @@ SELECT account_id, last_date, date_key, num_tickets, amount, r_score, f_score, m
 """
 
 
-def recency_score(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Recency score alone (last date as yyyymmdd); writes r_score back."""
-    scored, _ = score_totals(spark, base_dir, dimensions=("recency",))
-    write_back(spark, base_dir, scored, columns=("r_score",))
+def recency_score(spark: SparkSession, base_dir: str, output_path: str | None = None, nulls: str = "skip") -> DataFrame:
+    """Recency score alone (last date as yyyymmdd); writes r_score back, with the options of ``rfm_scores``."""
+    scored, _ = score_totals(spark, base_dir, dimensions=("recency",), nulls=nulls)
+    write_back(spark, base_dir, scored, columns=("r_score",), output_path=output_path)
     return scored.select("account_id", "last_date", "date_key", "r_score")
 
 
 RECENCY_SCORE_SQL = SCORED + "SELECT account_id, last_date, date_key, r_score FROM scored"
 
 
-def frequency_score(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Frequency score alone; writes f_score back."""
-    scored, _ = score_totals(spark, base_dir, dimensions=("frequency",))
-    write_back(spark, base_dir, scored, columns=("f_score",))
+def frequency_score(spark: SparkSession, base_dir: str, output_path: str | None = None, nulls: str = "skip") -> DataFrame:
+    """Frequency score alone; writes f_score back, with the options of ``rfm_scores``."""
+    scored, _ = score_totals(spark, base_dir, dimensions=("frequency",), nulls=nulls)
+    write_back(spark, base_dir, scored, columns=("f_score",), output_path=output_path)
     return scored.select("account_id", "num_tickets", "f_score")
 
 
 FREQUENCY_SCORE_SQL = SCORED + "SELECT account_id, num_tickets, f_score FROM scored"
 
 
-def monetary_score(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Monetary score alone; writes m_score, and no other score, back."""
-    scored, _ = score_totals(spark, base_dir, dimensions=("monetary",))
-    write_back(spark, base_dir, scored, columns=("m_score",))
+def monetary_score(spark: SparkSession, base_dir: str, output_path: str | None = None, nulls: str = "skip") -> DataFrame:
+    """Monetary score alone; writes m_score, and no other score, back, with the options of ``rfm_scores``."""
+    scored, _ = score_totals(spark, base_dir, dimensions=("monetary",), nulls=nulls)
+    write_back(spark, base_dir, scored, columns=("m_score",), output_path=output_path)
     return scored.select("account_id", "amount", "m_score")
 
 
@@ -247,18 +247,17 @@ FROM lim l
 def merge_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """Join the three separately scored row sets on their four base columns.
 
-    NULL matches NULL, so rows equal in the four columns form a group of d
-    rows that yields d*d*d output rows, as the pandas-style merge does.
+    NULL matches NULL, so d rows that are equal in the four columns yield d*d*d rows, as a
+    merge of three frames does. Equal rows have equal scores, so they are counted and the result
+    is written out from the counts: no join, and each of the d rows grows to d*d in a place of its own.
     """
     scored, _ = score_totals(spark, base_dir)
-    keys = ["account_id", "date_key", "num_tickets", "amount"]
-    r = scored.select(*keys, "r_score")
-    f = scored.select(*[F.col(k).alias(f"f_{k}") for k in keys], "f_score")
-    m = scored.select(*[F.col(k).alias(f"m_{k}") for k in keys], "m_score")
-    rf_cond = [r[k].eqNullSafe(f[f"f_{k}"]) for k in keys]
-    rf = r.join(f, rf_cond, "inner")
-    rfm_cond = [rf[k].eqNullSafe(m[f"m_{k}"]) for k in keys]
-    return rf.join(m, rfm_cond, "inner").select(*keys, "r_score", "f_score", "m_score")
+    columns = ["account_id", "date_key", "num_tickets", "amount", *SCORE_OF.values()]
+    equal = stored(scored.groupBy(*columns).agg(F.count(F.lit(1)).alias("_rows")), "equal_accounts")
+    each = F.explode(F.sequence(F.lit(1).cast("long"), F.col("_rows")))
+    repeated = equal.where("_rows > 1").select("*", each.alias("_first")).repartition("account_id", "_first")
+    merged = repeated.select("*", each.alias("_second")).select(*columns, each.alias("_third")).select(*columns)
+    return equal.where("_rows = 1").select(*columns).union(merged)
 
 
 MERGE_SCORES_SQL = SCORED + """,
