@@ -55,9 +55,28 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+#: Paths handed out by this process and not yet removed.
+_work_paths: list[str] = []
+
+
 def new_work_path(spark: SparkSession, name: str) -> str:
     """A path that no earlier run used, under the shared work folder."""
-    return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+    path = f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+    _work_paths.append(path)
+    return path
+
+
+def remove_work_tables(spark: SparkSession) -> int:
+    """Delete what this process's jobs have written to the shared work folder; returns how many tables and models.
+
+    Jobs return frames that still read those tables, so call this once their results are written
+    elsewhere. Paths chosen by the caller, and the tables of other processes, stay.
+    """
+    removed = 0
+    while _work_paths:
+        path = spark._jvm.org.apache.hadoop.fs.Path(_work_paths.pop())
+        removed += path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+    return removed
 
 
 def table_path(base_dir: str, table: str) -> str:
