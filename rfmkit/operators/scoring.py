@@ -224,15 +224,28 @@ def fit_rfm(df: DataFrame, k: int = 5, dimensions: Iterable[str] = DIMENSIONS,
     )
 
 
+def fit_known_metrics(summary: DataFrame) -> RfmModel:
+    """A model of those metrics that at least one account has.
+
+    ``summary`` is read more than once and should be a stored table.
+    """
+    source = {"recency": "last_date", "frequency": "num_tickets", "monetary": "amount"}
+    seen = summary.agg(*(F.count(metric).alias(dim) for dim, metric in source.items())).first()
+    return fit_rfm(summary, dimensions=[dim for dim in source if seen[dim]])
+
+
+def with_scores(summary: DataFrame, model: RfmModel, clamp: bool = False) -> DataFrame:
+    """An account summary with date_key and its scores; metrics that the model lacks score NULL."""
+    unscored = {SCORE_OF[dim]: F.lit(None).cast("int") for dim in DIMENSIONS if dim not in model.limits}
+    scored = (model.transform(summary.withColumn("date_key", yyyymmdd("last_date")), clamp=clamp)
+              .withColumns(unscored))
+    return scored.select("account_id", "last_date", "date_key", "num_tickets", "amount", *SCORE_OF.values())
+
+
 def score_summary(summary: DataFrame) -> DataFrame:
     """An account summary with date_key and the scores of its own fit.
 
     A metric that no account has is scored NULL. ``summary`` is read more than once and should
     be a stored table.
     """
-    source = {"recency": "last_date", "frequency": "num_tickets", "monetary": "amount"}
-    seen = summary.agg(*(F.count(metric).alias(dim) for dim, metric in source.items())).first()
-    model = fit_rfm(summary, dimensions=[dim for dim in source if seen[dim]])
-    unscored = {SCORE_OF[dim]: F.lit(None).cast("int") for dim in source if not seen[dim]}
-    scored = model.transform(summary.withColumn("date_key", yyyymmdd("last_date"))).withColumns(unscored)
-    return scored.select("account_id", "last_date", "date_key", "num_tickets", "amount", *SCORE_OF.values())
+    return with_scores(summary, fit_known_metrics(summary))

@@ -6,23 +6,57 @@ aggregate per account. Each micro-batch's changed accounts are written by
 ``foreachBatch`` to a folder named after the batch id, overwriting it, so a
 batch replayed after a restart writes the same rows again; the checkpoint
 (offsets and state) makes the restart resume without loss or double
-counting. The current summary is the latest row per account over the
-batch folders. There is no watermark: late tickets always count.
+counting. There is no watermark: late tickets always count. Since every
+ticket_id seen stays in the state, the state lives in RocksDB, on the
+executors' disks, and a batch saves only what it changed.
+
+Every MERGE_EVERY batches the latest row of each account is published as one
+table. The current summary is that table with the few batches since, so reading
+it costs the same however long the stream has run.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rfmkit.functions.dates import utc_date
+from rfmkit.operators.versions import PublishedTable
 from rfmkit.session import new_work_path, table_path
 from rfmkit.sources.tables import TICKET_ROLES
 
 TICKET_SCHEMA = T.StructType([T.StructField(name, dtype) for name, dtype in TICKET_ROLES.items()])
+# Batches whose changed accounts are kept apart before they are merged into one table.
+MERGE_EVERY = 20
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Queries started inside keep their state in RocksDB, unless the session names another store.
+
+    A query copies the session's settings when it starts, so they are put back afterwards.
+    """
+    added = {} if spark.conf.get(next(iter(STATE_SETTINGS)), None) else STATE_SETTINGS
+    before = {key: spark.conf.get(key, None) for key in added}
+    for key, value in added.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def file_stream(spark: SparkSession, path: str, schema: T.StructType,
@@ -59,18 +93,31 @@ def summary_updates(tickets: DataFrame) -> DataFrame:
                  F.sum("amount").alias("amount")))
 
 
-def current_summary(spark: SparkSession, updates_root: str,
-                    up_to_batch: int | None = None) -> DataFrame:
-    """Latest summary row per account over the batch folders written so far."""
+def _merged(spark: SparkSession, updates_root: str) -> PublishedTable:
+    return PublishedTable(spark, f"{updates_root}-merged")
+
+
+def latest_updates(spark: SparkSession, updates_root: str, up_to_batch: int | None = None) -> DataFrame:
+    """The newest update of each account: the last merged table and the batches since."""
     rows = spark.read.parquet(updates_root)
     if up_to_batch is not None:
         rows = rows.where(F.col("batch") <= F.lit(up_to_batch))
-    latest = (rows.groupBy("account_id")
-              .agg(F.max_by(F.struct("latest_ts", "num_tickets", "amount"), F.col("batch"))
-                   .alias("s")))
-    return latest.select("account_id", utc_date("s.latest_ts").alias("last_date"),
-                         F.col("s.num_tickets").cast("long").alias("num_tickets"),
-                         F.col("s.amount").cast("decimal(28,2)").alias("amount"))
+    table = _merged(spark, updates_root)
+    merged = [v for v in table.versions() if up_to_batch is None or v <= up_to_batch]
+    if merged:
+        rows = rows.where(F.col("batch") > F.lit(merged[-1])).unionByName(table.read(merged[-1]))
+    return (rows.groupBy("account_id")
+            .agg(F.max("batch").alias("batch"),
+                 F.max_by(F.struct("latest_ts", "num_tickets", "amount"), F.col("batch")).alias("s"))
+            .select("account_id", "s.*", "batch"))
+
+
+def current_summary(spark: SparkSession, updates_root: str,
+                    up_to_batch: int | None = None) -> DataFrame:
+    """The account summary as of a batch, by default the last one written."""
+    return latest_updates(spark, updates_root, up_to_batch).select(
+        "account_id", utc_date("latest_ts").alias("last_date"), F.col("num_tickets").cast("long"),
+        F.col("amount").cast("decimal(28,2)"))
 
 
 def write_batch(updates_root: str) -> Callable[[DataFrame, int], None]:
@@ -87,15 +134,18 @@ def run_summary_stream(spark: SparkSession, source: str, updates_root: str, chec
 
     def _batch(batch: DataFrame, batch_id: int) -> None:
         writer(batch, batch_id)
+        if (batch_id + 1) % MERGE_EVERY == 0:
+            _merged(spark, updates_root).publish(latest_updates(spark, updates_root, batch_id), version=batch_id)
         if on_batch is not None:
             on_batch(batch, batch_id)
 
-    query = (summary_updates(ticket_stream(spark, source))
-             .writeStream.outputMode("update")
-             .option("checkpointLocation", checkpoint)
-             .foreachBatch(_batch)
-             .trigger(availableNow=True)
-             .start())
+    with state_on_disk(spark):
+        query = (summary_updates(ticket_stream(spark, source))
+                 .writeStream.outputMode("update")
+                 .option("checkpointLocation", checkpoint)
+                 .foreachBatch(_batch)
+                 .trigger(availableNow=True)
+                 .start())
     query.awaitTermination()
 
 
