@@ -3,7 +3,7 @@
 Layout under one root folder (on the cluster's shared storage)::
 
     root/v00000/summary/      full summary snapshot of that version
-    root/v00000/ledger/       ticket_ids first counted in that version
+    root/v00000/ledger/       ticket_ids first counted in that version, sorted
     root/v00000/_COMMITTED    written last; a version without it is ignored
 
 A merge reads the latest committed version, removes tickets already in the
@@ -12,19 +12,37 @@ rest into the summary by account_id (update and insert) and writes the next
 version. A merge that stops half way leaves an uncommitted folder that the
 rerun ignores and replaces by a fresh one, so the result is the same table.
 
-The ledger lookup reads only ledger row groups whose ticket_id range meets
-the new tickets' range (Parquet min/max statistics), which keeps merges of
-recent tickets cheap on a large ledger.
+The ledger lookup reads only row groups that hold ids close to new ones (Parquet
+min/max statistics over sorted ids). The new ids are covered by many narrow ranges,
+so a late ticket among recent ones adds the row groups around it, not all between.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rfmkit.operators.summary import aggregate_distinct, distinct_tickets, merge_summaries
 from rfmkit.operators.versions import VersionedFolder
 
+# Ranges of equal width that the ids of a merge are sorted into.
+ID_RANGES = 256
+
+
+def id_ranges(tickets: DataFrame) -> list[tuple[int, int]]:
+    """The smallest and largest ticket_id in each of ID_RANGES equal parts of their span; empty parts are left out."""
+    lo, hi = tickets.agg(F.min("ticket_id"), F.max("ticket_id")).first()
+    if lo is None:
+        return []
+    width = max((hi - lo) / ID_RANGES, 1.0)
+    part = F.least(F.floor((F.col("ticket_id").cast("double") - F.lit(float(lo))) / F.lit(width)), F.lit(ID_RANGES - 1))
+    found = (tickets.where(F.col("ticket_id").isNotNull()).groupBy(part.alias("part"))
+             .agg(F.min("ticket_id"), F.max("ticket_id")).collect())
+    return sorted((first, last) for _part, first, last in found)
+
 
 class SummaryStore(VersionedFolder):
     """Summary versions under a root folder."""
@@ -54,7 +72,7 @@ class SummaryStore(VersionedFolder):
         unique = distinct_tickets(tickets).persist()
         try:
             self._commit(0, aggregate_distinct(unique),
-                         unique.select("ticket_id").sortWithinPartitions("ticket_id"))
+                         unique.select("ticket_id").sort("ticket_id"))
         finally:
             unique.unpersist()
         return 0
@@ -67,16 +85,15 @@ class SummaryStore(VersionedFolder):
         current = versions[-1]
         unique = distinct_tickets(tickets).persist()
         try:
-            bounds = unique.agg(F.min("ticket_id").alias("lo"), F.max("ticket_id").alias("hi")).first()
-            if bounds["lo"] is None:
+            ranges = id_ranges(unique)
+            if not ranges:
                 fresh = unique.limit(0)
             else:
-                seen = (self.ledger().where(F.col("ticket_id").between(bounds["lo"], bounds["hi"]))
-                        .select("ticket_id"))
-                fresh = unique.join(seen, "ticket_id", "left_anti")
+                near = reduce(or_, (F.col("ticket_id").between(*ends) for ends in ranges))
+                fresh = unique.join(self.ledger().where(near).select("ticket_id"), "ticket_id", "left_anti")
             merged = merge_summaries(self.summary(current), aggregate_distinct(fresh))
             self._commit(current + 1, merged,
-                         fresh.select("ticket_id").sortWithinPartitions("ticket_id"))
+                         fresh.select("ticket_id").sort("ticket_id"))
         finally:
             unique.unpersist()
         return current + 1

@@ -9,7 +9,7 @@ from decimal import Decimal
 from pyspark.sql import types as T
 
 from rfmkit.operators.summary import summarize_tickets
-from rfmkit.operators.upsert import SummaryStore
+from rfmkit.operators.upsert import SummaryStore, id_ranges
 from rfmkit.streaming.summary_stream import TICKET_SCHEMA, current_summary, run_summary_stream
 
 
@@ -68,3 +68,23 @@ def test_uncommitted_version_is_ignored(spark):
     assert store.versions() == [0]
     schema = T.StructType([T.StructField("account_id", T.LongType())])
     assert store.summary().select("account_id").schema == schema
+
+
+def test_a_late_ticket_does_not_widen_the_ledger_lookup(spark):
+    ids = [7, 10**12, 10**12 + 5, 10**12 + 9]
+    tickets = _tickets(spark, [(i, 10, 1, "1.00") for i in ids])
+    assert id_ranges(tickets) == [(7, 7), (10**12, 10**12 + 9)]
+    assert id_ranges(tickets.limit(0)) == []
+    # The full span of the type has no gap that loses an id.
+    wide = _tickets(spark, [(i, 10, 1, "1.00") for i in (-2**63, -1, 0, 2**63 - 1)])
+    covered = id_ranges(wide)
+    assert all(any(a <= i <= b for a, b in covered) for i in (-2**63, -1, 0, 2**63 - 1))
+
+
+def test_late_and_recent_copies_are_both_found_in_the_ledger(spark):
+    store = SummaryStore(spark, tempfile.mkdtemp(prefix="store-"))
+    before = [(i, i % 3, 1, "1.00") for i in range(0, 5000, 5)]
+    after = [(5, 2, 1, "1.00"), (6, 0, 2, "2.00"), (4995, 0, 1, "1.00"), (5001, 0, 3, "4.00")]
+    store.initialise(_tickets(spark, before))
+    store.merge(_tickets(spark, after))
+    assert _rows(store.summary()) == _rows(summarize_tickets(_tickets(spark, before + after)))
