@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import itertools
+import os
 from collections import Counter
 
 import numpy as np
 import pytest
 
-from rfmkit.operators.segments import fit_segments
+from rfmkit.operators.segment_bound import least_error
+from rfmkit.operators.segments import fit_segments, segment_accounts
 from rfmkit.plans import account_jobs, segment_jobs
+from tests.conftest import data_root
 from tests.helpers import accounts
 
 
@@ -34,6 +37,35 @@ def test_error_is_within_one_percent_of_the_optimum(seed):
     assert fit_segments(cells, weights).squared_error <= 1.01 * best_split(cells, weights)[0] + 1e-6
 
 
+@pytest.mark.parametrize("seed", range(20))
+def test_no_split_goes_below_the_least_error(seed):
+    rng = np.random.default_rng(seed)
+    every = np.array(list(itertools.product(range(1, 6), repeat=3)))
+    cells = every[rng.choice(125, rng.integers(4, 11), replace=False)]
+    weights = rng.integers(1, 10 ** rng.integers(1, 6), len(cells)).astype(float)
+    best, labels = best_split(cells, weights)
+    # Centres of the best split, and three cells picked at random.
+    means = np.array([np.average(cells[labels == j], axis=0, weights=weights[labels == j]) for j in set(labels)])
+    poor = cells[rng.choice(len(cells), 3, replace=False)].astype(float)
+    error = (((cells[:, None] - poor) ** 2).sum(2).min(1) * weights).sum()
+    assert least_error(cells, weights, means, best) <= best * (1 + 1e-9)
+    assert least_error(cells, weights, poor, error) <= best * (1 + 1e-9)
+
+
+@pytest.mark.parametrize("seed", range(4))
+def test_splits_of_all_125_cells_come_with_a_bound(seed):
+    rng = np.random.default_rng(seed)
+    cells = np.array(list(itertools.product(range(1, 6), repeat=3)))
+    fit = fit_segments(cells, rng.lognormal(0, 2, 125))
+    assert fit.squared_error <= 1.01 * least_error(fit.cells, fit.weights, fit.centres, fit.squared_error)
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_segments_of_the_scored_accounts_are_proven(spark, scale):
+    _rows, fit = segment_accounts(account_jobs.rfm_scores(spark, os.path.join(data_root(), scale)))
+    assert fit.least_error <= fit.squared_error <= 1.01 * fit.least_error
+
+
 @pytest.fixture(scope="module")
 def base(spark, tmp_path_factory):
     """Accounts of eight kinds, in unequal numbers, and some that can't be scored on all metrics."""
