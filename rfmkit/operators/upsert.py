@@ -28,20 +28,25 @@ from pyspark.sql import functions as F
 from rfmkit.operators.summary import aggregate_distinct, distinct_tickets, merge_summaries
 from rfmkit.operators.versions import VersionedFolder
 
-# Ranges of equal width that the ids of a merge are sorted into.
-ID_RANGES = 256
+# Parts of equal width in which the ids of a merge are looked for.
+ID_PARTS = 64
 
 
 def id_ranges(tickets: DataFrame) -> list[tuple[int, int]]:
-    """The smallest and largest ticket_id in each of ID_RANGES equal parts of their span; empty parts are left out."""
+    """Ranges that hold every ticket_id, with a gap wherever one of ID_PARTS equal parts of their span is empty."""
     lo, hi = tickets.agg(F.min("ticket_id"), F.max("ticket_id")).first()
     if lo is None:
         return []
-    width = max((hi - lo) / ID_RANGES, 1.0)
-    part = F.least(F.floor((F.col("ticket_id").cast("double") - F.lit(float(lo))) / F.lit(width)), F.lit(ID_RANGES - 1))
+    width = max((hi - lo) / ID_PARTS, 1.0)
+    part = F.least(F.floor((F.col("ticket_id").cast("double") - F.lit(float(lo))) / F.lit(width)), F.lit(ID_PARTS - 1))
     found = (tickets.where(F.col("ticket_id").isNotNull()).groupBy(part.alias("part"))
              .agg(F.min("ticket_id"), F.max("ticket_id")).collect())
-    return sorted((first, last) for _part, first, last in found)
+    ranges, before = [], None
+    for part, first, last in sorted(found):
+        start = ranges.pop()[0] if before == part - 1 else first
+        ranges.append((start, last))
+        before = part
+    return ranges
 
 
 class SummaryStore(VersionedFolder):
