@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from rfmkit.plans import ticket_jobs
@@ -55,6 +57,18 @@ def test_batches_between_fits_use_the_saved_limits(spark, parts, monkeypatch):
         assert row.f_score == min(above + 1, len(limits.limits["frequency"]))
 
 
+@pytest.mark.parametrize("stream", [summary_stream.streaming_account_summary])
+def test_a_backlog_of_many_files_takes_few_batches(spark, sf_small, stream):
+    folder, root = new_work_path(spark, "backlog"), new_work_path(spark, "caught_up")
+    for table in ("tickets", "lookup_requests", "accounts", "account_totals", "cut_points"):
+        rows_of_table = spark.read.parquet(f"{sf_small}/{table}.parquet")
+        rows_of_table.repartition(20).write.parquet(f"{folder}/{table}.parquet")
+    found = rows(stream(spark, folder, root=root))
+    commits = [name for name in os.listdir(f"{root.removeprefix('file:')}/checkpoint/commits") if name.isdigit()]
+    assert 1 < len(commits) <= summary_stream.BACKLOG_BATCHES
+    assert found == rows(stream(spark, sf_small))
+
+
 def test_state_store_chosen_by_the_session_is_kept(spark):
     own = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
     spark.conf.set(PROVIDER, own)
