@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rfmkit.operators.scoring import RfmModel, fit_known_metrics, with_scores
 from rfmkit.operators.versions import PublishedTable
+from rfmkit.operators.writeback import stored
 from rfmkit.session import new_work_path, table_path
 from rfmkit.streaming.summary_stream import current_summary, run_summary_stream
 
@@ -43,6 +44,7 @@ def rescore(spark: SparkSession, updates_root: str, scores_root: str, batch_id:
     limits = saved_limits(spark, scores_root)
     refit = refit or not limits.versions()
     if refit:
+        summary = stored(summary, "summary_to_fit")  # a fit reads it several times
         model = fit_known_metrics(summary)
         model.model_id = batch_id
         if model.limits:

@@ -57,7 +57,8 @@ def test_batches_between_fits_use_the_saved_limits(spark, parts, monkeypatch):
         assert row.f_score == min(above + 1, len(limits.limits["frequency"]))
 
 
-@pytest.mark.parametrize("stream", [summary_stream.streaming_account_summary])
+@pytest.mark.parametrize("stream", [
+    summary_stream.streaming_account_summary, score_stream.streaming_rfm_scores])
 def test_a_backlog_of_many_files_takes_few_batches(spark, sf_small, stream):
     folder, root = new_work_path(spark, "backlog"), new_work_path(spark, "caught_up")
     for table in ("tickets", "lookup_requests", "accounts", "account_totals", "cut_points"):
