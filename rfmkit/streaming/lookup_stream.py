@@ -1,7 +1,8 @@
 """Streaming lookups: answer requests as they arrive from a saved model.
 
-Requests are a file stream joined to two static tables: the profile keys and
-the per-account best scores of the saved model (both written once per start).
+Requests are a file stream joined to one static table, written once per start: every
+profile with the best scores that the saved model gives its account. Each batch reads
+that table once, and the requests that wait at the start take few batches.
 Stream-static joins keep no state, and there is no watermark, so requests
 stamped earlier than ones already seen are still answered. The Parquet
 sink's commit log plus the checkpoint make each request answered exactly
@@ -11,6 +12,7 @@ once across restarts.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rfmkit.functions.ids import lookup_key
@@ -26,11 +28,15 @@ ANSWER_COLUMNS = ["request_id", "requested_at", "profile_id", "account_id",
                   "r_score", "f_score", "m_score"]
 
 
-def answer_stream(requests: DataFrame, keys: DataFrame, scores: DataFrame) -> DataFrame:
-    """Streaming answers: request -> profile -> account scores (all left joins)."""
-    keyed = requests.withColumn("key", lookup_key("id_user"))
-    return (keyed.join(keys, "key", "left")
-            .join(scores, "account_id", "left")
+def scored_profiles(profiles: DataFrame, scores: DataFrame) -> DataFrame:
+    """Each profile's id and account with the account's scores, NULL where it has none."""
+    return (profile_keys(profiles).join(scores, "account_id", "left")
+            .select("profile_id", "account_id", "r_score", "f_score", "m_score"))
+
+
+def answer_stream(requests: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Streaming answers: each request with the scored profile it names, if any."""
+    return (requests.join(profiles, lookup_key("id_user") == F.lower("profile_id"), "left")
             .select(*ANSWER_COLUMNS))
 
 
@@ -41,9 +47,8 @@ def streaming_lookup_scores(spark: SparkSession, base_dir: str, root: str | None
     """
     root = root or new_work_path(spark, "lookup_stream")
     requests = file_stream(spark, table_path(base_dir, "lookup_requests"), REQUEST_SCHEMA)
-    keys = stored(profile_keys(read_profiles(spark, base_dir)), "profile_keys")
-    scores = best_saved_scores(spark, base_dir)
-    query = (answer_stream(requests, keys, scores)
+    profiles = stored(scored_profiles(read_profiles(spark, base_dir), best_saved_scores(spark, base_dir)), "scored_profiles")
+    query = (answer_stream(requests, profiles)
              .writeStream.format("parquet").outputMode("append")
              .option("path", f"{root}/answers")
              .option("checkpointLocation", f"{root}/checkpoint")
