@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from rfmkit.operators.banding import Metric, distinct_weights, sum_bins, summarized, to_bin
 from rfmkit.operators.writeback import stored
 
+#: Bands of a group, unless another number is asked for.
+BANDS = 5
 #: Groups whose open segments, some 30 kB each, are sent to every worker; more are joined instead.
 GROUPS_TO_SEND = 1_000
 
@@ -32,15 +34,20 @@ def _progress(metric: Metric, settled: bool) -> dict:
             "limits": fit.limits if settled else None}
 
 
-def fit_groups(points: DataFrame, k: int = 5) -> DataFrame:
+def fit_groups(points: DataFrame, k: int = BANDS) -> DataFrame:
     """The ascending band limits of each group: dimension and limits.
 
     ``points`` is as in ``fit_bands``, with a group in place of each dimension. A group without
     values has no row; with fewer than k distinct values it has as many bands as those.
     """
-    distinct = stored(distinct_weights(points), "group_values")
-    kind = distinct.schema["value"].dataType.simpleString()
-    schema = (f"dimension string, search binary, starts array<{kind}>, widths array<{kind}>, top {kind}, "
+    return fit_counted_groups(distinct_weights(points), k)
+
+
+def fit_counted_groups(distinct: DataFrame, k: int = BANDS) -> DataFrame:
+    """As ``fit_groups``, from the distinct values of each group: dimension, value and weight (its rows)."""
+    distinct = stored(distinct, "group_values")
+    kind, name = (distinct.schema[c].dataType.simpleString() for c in ("value", "dimension"))
+    schema = (f"dimension {name}, search binary, starts array<{kind}>, widths array<{kind}>, top {kind}, "
               f"widest {kind}, limits array<{kind}>")
     summary = stored(summarized(distinct), "group_ranges")
     most_rows = summary.agg(F.max("rows")).first()[0] or 0

@@ -7,12 +7,14 @@ from __future__ import annotations
 
 import datetime as _dt
 from collections.abc import Sequence
+from functools import reduce
+from operator import add
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rfmkit.functions.dates import utc_date
-from rfmkit.operators.group_banding import fit_groups
+from rfmkit.operators.group_banding import BANDS, fit_counted_groups
 from rfmkit.operators.lookup import resolve_requests
 from rfmkit.operators.scoring import SCALE, SCORE_OF, metric_points, metric_value, score_summary
 from rfmkit.operators.summary import SUMMARY_COLUMNS, distinct_tickets
@@ -33,53 +35,76 @@ MONTHS_TO_SEND = 10_000
 
 # --- month by month -----------------------------------------------------------
 
-def summaries_by_month(tickets: DataFrame) -> DataFrame:
-    """(month_end, account_id, last_date, num_tickets, amount) for every month since an account's first ticket.
+def _month_number(date: Column) -> Column:
+    """Months since the year 0, so that neighbouring months are one apart."""
+    return F.year(date) * 12 + F.month(date) - 1
 
-    Tickets are first summed per account and month, so an account with very many tickets is as
-    light as any other before its running totals are taken.
+
+def running_summaries(tickets: DataFrame) -> DataFrame:
+    """(account_id, since, until, last_date, num_tickets, amount): each account's summaries and the months they hold for.
+
+    An account has a row for each month with tickets, which holds up to the month before the next one;
+    until is null in its last row. Tickets are first summed per account and month, so an account
+    with very many tickets is as light as any other before its running totals are taken.
     """
-    monthly = stored(
+    monthly = (
         distinct_tickets(tickets).where(F.col("account_id").isNotNull())
-        .withColumn("month_end", F.last_day(utc_date("ticket_ts")))
-        .groupBy("account_id", "month_end")
-        .agg(F.max("ticket_ts").alias("latest"), F.count(F.lit(1)).alias("num_tickets"),
-             F.sum("amount").alias("amount")), "monthly_tickets")
-    last = monthly.agg(F.max("month_end")).first()[0]
-    in_order = Window.partitionBy("account_id").orderBy("month_end")
+        .withColumn("since", _month_number(utc_date("ticket_ts")))
+        .groupBy("account_id", "since")
+        .agg(F.max("ticket_ts").alias("latest"), F.count(F.lit(1)).alias("num_tickets"), F.sum("amount").alias("amount")))
+    in_order = Window.partitionBy("account_id").orderBy("since")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    totals = monthly.select(
-        "account_id", "month_end", F.max("latest").over(so_far).alias("latest"),
+    return monthly.select(
+        "account_id", "since", (F.lead("since").over(in_order) - 1).alias("until"),
+        utc_date(F.max("latest").over(so_far)).alias("last_date"),
         F.sum("num_tickets").over(so_far).cast("long").alias("num_tickets"),
-        F.sum("amount").over(so_far).cast("decimal(28,2)").alias("amount"),
-        F.coalesce(F.add_months(F.lead("month_end").over(in_order), -1), F.lit(last)).alias("until"))
-    months = F.sequence(F.trunc("month_end", "month"), F.trunc("until", "month"), F.expr("INTERVAL 1 MONTH"))
-    return totals.select(F.explode(months).alias("month"), "*").select(
-        F.last_day("month").alias("month_end"), "account_id", utc_date("latest").alias("last_date"),
-        "num_tickets", "amount")
+        F.sum("amount").over(so_far).cast("decimal(28,2)").alias("amount"))
 
 
-def score_by_month(history: DataFrame) -> DataFrame:
-    """Monthly summaries with scores; each month is fitted alone, over all its accounts.
+def limits_by_month(summaries: DataFrame) -> DataFrame:
+    """(month, recency, frequency, monetary): the ascending band limits of each month, fitted over all its accounts.
 
-    All months go through the same fitting jobs. A null value, or a metric that no account has
+    Equal values that hold for the same months are counted before they are laid out month by month.
+    """
+    counted = metric_points(summaries, keep=["since", "until"]).groupBy("dimension", "value", "since", "until").count()
+    distinct = (counted.repartition("dimension", "value")
+                .select("dimension", "value", "count", F.explode(F.sequence("since", "until")).alias("month"))
+                .groupBy("dimension", "value", "month").agg(F.sum("count").alias("weight")))
+    # Months and metrics as one number: a group's name stands in every row.
+    place = F.array_position(F.array(*map(F.lit, SCORE_OF)), F.col("dimension")).cast("int") - 1
+    limits = stored(fit_counted_groups(distinct.select(
+        (F.col("month") * len(SCORE_OF) + place).alias("dimension"), "value", "weight")), "month_limits")
+    return limits.groupBy(F.floor(F.col("dimension") / len(SCORE_OF)).cast("int").alias("month")).agg(*[
+        F.first(F.when(F.col("dimension") % len(SCORE_OF) == i, F.col("limits")), ignorenulls=True).alias(dim)
+        for i, dim in enumerate(SCORE_OF)])
+
+
+def score_by_month(summaries: DataFrame) -> DataFrame:
+    """The summary of every account at the end of each month with its scores; ``month`` is the month as yyyy-MM.
+
+    ``summaries`` is as from ``running_summaries`` and is read more than once. Each month is fitted
+    alone, and all go through the same fitting jobs. A null value, or a metric that no account has
     in a month, scores null.
     """
-    month = F.col("month_end").cast("string")
-    limits = stored(fit_groups(metric_points(history, group=month)), "month_limits")
-    name = F.split("dimension", ":")
-    by_month = limits.groupBy(name[0].cast("date").alias("month_end")).agg(*[
-        F.first(F.when(name[1] == dim, F.col("limits")), ignorenulls=True).alias(dim) for dim in SCORE_OF])
-    if by_month.count() <= MONTHS_TO_SEND:
-        by_month = F.broadcast(by_month)
-
-    def score(dim: str):
-        value = metric_value(dim) * F.lit(10 ** SCALE[dim])
-        below = F.size(F.filter(dim, lambda limit: limit < value))
+    last = summaries.agg(F.max("since")).first()[0]
+    summaries = summaries.withColumn("until", F.coalesce("until", F.lit(last).cast("int")))
+    first_day = F.make_date(F.floor(F.col("month") / 12), F.col("month") % 12 + 1, F.lit(1))
+    limits = limits_by_month(summaries).select(
+        F.col("month").alias("number"), F.last_day(first_day).alias("month_end"), F.date_format(first_day, "yyyy-MM").alias("month"), *SCORE_OF)
+    kind = limits.schema["monetary"].dataType.elementType
+    if limits.count() <= MONTHS_TO_SEND:
+        limits = F.broadcast(limits)
+    values = [(metric_value(dim) * F.lit(10 ** SCALE[dim]) if SCALE[dim] else metric_value(dim)).cast(kind).alias(f"{dim}_value")
+              for dim in SCORE_OF]
+    history = summaries.select(*SUMMARY_COLUMNS, *values, F.explode(F.sequence("since", "until")).alias("number"))
+
+    def score(dim: str) -> Column:
+        value = F.col(f"{dim}_value")
+        below = reduce(add, [F.coalesce((F.get(dim, F.lit(i)) < value).cast("int"), F.lit(0)) for i in range(BANDS)])
         return F.when(value.isNotNull() & F.col(dim).isNotNull(), below + 1).cast("int")
 
-    return history.join(by_month, "month_end", "left").select(
-        "month_end", *SUMMARY_COLUMNS, *[score(dim).alias(column) for dim, column in SCORE_OF.items()])
+    return history.join(limits, "number").select(
+        "month_end", *SUMMARY_COLUMNS, *[score(dim).alias(column) for dim, column in SCORE_OF.items()], "month")
 
 
 def rfm_scores_by_month(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
@@ -88,10 +113,9 @@ def rfm_scores_by_month(spark: SparkSession, base_dir: str, root: str | None = N
     The history is published under ``root`` with a folder for each month, so that
     ``read_months`` reads only those asked for; a rerun on the same root replaces months.
     """
-    history = score_by_month(summaries_by_month(read_tickets(spark, base_dir)))
+    summaries = stored(running_summaries(read_tickets(spark, base_dir)), "running_summaries")
     table = PublishedTable(spark, root or new_work_path(spark, "score_months"))
-    table.publish(history.withColumn("month", F.date_format("month_end", "yyyy-MM")).repartition("month", "account_id"),
-                  part="month")
+    table.publish(score_by_month(summaries), part="month")
     return table.read_parts()
 
 

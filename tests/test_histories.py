@@ -9,10 +9,11 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from rfmkit.operators.banding import fit_bands
+from rfmkit.operators.banding import exact_sums, fit_bands
 from rfmkit.operators.group_banding import fit_groups
 from rfmkit.operators.scoring import score_summary
 from rfmkit.operators.versions import PublishedTable
+from rfmkit.operators.writeback import stored
 from rfmkit.plans import fit_jobs, forecast_jobs, history_jobs, lookup_jobs
 from tests.conftest import data_root
 from tests.helpers import accounts, brute_bands
@@ -65,6 +66,29 @@ def test_a_published_table_changes_as_a_whole_or_by_parts(spark, tmp_path):
     assert values(table.read()) == [3, 4]
 
 
+def test_months_are_scored_without_moving_their_rows(spark):
+    # Made-up tickets; account 2 has none in February and March.
+    rows = [(1, 1, "2024-01-05", "2024-01-05", "5"), (2, 2, "2024-01-31", "2024-02-01", None), (3, 1, "2024-03-01", "2024-03-01", "7"), (4, 2, "2024-04-01", "2024-04-01", "1")]
+    summaries = stored(history_jobs.running_summaries(tickets(spark, rows)), "summaries")
+    found = history_jobs.score_by_month(summaries)
+    plan = found._jdf.queryExecution().executedPlan().toString().split("BroadcastExchange")[0]
+    assert "Window" not in plan and "Exchange hashpartitioning" not in plan
+    assert {(r.month, r.account_id): (str(r.month_end), str(r.last_date), r.num_tickets, r.amount, r.r_score, r.f_score, r.m_score) for r in found.collect()} == {
+        ("2024-01", 1): ("2024-01-31", "2024-01-05", 1, 5, 1, 1, 1), ("2024-01", 2): ("2024-01-31", "2024-01-31", 1, None, 2, 1, None),
+        ("2024-02", 1): ("2024-02-29", "2024-01-05", 1, 5, 1, 1, 1), ("2024-02", 2): ("2024-02-29", "2024-01-31", 1, None, 2, 1, None),
+        ("2024-03", 1): ("2024-03-31", "2024-03-01", 2, 12, 2, 2, 1), ("2024-03", 2): ("2024-03-31", "2024-01-31", 1, None, 1, 1, None),
+        ("2024-04", 1): ("2024-04-30", "2024-03-01", 2, 12, 1, 1, 2), ("2024-04", 2): ("2024-04-30", "2024-04-01", 2, 1, 2, 1, 1)}
+
+
+def test_squares_of_wide_bins_are_summed_as_integers(spark):
+    offsets, weight = [0, 1, 2**31 - 2, 2**30 + 12345, 46341], 400_000
+    columns, factors = exact_sums(2**31 - 2, len(offsets) * weight)
+    rows = spark.createDataFrame([(x, weight) for x in offsets], "offset long, weight long").agg(*columns)
+    assert {f.dataType.elementType.simpleString() for f in rows.schema} == {"bigint"}
+    sums = [sum(f * int(x) for f, x in zip(own, found)) for own, found in zip(factors, rows.first())]
+    assert sums == [weight * sum(offsets), weight * sum(x * x for x in offsets)]
+
+
 def test_a_rerun_of_the_history_replaces_months(spark, tmp_path):
     base, root = os.path.join(data_root(), "sf0.001"), str(tmp_path / "months")
     first = history_jobs.rfm_scores_by_month(spark, base, root).count()
