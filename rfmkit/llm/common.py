@@ -72,11 +72,25 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-def run_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, base: int = _STEP) -> np.ndarray:
-    """A 64-bit hash of each run values[start:end], from one running sum over all values."""
-    total = np.zeros(len(values) + 1, np.uint64)
-    np.cumsum(values * powers(base, len(values)), out=total[1:])
-    return mixed((total[ends] - total[starts]) * powers(pow(base, -1, 2**64), len(values) + 1)[starts])
+#: About how many values are summed at once, which bounds what a worker needs besides its text.
+VALUES_AT_A_TIME = 1 << 15
+
+
+def run_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, base: int = _STEP, table: np.ndarray | None = None) -> np.ndarray:
+    """A 64-bit hash of each run values[start:end], from one running sum over many runs.
+
+    Equal runs have equal hashes wherever they stand. With ``table``, ``values`` are places in it.
+    """
+    found, inverse = np.empty(len(starts), np.uint64), pow(base, -1, 2**64)
+    step = max(1, VALUES_AT_A_TIME * len(starts) // max(1, len(values)))
+    for k in range(0, len(starts), step):
+        low, high = int(starts[k:k + step].min()), int(ends[k:k + step].max())
+        part = values[low:high] if table is None else table[values[low:high]]
+        total = np.zeros(len(part) + 1, np.uint64)
+        np.cumsum(part * powers(base, len(part)), out=total[1:])
+        first, last = starts[k:k + step] - low, ends[k:k + step] - low
+        found[k:k + step] = mixed((total[last] - total[first]) * powers(inverse, len(part) + 1)[first])
+    return found
 
 
 class Words:
@@ -108,7 +122,7 @@ class Words:
         self.data = data
         self.start, self.end = np.flatnonzero(begins), np.flatnonzero(stops) + 1
         self.first = np.searchsorted(self.start, bounds)
-        self.hashes = run_hashes(_byte_values()[data], self.start, self.end)
+        self.hashes = run_hashes(data, self.start, self.end, table=_byte_values())
         self.doc = np.repeat(np.arange(len(texts)), np.diff(self.first))
 
     def windows(self, length: int) -> tuple[np.ndarray, np.ndarray]:

@@ -72,20 +72,22 @@ def scan(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, whole_rows
     item, or a shorter item's whole text; null and wordless texts have none. Returns
     one row per input row: doc_id, n_words, spans (array of first word and word after the
     last), items (sorted distinct ids; an item without an id adds spans only). With
-    ``whole_rows`` doc_id is a struct of all columns instead.
+    ``whole_rows`` doc_id is a struct of all columns but the text, which follows as it is.
     """
     bench = benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("string")).distinct()
     size = bench.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = size // BLOCK_BYTES + 1
-    identity = F.struct(*docs.columns) if whole_rows else F.col("doc_id")
-    state = docs.select(identity.alias("doc_id"), F.col("text").cast("binary").alias("text"), F.lit(0).cast("long").alias("n_words"),
+    # Each text goes to the workers once: it is most of a row.
+    identity = F.struct(*(name for name in docs.columns if name != "text")) if whole_rows else F.col("doc_id")
+    text = F.col("text") if whole_rows else F.col("text").cast("binary")
+    state = docs.select(identity.alias("doc_id"), text.alias("text"), F.lit(0).cast("long").alias("n_words"),
                         F.expr("cast(array() as array<struct<start: int, end: int>>)").alias("spans"),
                         F.expr("cast(array() as array<string>)").alias("items"))
     for block in range(blocks):
         items = bench.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).toArrow()
         # Stored between blocks, so that a worker holds the index of one block only.
         state = (saved(state, "scanned") if block else state).mapInArrow(_scanner(Passages(items, window)), state.schema)
-    return state.drop("text")
+    return state if whole_rows else state.drop("text")
 
 
 def _scanner(passages: Passages):
@@ -140,7 +142,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -
 def without_benchmark(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
     """The documents that share no passage with the benchmark, all columns as they are."""
     clean = scan(docs, benchmark, window, whole_rows=True).filter(F.size("spans") == 0)
-    return clean.select(*(F.col("doc_id")[name].alias(name) for name in docs.columns))
+    return clean.select(*(F.col(name) if name == "text" else F.col("doc_id")[name].alias(name) for name in docs.columns))
 
 
 def document_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:

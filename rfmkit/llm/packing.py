@@ -55,11 +55,12 @@ LONGEST_SPACE = 100_000
 @functools.lru_cache(maxsize=2)
 def encoding(path: str) -> Callable[[str], list[int]]:
     """A function from a text to its ids under a byte-level ``tokenizers`` JSON file."""
-    fast, exact = encoder(path), Tokenizer.from_file(path)
+    fast = encoder(path)
+    exact = functools.cache(lambda: Tokenizer.from_file(path))  # rarely needed, and as large as the fast one
 
     def encode(text: str) -> list[int]:
         if len(text) > LONGEST_SPACE and any(len(space[0]) > LONGEST_SPACE for space in re.finditer(r"\s+", text)):
-            return exact.encode(text, add_special_tokens=False).ids
+            return exact().encode(text, add_special_tokens=False).ids
         return fast.encode(text, allowed_special="all")
 
     return encode

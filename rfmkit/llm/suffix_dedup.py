@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
@@ -177,12 +178,14 @@ def without_passages(docs: DataFrame, length: int = PASSAGE_WORDS) -> DataFrame:
                 at = words.start[span["end"]] if span["end"] < len(words.start) else len(data)
             return b"".join([*kept, data[at:]]).decode()
 
-        return texts.combine(spans, lambda text, ranges: text if ranges is None else without(text, ranges))
+        return pd.Series([None if ranges is None else without(text, ranges) for text, ranges in zip(texts, spans, strict=True)], dtype=object)
 
     names = docs.columns
     rows = docs.select(F.struct(*names).alias("row"), F.xxhash64("doc_id", F.col("text").cast("binary")).alias("key"))
     rows = rows.join(found, (F.col("key") == F.col("_key")) & F.col("row.doc_id").eqNullSafe(F.col("_doc_id")), "left")
-    text = F.when(F.col("repeated").isNull(), F.col("row.text")).otherwise(cut(F.coalesce("row.text", F.lit("")), "repeated"))
+    # Only texts with something to cut go to Python.
+    shared = F.when(F.col("repeated").isNotNull(), F.coalesce("row.text", F.lit("")))
+    text = F.when(F.col("repeated").isNull(), F.col("row.text")).otherwise(cut(shared, "repeated"))
     return rows.select(*[text.alias(x) if x == "text" else F.col("row")[x].alias(x) for x in names])
 
 

@@ -5,10 +5,13 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 
 from rfmkit.llm import decontamination, licenses, substring_dedup
+from rfmkit.llm.common import Words
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
@@ -78,3 +81,22 @@ def test_notices_need_their_words_in_order(documents):
 def test_window_lengths_double():
     assert substring_dedup.levels(35) == [5, 9, 18, 35]
     assert all(b <= 2 * a for n in range(2, 300) for a, b in zip(substring_dedup.levels(n), substring_dedup.levels(n)[1:]))
+
+
+def test_words_are_hashed_in_little_memory():
+    text = b"considerable " * 160_000
+    tracemalloc.start()
+    words = Words(pa.array([text]))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(words.hashes) == 160_000 and len(set(words.hashes.tolist())) == 1
+    assert peak < 20 * len(text)
+
+
+def test_documents_without_benchmark_passages_travel_once(documents, spark):
+    docs = documents([(1, "a clean text"), (2, "the leaked item, here"), (None, None)])
+    benchmark = spark.createDataFrame([("i", "Leaked item")], "item_id string, text string")
+    assert "text" not in decontamination.scan(docs, benchmark, whole_rows=True).schema["doc_id"].dataType.names
+    clean = decontamination.without_benchmark(docs, benchmark)
+    assert clean.schema == docs.schema
+    assert {tuple(row) for row in clean.collect()} == {(1, "a clean text", "x", 1, None), (None, None, "x", 1, None)}
